@@ -20,15 +20,18 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
 
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           columns: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           columns: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS,
+           check_size: bool = True) -> DataFrame:
     """Left equi-join on a case-sensitive code, adding ``dim`` columns renamed.
 
     An unmatched or null code keeps the fact row with null attributes. The
     dimension must hold one row per code (see ``airports.airport_lookup``) so
-    that no fact row is multiplied.
+    that no fact row is multiplied. Pass ``check_size=False`` when the caller
+    has already bounded ``dim`` and marked it for broadcast.
     """
     d = dim.select(F.col(dim_key).alias("_dim_key"),
                    *[F.col(src).alias(dst) for src, dst in columns.items()])
-    d = broadcast_if_small(d, max_rows)
+    if check_size:
+        d = broadcast_if_small(d, max_rows)
     return (facts.join(d, facts[fact_key] == d["_dim_key"], "left")
             .drop("_dim_key"))

@@ -122,7 +122,7 @@ def _typed(columns: dict[str, str]) -> dict:
 
 
 def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
-               home: str = HOME_COUNTRY) -> DataFrame:
+               home: str = HOME_COUNTRY, check_size: bool = True) -> DataFrame:
     """Bronze rows leaving the hub to the 19-column departures table, one row per uuid.
 
     Destination city, country and coordinates come from the airport lookup;
@@ -135,7 +135,8 @@ def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
     joined = lookup(rows, airports, "arrival_iata", "iata",
                     {"city": "arrival_city", "country": "arrival_country",
                      "latitude_decimal_degrees": "arrival_latitude",
-                     "longitude_decimal_degrees": "arrival_longitude"})
+                     "longitude_decimal_degrees": "arrival_longitude"},
+                    check_size=check_size)
     labelled = joined.withColumns({
         "airline_name": F.upper("airline_name"),
         "arrival_international": international_flag("arrival_country", home),
@@ -150,7 +151,7 @@ def dedupe_departures(rows: DataFrame) -> DataFrame:
 
 
 def arrivals(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
-             home: str = HOME_COUNTRY) -> DataFrame:
+             home: str = HOME_COUNTRY, check_size: bool = True) -> DataFrame:
     """Bronze rows reaching the hub to the 27-column arrivals table, one row per uuid.
 
     Origin geography comes from the airport lookup; the label follows the
@@ -163,7 +164,8 @@ def arrivals(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
     joined = lookup(rows, airports, "departure_iata", "iata",
                     {"city": "depart_city", "country": "depart_country",
                      "latitude_decimal_degrees": "depart_latitude",
-                     "longitude_decimal_degrees": "depart_longitude"})
+                     "longitude_decimal_degrees": "depart_longitude"},
+                    check_size=check_size)
     labelled = joined.withColumns({
         "depart_international": international_flag("depart_country", home),
         "flight_status": arrival_status("flight_status", "arrival_delay", "departure_delay"),
@@ -180,12 +182,14 @@ def dedupe_arrivals(rows: DataFrame) -> DataFrame:
 
 def departures_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Silver departures: the hub's outbound flights with destination and label."""
-    return departures(flight_bronze_load(spark, root), airport_lookup_table(spark, root))
+    return departures(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
+                      check_size=False)
 
 
 def arrivals_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Silver arrivals: the hub's inbound flights with origin, gate, belt and label."""
-    return arrivals(flight_bronze_load(spark, root), airport_lookup_table(spark, root))
+    return arrivals(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
+                    check_size=False)
 
 
 def current_only(rows: DataFrame, current: DataFrame) -> DataFrame:
@@ -198,9 +202,11 @@ def current_only(rows: DataFrame, current: DataFrame) -> DataFrame:
 
 def current_departures(spark: SparkSession, root: str) -> DataFrame:
     b = flight_bronze_load(spark, root)
-    return current_only(departures(b, airport_lookup_table(spark, root)), current_status(b))
+    return current_only(departures(b, airport_lookup_table(spark, root), check_size=False),
+                        current_status(b))
 
 
 def current_arrivals(spark: SparkSession, root: str) -> DataFrame:
     b = flight_bronze_load(spark, root)
-    return current_only(arrivals(b, airport_lookup_table(spark, root)), current_status(b))
+    return current_only(arrivals(b, airport_lookup_table(spark, root), check_size=False),
+                        current_status(b))
