@@ -8,7 +8,7 @@ from hubcast.functions.labels import correct_values
 from hubcast.operators.firsts import asc, first_per_key
 from hubcast.operators.joins import MAX_BROADCAST_ROWS
 from hubcast.operators.quality import promote
-from hubcast.schemas import AIRPORT_COLUMNS, AIRPORTS_CONTRACT
+from hubcast.schemas import AIRPORT_COLUMNS, AIRPORT_FIELDS, AIRPORTS_CONTRACT
 from hubcast.session import read_table
 from hubcast.sources.airports import parse_report, read_airport_lines as parse_lines
 from hubcast.sources.tables import ensure_layers, layer_names, write_snapshot
@@ -114,3 +114,60 @@ def airport_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
         F.when(~unreadable & mismatch, F.lit("mismatch")),
         F.when(unreadable, F.lit("unreadable"))))
     return (p.select("line_no", "icao", "iata", F.explode(issues).alias("issue")))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# Independent statements of the expected rows, over the landed tables as views.
+
+def _sql_field(i: int, name: str, dtype) -> str:
+    raw = f"NULLIF(parts[{i + 1}], '')"
+    if dtype.typeName() == "integer":
+        return (f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') "
+                f"THEN TRY_CAST({raw} AS INTEGER) END AS {name}")
+    if dtype.typeName() == "double":
+        return (f"CASE WHEN regexp_full_match({raw}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({raw} AS DOUBLE) END AS {name}")
+    return f"{raw} AS {name}"
+
+
+AIRPORT_VIEWS_SQL = (
+    "airport_parsed AS (SELECT line_no, "
+    + ", ".join(_sql_field(i, n, t) for i, (n, t) in enumerate(AIRPORT_FIELDS))
+    + " FROM (SELECT line_no, string_split(line, ':') AS parts FROM airport_lines)),\n"
+    "airport_dim AS (SELECT icao, iata, airport, city, "
+    "CASE WHEN country = 'ENGALND' THEN 'ENGLAND' ELSE country END AS country, "
+    "latitude_decimal_degrees, longitude_decimal_degrees FROM airport_parsed),\n"
+    "airport_lookup AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER ("
+    "PARTITION BY iata ORDER BY icao NULLS LAST, airport NULLS LAST, city NULLS LAST, "
+    "country NULLS LAST, latitude_decimal_degrees NULLS LAST, "
+    "longitude_decimal_degrees NULLS LAST) AS rn FROM airport_dim WHERE iata IS NOT NULL) "
+    "WHERE rn = 1)"
+)
+
+READ_AIRPORT_LINES_SQL = f"WITH {AIRPORT_VIEWS_SQL} SELECT * FROM airport_parsed"
+
+AIRPORT_DIMENSION_REFRESH_SQL = f"WITH {AIRPORT_VIEWS_SQL} SELECT * FROM airport_dim"
+
+AIRPORT_CODE_CONFLICTS_SQL = f"""WITH {AIRPORT_VIEWS_SQL}
+SELECT iata, COUNT(*) AS line_count,
+       list_sort(list_distinct(list(icao) FILTER (WHERE icao IS NOT NULL))) AS icaos,
+       MIN(icao) AS icao_used
+FROM airport_parsed WHERE iata IS NOT NULL GROUP BY iata HAVING COUNT(*) >= 2"""
+
+AIRPORT_COORDINATE_CHECK_SQL = f"""WITH {AIRPORT_VIEWS_SQL},
+c AS (SELECT line_no, icao, iata, latitude_decimal_degrees AS la, longitude_decimal_degrees AS lo,
+  (latitude_degrees IS NULL OR latitude_minutes IS NULL OR latitude_seconds IS NULL
+   OR latitude_direction IS NULL OR longitude_degrees IS NULL OR longitude_minutes IS NULL
+   OR longitude_seconds IS NULL OR longitude_direction IS NULL
+   OR latitude_decimal_degrees IS NULL OR longitude_decimal_degrees IS NULL) AS unreadable,
+  (CASE WHEN latitude_direction = 'S' THEN -1 ELSE 1 END)
+    * (latitude_degrees + latitude_minutes / 60.0 + latitude_seconds / 3600.0) AS lat_deg,
+  (CASE WHEN longitude_direction = 'W' THEN -1 ELSE 1 END)
+    * (longitude_degrees + longitude_minutes / 60.0 + longitude_seconds / 3600.0) AS lon_deg
+  FROM airport_parsed)
+SELECT line_no, icao, iata, 'zero' AS issue FROM c WHERE la = 0 AND lo = 0
+UNION ALL
+SELECT line_no, icao, iata, 'mismatch' FROM c
+  WHERE NOT unreadable AND (abs(la - lat_deg) > 0.01 OR abs(lo - lon_deg) > 0.01)
+UNION ALL
+SELECT line_no, icao, iata, 'unreadable' FROM c WHERE unreadable"""

@@ -210,3 +210,133 @@ def current_arrivals(spark: SparkSession, root: str) -> DataFrame:
     b = flight_bronze_load(spark, root)
     return current_only(arrivals(b, airport_lookup_table(spark, root), check_size=False),
                         current_status(b))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# Independent statements of the expected rows, over the landed tables as views.
+
+def sql_instant(expr: str) -> str:
+    """ISO-8601 text to a UTC timestamp honouring its offset; bad text is null."""
+    return f"CAST(TRY_CAST({expr} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
+def sql_uuid5(name: str) -> str:
+    """Version-5 UUID (DNS name space) of a text expression, as in ``uuid5_dns``."""
+    h = f"sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode({name}))"
+    return (f"(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) "
+            f"|| '-' || translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') "
+            f"|| substr(h, 18, 3) || '-' || substr(h, 21, 12) FROM (SELECT {h} AS h))")
+
+
+def _leaf_select() -> str:
+    cols = []
+    for f in FLIGHT_RECORD.fields:
+        if f.name in GROUPS:
+            cols += [f"{f.name}.{c.name} AS {f.name}_{c.name}" for c in f.dataType.fields]
+        else:
+            cols.append(f.name)
+    return ", ".join(cols)
+
+
+def _ordered(columns: list[str], first: str) -> str:
+    rest = sorted(c for c in columns if c not in (first, "uuid"))
+    return ", ".join([f"{first} DESC NULLS LAST"] + [f"{c} NULLS LAST" for c in rest])
+
+
+BRONZE_SQL = (
+    "bronze AS (SELECT record_id, " + ", ".join(BRONZE_LEAVES) + ", "
+    + sql_uuid5("coalesce(flight_iata, 'None') || '-' || coalesce(flight_date, 'None') || '-' "
+                "|| coalesce(flight_status, 'None')")
+    + " AS uuid, uploaded_timestamp FROM (SELECT record_id, " + _leaf_select()
+    + ", CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS uploaded_timestamp "
+    "FROM flight_records))"
+)
+
+CURRENT_SQL = """current_obs AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT flight_iata, TRY_CAST(flight_date AS DATE) AS flight_date, uploaded_timestamp, uuid,
+         record_id, flight_status, departure_delay, arrival_delay, departure_iata, arrival_iata,
+         departure_terminal, departure_scheduled, arrival_terminal, arrival_scheduled,
+         ROW_NUMBER() OVER (PARTITION BY flight_iata, TRY_CAST(flight_date AS DATE)
+                            ORDER BY uploaded_timestamp DESC, uuid, record_id) AS rn,
+         COUNT(*) OVER (PARTITION BY flight_iata, TRY_CAST(flight_date AS DATE)) AS observations
+  FROM bronze WHERE flight_iata IS NOT NULL AND TRY_CAST(flight_date AS DATE) IS NOT NULL)
+  WHERE rn = 1),
+current AS (SELECT flight_iata, flight_date,
+  CASE WHEN departure_iata = 'HBX' THEN 'outbound' WHEN arrival_iata = 'HBX' THEN 'inbound' END
+    AS direction, departure_iata, arrival_iata, flight_status, departure_delay, arrival_delay,
+  uploaded_timestamp AS last_seen, observations, uuid FROM current_obs)"""
+
+DEPARTURES_SQL = (
+    "dep_rows AS (SELECT b.airline_iata, upper(b.airline_name) AS airline_name, "
+    "a.city AS arrival_city, a.country AS arrival_country, b.arrival_iata, "
+    "CASE WHEN a.country = 'USA' THEN 'N' ELSE 'Y' END AS arrival_international, "
+    "a.latitude_decimal_degrees AS arrival_latitude, "
+    "a.longitude_decimal_degrees AS arrival_longitude, "
+    + sql_instant("b.departure_actual") + " AS departure_actual, b.departure_delay, "
+    + sql_instant("b.departure_estimated") + " AS departure_estimated, "
+    + sql_instant("b.departure_estimated_runway") + " AS departure_estimated_runway, "
+    "b.departure_iata, " + sql_instant("b.departure_scheduled") + " AS departure_scheduled, "
+    "TRY_CAST(b.flight_date AS DATE) AS flight_date, b.flight_iata, "
+    "CASE WHEN b.flight_status = 'landed' THEN 'LANDED' "
+    "WHEN b.flight_status = 'scheduled' AND b.departure_delay > 0 THEN 'DELAYED' "
+    "WHEN b.departure_delay > 0 THEN 'ENROUTE DELAYED' ELSE upper(b.flight_status) END "
+    "AS flight_status, b.uploaded_timestamp, b.uuid "
+    "FROM bronze b LEFT JOIN airport_lookup a ON b.arrival_iata = a.iata "
+    "WHERE b.departure_iata = 'HBX'),\n"
+    "departures AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY uuid "
+    "ORDER BY " + _ordered(DEPARTURE_COLUMNS, "uploaded_timestamp") + ") AS rn FROM dep_rows) "
+    "WHERE rn = 1),\n"
+    "cur_departures AS (SELECT * FROM departures WHERE uuid IN (SELECT uuid FROM current))"
+)
+
+ARRIVALS_SQL = (
+    "arr_rows AS (SELECT b.airline_iata, upper(b.airline_name) AS airline_name, "
+    + sql_instant("b.arrival_actual") + " AS arrival_actual, "
+    + sql_instant("b.arrival_actual_runway") + " AS arrival_actual_runway, "
+    "coalesce(b.arrival_baggage, 'UNASSIGNED') AS arrival_baggage, b.arrival_delay, "
+    + sql_instant("b.arrival_estimated") + " AS arrival_estimated, "
+    + sql_instant("b.arrival_estimated_runway") + " AS arrival_estimated_runway, "
+    "coalesce(b.arrival_gate, 'UNASSIGNED') AS arrival_gate, b.arrival_iata, "
+    + sql_instant("b.arrival_scheduled") + " AS arrival_scheduled, "
+    "a.city AS depart_city, a.country AS depart_country, "
+    "CASE WHEN a.country = 'USA' THEN 'N' ELSE 'Y' END AS depart_international, "
+    "a.latitude_decimal_degrees AS depart_latitude, "
+    "a.longitude_decimal_degrees AS depart_longitude, "
+    + sql_instant("b.departure_actual") + " AS departure_actual, "
+    + sql_instant("b.departure_estimated") + " AS departure_estimated, "
+    + sql_instant("b.departure_estimated_runway") + " AS departure_estimated_runway, "
+    "b.departure_iata, " + sql_instant("b.departure_scheduled") + " AS departure_scheduled, "
+    "TRY_CAST(b.flight_date AS DATE) AS flight_date, b.flight_iata, b.flight_number, "
+    "CASE WHEN b.flight_status = 'landed' THEN 'LANDED' WHEN b.arrival_delay > 0 THEN 'DELAYED' "
+    "WHEN b.departure_delay > 0 THEN 'DEPART DELAYED' "
+    "WHEN b.flight_status = 'scheduled' THEN 'ON TIME' ELSE upper(b.flight_status) END "
+    "AS flight_status, b.uploaded_timestamp, b.uuid "
+    "FROM bronze b LEFT JOIN airport_lookup a ON b.departure_iata = a.iata "
+    "WHERE b.arrival_iata = 'HBX'),\n"
+    "arrivals AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY uuid "
+    "ORDER BY " + _ordered(ARRIVAL_COLUMNS, "uploaded_timestamp") + ") AS rn FROM arr_rows) "
+    "WHERE rn = 1),\n"
+    "cur_arrivals AS (SELECT * FROM arrivals WHERE uuid IN (SELECT uuid FROM current))"
+)
+
+FLIGHT_BRONZE_LOAD_SQL = f"WITH {BRONZE_SQL} SELECT * FROM bronze"
+
+FLIGHT_HISTORY_COMPACTION_SQL = (
+    f"WITH {BRONZE_SQL} SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER ("
+    "PARTITION BY uuid ORDER BY " + _ordered(["record_id"] + BRONZE_LEAVES
+                                             + ["uploaded_timestamp"], "uploaded_timestamp")
+    + ") AS rn FROM bronze) WHERE rn = 1")
+
+CURRENT_FLIGHT_STATUS_SQL = f"WITH {BRONZE_SQL},\n{CURRENT_SQL} SELECT * FROM current"
+
+
+def flight_views_sql() -> str:
+    """The shared CTE chain: bronze, current flights, airports, departures, arrivals."""
+    from hubcast.plans.airports import AIRPORT_VIEWS_SQL
+    return f"{BRONZE_SQL},\n{CURRENT_SQL},\n{AIRPORT_VIEWS_SQL},\n{DEPARTURES_SQL},\n{ARRIVALS_SQL}"
+
+
+FLIGHT_VIEWS_SQL = flight_views_sql()
+
+DEPARTURES_REFRESH_SQL = f"WITH {FLIGHT_VIEWS_SQL} SELECT * FROM departures"
+ARRIVALS_REFRESH_SQL = f"WITH {FLIGHT_VIEWS_SQL} SELECT * FROM arrivals"
