@@ -52,3 +52,32 @@ def delayed_flights(spark: SparkSession, root: str) -> DataFrame:
     return number_rows(deps.unionByName(arrs),
                        [F.col("delay_minutes").desc_nulls_last(), F.col("direction"),
                         F.col("uuid")], "position")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def _views() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    return FLIGHT_VIEWS_SQL
+
+
+DEPARTURES_BOARD_SQL = f"""WITH {_views()}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY departure_scheduled NULLS LAST, uuid) AS INTEGER)
+         AS board_position, uuid, flight_iata, airline_name, arrival_iata, arrival_city,
+       departure_scheduled, departure_estimated, departure_delay, flight_status
+FROM cur_departures WHERE flight_date = DATE '2026-03-14'"""
+
+ARRIVALS_BOARD_SQL = f"""WITH {_views()}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY arrival_scheduled NULLS LAST, uuid) AS INTEGER)
+         AS board_position, uuid, flight_iata, airline_name, departure_iata, depart_city,
+       arrival_scheduled, arrival_estimated, arrival_gate, arrival_baggage, flight_status
+FROM cur_arrivals WHERE flight_date = DATE '2026-03-14'"""
+
+DELAYED_FLIGHTS_SQL = f"""WITH {_views()},
+d AS (SELECT 'departure' AS direction, uuid, flight_iata, flight_date, flight_status,
+             departure_delay AS delay_minutes FROM cur_departures WHERE flight_status LIKE '%DELAYED%'
+      UNION ALL
+      SELECT 'arrival', uuid, flight_iata, flight_date, flight_status, arrival_delay
+      FROM cur_arrivals WHERE flight_status LIKE '%DELAYED%')
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY delay_minutes DESC NULLS LAST, direction, uuid) AS INTEGER)
+         AS position, * FROM d"""

@@ -408,3 +408,179 @@ def aircraft_rotation_delay(spark: SparkSession, root: str, min_turn_minutes: in
         "departure_scheduled", "departure_delay", "previous_flight_iata",
         "previous_arrival_scheduled", "previous_arrival_delay",
         knock_on.alias("knock_on_delay_minutes"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def _views() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    return FLIGHT_VIEWS_SQL
+
+
+def sql_instant(expr: str) -> str:
+    from hubcast.plans.flights import sql_instant as instant
+    return instant(expr)
+
+
+AIRLINE_DAILY_SUMMARY_SQL = f"""WITH {_views()}
+SELECT airline_iata, flight_date, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE flight_status IN ('DELAYED', 'ENROUTE DELAYED')) AS delayed,
+       COUNT(*) FILTER (WHERE flight_status = 'CANCELLED') AS cancelled,
+       AVG(departure_delay) AS avg_departure_delay
+FROM cur_departures GROUP BY airline_iata, flight_date"""
+
+AIRLINE_ON_TIME_RATE_SQL = f"""WITH {_views()}
+SELECT airline_iata, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE departure_delay <= 0) AS on_time,
+       COUNT(*) FILTER (WHERE departure_delay <= 0) / COUNT(*) AS on_time_rate
+FROM cur_departures WHERE departure_delay IS NOT NULL GROUP BY airline_iata"""
+
+ROUTE_DELAY_STATS_SQL = f"""WITH {_views()}
+SELECT departure_iata, arrival_iata, COUNT(*) AS flights,
+       AVG(departure_delay) AS avg_departure_delay, AVG(arrival_delay) AS avg_arrival_delay,
+       MAX(departure_delay) AS max_departure_delay
+FROM current WHERE departure_iata IS NOT NULL AND arrival_iata IS NOT NULL
+GROUP BY departure_iata, arrival_iata"""
+
+TOP_BUSIEST_ROUTES_SQL = f"""WITH {_views()},
+r AS (SELECT departure_iata, arrival_iata, COUNT(*) AS flights FROM current
+      WHERE departure_iata IS NOT NULL AND arrival_iata IS NOT NULL
+      GROUP BY departure_iata, arrival_iata)
+SELECT * FROM (SELECT CAST(ROW_NUMBER() OVER (ORDER BY flights DESC, departure_iata,
+                                               arrival_iata) AS INTEGER) AS rank, *
+               FROM r) WHERE rank <= 20"""
+
+TOP_DELAYED_ROUTES_SQL = f"""WITH {_views()},
+r AS (SELECT departure_iata, arrival_iata, COUNT(departure_delay) AS delayed_sample,
+             AVG(departure_delay) AS avg_departure_delay FROM current
+      WHERE departure_iata IS NOT NULL AND arrival_iata IS NOT NULL
+      GROUP BY departure_iata, arrival_iata HAVING COUNT(departure_delay) >= 20)
+SELECT * FROM (SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_departure_delay DESC,
+                   departure_iata, arrival_iata) AS INTEGER) AS rank, * FROM r)
+WHERE rank <= 10"""
+
+DELAY_HISTOGRAM_SQL = f"""WITH {_views()},
+b AS (SELECT CASE WHEN departure_delay IS NULL THEN 'null' WHEN departure_delay < 0 THEN 'early'
+             WHEN departure_delay = 0 THEN 'zero' WHEN departure_delay <= 15 THEN '1-15'
+             WHEN departure_delay <= 30 THEN '16-30' WHEN departure_delay <= 60 THEN '31-60'
+             WHEN departure_delay <= 120 THEN '61-120' ELSE 'over_120' END AS bucket
+      FROM cur_departures),
+names(bucket) AS (VALUES ('null'), ('early'), ('zero'), ('1-15'), ('16-30'), ('31-60'),
+                         ('61-120'), ('over_120'))
+SELECT n.bucket, COUNT(b.bucket) AS flights,
+       COUNT(b.bucket) / (SELECT COUNT(*) FROM b) AS share
+FROM names n LEFT JOIN b ON n.bucket = b.bucket GROUP BY n.bucket"""
+
+DEPARTURE_DELAY_BY_HOUR_SQL = f"""WITH {_views()}
+SELECT CAST(hour(departure_scheduled) AS INTEGER) AS hour_of_day, COUNT(*) AS flights,
+       AVG(departure_delay) AS avg_delay,
+       CASE WHEN COUNT(departure_delay) > 0 THEN
+         COUNT(*) FILTER (WHERE departure_delay > 0) / COUNT(departure_delay) END AS delayed_share
+FROM cur_departures WHERE departure_scheduled IS NOT NULL GROUP BY 1"""
+
+STATUS_COUNTS_DAILY_SQL = f"""WITH {_views()}
+SELECT 'departure' AS direction, flight_date, flight_status, COUNT(*) AS flights
+FROM cur_departures GROUP BY flight_date, flight_status
+UNION ALL
+SELECT 'arrival', flight_date, flight_status, COUNT(*) FROM cur_arrivals
+GROUP BY flight_date, flight_status"""
+
+INTERNATIONAL_SHARE_DAILY_SQL = f"""WITH {_views()},
+d AS (SELECT 'departure' AS direction, flight_date, arrival_international = 'Y' AS intl
+      FROM cur_departures
+      UNION ALL SELECT 'arrival', flight_date, depart_international = 'Y' FROM cur_arrivals)
+SELECT direction, flight_date, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE intl) AS international,
+       COUNT(*) FILTER (WHERE intl) / COUNT(*) AS share
+FROM d GROUP BY direction, flight_date"""
+
+ARRIVALS_BY_ORIGIN_COUNTRY_SQL = f"""WITH {_views()}
+SELECT flight_date, depart_country, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE flight_status IN ('DELAYED', 'DEPART DELAYED')) AS delayed,
+       CASE WHEN depart_country = 'USA' THEN 'N' ELSE 'Y' END AS international
+FROM cur_arrivals GROUP BY flight_date, depart_country"""
+
+HUB_HOURLY_MOVEMENTS_SQL = f"""WITH {_views()},
+m AS (SELECT date_trunc('hour', departure_scheduled) AS hour_start, 1 AS d, 0 AS a
+      FROM cur_departures WHERE departure_scheduled IS NOT NULL
+      UNION ALL SELECT date_trunc('hour', arrival_scheduled), 0, 1
+      FROM cur_arrivals WHERE arrival_scheduled IS NOT NULL)
+SELECT hour_start, CAST(SUM(d) AS BIGINT) AS departures, CAST(SUM(a) AS BIGINT) AS arrivals
+FROM m GROUP BY hour_start"""
+
+BAGGAGE_BELT_LOAD_SQL = f"""WITH {_views()}
+SELECT arrival_baggage, date_trunc('hour', coalesce(arrival_estimated, arrival_scheduled))
+         AS hour_start, COUNT(*) AS flights
+FROM cur_arrivals
+WHERE arrival_baggage NOT IN ('UNASSIGNED', '')
+  AND coalesce(arrival_estimated, arrival_scheduled) IS NOT NULL
+GROUP BY 1, 2"""
+
+TERMINAL_HOURLY_LOAD_SQL = f"""WITH {_views()},
+t AS (SELECT 'outbound' AS direction, departure_terminal AS terminal,
+             {sql_instant("departure_scheduled")} AS ts FROM current_obs
+      WHERE departure_iata = 'HBX'
+      UNION ALL
+      SELECT 'inbound', arrival_terminal, {sql_instant("arrival_scheduled")} FROM current_obs
+      WHERE arrival_iata = 'HBX' AND (departure_iata IS NULL OR departure_iata <> 'HBX'))
+SELECT direction, terminal, date_trunc('hour', ts) AS hour_start, COUNT(*) AS flights
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2, 3"""
+
+GATE_CONFLICTS_SQL = f"""WITH {_views()},
+g AS (SELECT arrival_gate, uuid, coalesce(arrival_estimated, arrival_scheduled) AS t
+      FROM cur_arrivals WHERE flight_date = DATE '2026-03-14'
+        AND arrival_gate NOT IN ('UNASSIGNED', '')
+        AND coalesce(arrival_estimated, arrival_scheduled) IS NOT NULL)
+SELECT a.arrival_gate, a.uuid AS uuid_a, b.uuid AS uuid_b,
+       45 - abs(epoch(a.t) - epoch(b.t)) / 60.0 AS overlap_minutes
+FROM g a JOIN g b ON a.arrival_gate = b.arrival_gate AND a.uuid < b.uuid
+WHERE abs(epoch(a.t) - epoch(b.t)) < 45 * 60"""
+
+LATE_OBSERVATION_REPORT_SQL = """WITH r AS (
+  SELECT TRY_CAST(flight_date AS DATE) AS flight_date,
+         CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS f FROM flight_records
+  WHERE TRY_CAST(flight_date AS DATE) IS NOT NULL)
+SELECT flight_date, COUNT(*) FILTER (WHERE f >= flight_date + INTERVAL 2 DAY) AS late_rows,
+       COUNT(*) AS all_rows,
+       MAX(CASE WHEN f >= flight_date + INTERVAL 2 DAY
+           THEN (epoch(f) - epoch(CAST(flight_date AS TIMESTAMP))) / 3600.0 END)
+         AS max_lateness_hours
+FROM r GROUP BY flight_date HAVING late_rows > 0"""
+
+LIVE_POSITIONS_LATEST_SQL = """SELECT registration, flight_iata, fetched_at, latitude, longitude,
+       altitude, is_ground FROM (
+  SELECT aircraft.registration AS registration, flight.iata AS flight_iata,
+         CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+         live.latitude AS latitude, live.longitude AS longitude, live.altitude AS altitude,
+         live.is_ground AS is_ground,
+         ROW_NUMBER() OVER (PARTITION BY aircraft.registration
+                            ORDER BY fetched_at DESC, record_id) AS rn
+  FROM flight_records WHERE aircraft.registration IS NOT NULL AND live IS NOT NULL)
+WHERE rn = 1"""
+
+CODESHARE_LINKS_SQL = """WITH c AS (
+  SELECT flight.iata AS m, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS f,
+         TRY_CAST(flight.codeshared AS JSON) AS j FROM flight_records)
+SELECT m AS marketing_flight_iata, upper(j ->> 'flight_iata') AS operating_flight_iata,
+       COUNT(*) AS observations, MIN(f) AS first_seen, MAX(f) AS last_seen
+FROM c WHERE m IS NOT NULL AND json_type(j) = 'OBJECT'
+  AND json_type(j, '$.flight_iata') = 'VARCHAR'
+GROUP BY 1, 2"""
+
+STATUS_TIMELINE_SQL = f"""WITH {_views()},
+d AS (SELECT DISTINCT ON (record_id) record_id, flight_iata, flight_date, uploaded_timestamp,
+             flight_status FROM bronze
+      WHERE flight_iata IS NOT NULL AND flight_date IS NOT NULL),
+f AS (SELECT flight_iata, flight_date, uploaded_timestamp, flight_status, COUNT(*) AS n
+      FROM d GROUP BY ALL),
+s AS (SELECT *, CASE WHEN LAG(flight_status) OVER w IS NOT DISTINCT FROM flight_status
+                      AND ROW_NUMBER() OVER w > 1 THEN 0 ELSE 1 END AS new_run
+      FROM f WINDOW w AS (PARTITION BY flight_iata, flight_date
+                          ORDER BY uploaded_timestamp, flight_status NULLS LAST)),
+r AS (SELECT *, SUM(new_run) OVER (PARTITION BY flight_iata, flight_date
+                                   ORDER BY uploaded_timestamp, flight_status NULLS LAST
+                                   ROWS UNBOUNDED PRECEDING) AS seq FROM s)
+SELECT flight_iata, flight_date, CAST(seq AS INTEGER) AS seq, ANY_VALUE(flight_status) AS flight_status,
+       MIN(uploaded_timestamp) AS first_seen, MAX(uploaded_timestamp) AS last_seen,
+       CAST(SUM(n) AS BIGINT) AS observations
+FROM r GROUP BY flight_iata, flight_date, seq"""
