@@ -88,3 +88,57 @@ def hub_daily_report(spark: SparkSession, root: str, hub: str = HUB) -> DataFram
         F.coalesce("delayed_arrivals", zero).alias("delayed_arrivals"),
         (F.coalesce("cancelled_d", zero) + F.coalesce("cancelled_a", zero)).alias("cancelled"),
         "avg_departure_delay", "min_temp_f", "max_temp_f")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def _views() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL, sql_instant
+    return FLIGHT_VIEWS_SQL + f""",
+fc AS (SELECT row_id, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+         temperature, windSpeed, shortForecast, {sql_instant('startTime')} AS s,
+         {sql_instant('endTime')} AS e
+       FROM forecast_periods WHERE kind = 'hourly' AND location_code = 'HBX'),
+cand AS (SELECT d.uuid, fc.*, ROW_NUMBER() OVER (PARTITION BY d.uuid
+           ORDER BY fc.fetched_at DESC, fc.row_id) AS rn
+         FROM cur_departures d JOIN fc ON fc.s <= d.departure_scheduled
+           AND d.departure_scheduled < fc.e AND fc.fetched_at <= d.departure_scheduled),
+dww AS (SELECT d.uuid, d.departure_scheduled, d.departure_delay, d.flight_status,
+           c.temperature, c.windSpeed AS wind_speed, c.shortForecast AS short_forecast,
+           c.fetched_at AS forecast_fetched_at
+        FROM cur_departures d LEFT JOIN (SELECT * FROM cand WHERE rn = 1) c USING (uuid))"""
+
+
+DEPARTURES_WITH_WEATHER_SQL = f"WITH {_views()} SELECT * FROM dww"
+
+DELAY_BY_WEATHER_CONDITION_SQL = f"""WITH {_views()}
+SELECT upper(short_forecast) AS condition, COUNT(*) AS flights, AVG(departure_delay) AS avg_delay,
+       CASE WHEN COUNT(departure_delay) > 0 THEN
+         COUNT(*) FILTER (WHERE departure_delay > 0) / COUNT(departure_delay) END AS delayed_share
+FROM dww GROUP BY 1"""
+
+
+def _hub_daily_sql() -> str:
+    from hubcast.plans.weather import DAILY_WEATHER_SQL, NEWEST_HOURLY_SQL
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    return f"""WITH {FLIGHT_VIEWS_SQL},
+{NEWEST_HOURLY_SQL},
+{DAILY_WEATHER_SQL},
+dd AS (SELECT flight_date, COUNT(*) AS departures,
+         COUNT(*) FILTER (WHERE flight_status IN ('DELAYED', 'ENROUTE DELAYED')) AS dd,
+         COUNT(*) FILTER (WHERE flight_status = 'CANCELLED') AS cd,
+         AVG(departure_delay) AS avg_departure_delay FROM cur_departures GROUP BY 1),
+ad AS (SELECT flight_date, COUNT(*) AS arrivals,
+         COUNT(*) FILTER (WHERE flight_status IN ('DELAYED', 'DEPART DELAYED')) AS da,
+         COUNT(*) FILTER (WHERE flight_status = 'CANCELLED') AS ca FROM cur_arrivals GROUP BY 1)
+SELECT coalesce(dd.flight_date, ad.flight_date) AS flight_date,
+       coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(dd, 0) AS delayed_departures, coalesce(da, 0) AS delayed_arrivals,
+       coalesce(cd, 0) + coalesce(ca, 0) AS cancelled, avg_departure_delay,
+       w.min_temp_f, w.max_temp_f
+FROM dd FULL JOIN ad ON dd.flight_date = ad.flight_date
+LEFT JOIN (SELECT * FROM daily WHERE location_code = 'HBX') w
+  ON w.local_date = coalesce(dd.flight_date, ad.flight_date)"""
+
+
+HUB_DAILY_REPORT_SQL = _hub_daily_sql()

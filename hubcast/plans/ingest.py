@@ -174,3 +174,122 @@ def request_failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 PERIOD_COLUMNS = [f.name for f in FORECAST_PERIOD.fields]
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+_INT_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT')"
+_USABLE = "http_status = 200 AND body IS NOT NULL AND json_valid(body)"
+
+
+def _sql_type(expr: str, path: str) -> str:
+    t = f"json_type({expr}, '{path}')"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN 'string' WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN {t} IN {_INT_TYPES} THEN 'integer' WHEN {t} = 'DOUBLE' THEN 'number' "
+            f"WHEN {t} = 'OBJECT' THEN 'object' WHEN {t} = 'ARRAY' THEN 'array' END")
+
+
+def _sql_leaf(path: str, dtype: str, text_as_json: bool) -> str:
+    t = f"json_type(e, '{path}')"
+    if dtype == "int":
+        return f"CASE WHEN {t} IN {_INT_TYPES} THEN TRY_CAST(e->>'{path}' AS INTEGER) END"
+    if dtype == "double":
+        return (f"CASE WHEN {t} IN {_INT_TYPES} OR {t} = 'DOUBLE' "
+                f"THEN TRY_CAST(e->>'{path}' AS DOUBLE) END")
+    if dtype == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(e->>'{path}' AS BOOLEAN) END"
+    if text_as_json:
+        return (f"CASE WHEN {t} = 'VARCHAR' THEN e->>'{path}' WHEN {t} <> 'NULL' "
+                f"THEN CAST(e->'{path}' AS VARCHAR) END")
+    return f"CASE WHEN {t} = 'VARCHAR' THEN e->>'{path}' END"
+
+
+def _dtype_name(field) -> str:
+    return {"integer": "int", "double": "double", "boolean": "boolean"}.get(
+        field.dataType.typeName(), "string")
+
+
+def _elements(table: str, path: str, extra: str = "") -> str:
+    return (f"(SELECT *, unnest(range(len(arr))) AS idx FROM (SELECT *, "
+            f"CAST(json_extract(body, '{path}') AS JSON[]) AS arr FROM {table} "
+            f"WHERE {_USABLE} {extra} AND json_type(body, '{path}') = 'ARRAY'))")
+
+
+def _flight_ingest_sql() -> str:
+    from hubcast.plans.flights import BRONZE_LEAVES, sql_uuid5
+    leaves = []
+    for f in FLIGHT_RECORD.fields:
+        if f.dataType.typeName() == "struct":
+            leaves += [f"{_sql_leaf(f'$.{f.name}.{c.name}', _dtype_name(c), True)} "
+                       f"AS {f.name}_{c.name}" for c in f.dataType.fields]
+        else:
+            leaves.append(f"{_sql_leaf(f'$.{f.name}', _dtype_name(f), True)} AS {f.name}")
+    key = sql_uuid5("coalesce(flight_iata, 'None') || '-' || coalesce(flight_date, 'None') "
+                    "|| '-' || coalesce(flight_status, 'None')")
+    return (f"WITH x AS (SELECT response_id, fetched_at, arr[idx + 1] AS e FROM "
+            f"{_elements('flight_responses', '$.data')}),\n"
+            f"l AS (SELECT response_id, {', '.join(leaves)}, "
+            f"CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS uploaded_timestamp FROM x)\n"
+            f"SELECT response_id, {', '.join(BRONZE_LEAVES)}, {key} AS uuid, uploaded_timestamp "
+            f"FROM l")
+
+
+def _period_ingest_sql(kind: str) -> str:
+    fields = ", ".join(f"{_sql_leaf(f'$.{f.name}', _dtype_name(f), False)} AS {f.name}"
+                       for f in FORECAST_PERIOD.fields)
+    return (f"WITH x AS (SELECT response_id, location_code, fetched_at, arr[idx + 1] AS e FROM "
+            f"{_elements('forecast_responses', '$.properties.periods', f"AND kind = '{kind}'")})\n"
+            f"SELECT response_id, location_code, {fields}, "
+            f"CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS uploaded_timestamp FROM x")
+
+
+def _drift_sql(table: str, path: str, index: str, declared: list) -> str:
+    checks = [f"SELECT response_id, idx, '*' AS field, {_sql_type('e', '$')} AS observed_type, "
+              f"{_sql_type('e', '$')} <> 'object' AS bad FROM x"]
+    for p, allowed in declared:
+        ok = ", ".join(f"'{a}'" for a in allowed)
+        checks.append(f"SELECT response_id, idx, '{p}', {_sql_type('e', '$.' + p)}, "
+                      f"{_sql_type('e', '$.' + p)} NOT IN ({ok}) FROM x")
+    return (f"WITH x AS (SELECT response_id, idx, arr[idx + 1] AS e FROM "
+            f"{_elements(table, path)}),\n"
+            f"c AS ({' UNION ALL '.join(checks)})\n"
+            f"SELECT response_id, CAST(idx AS INTEGER) AS {index}, field, observed_type FROM c "
+            f"WHERE observed_type IS NOT NULL AND bad")
+
+
+def _failures_sql() -> str:
+    def reason(records_ok: str) -> str:
+        return ("CASE WHEN http_status <> 200 THEN 'http_status' "
+                "WHEN body IS NULL OR NOT json_valid(body) THEN 'unreadable_body' "
+                f"WHEN NOT coalesce({records_ok}, FALSE) THEN 'no_records' END")
+    arr = ("json_type(body, '{p}') = 'ARRAY' AND json_array_length(body, '{p}') > 0")
+    cols = ("response_id, request_url, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) "
+            "AS fetched_at, http_status")
+    parts = [
+        f"SELECT 'flight_responses' AS source, {cols}, "
+        f"{reason(arr.format(p='$.data'))} AS reason FROM flight_responses",
+        f"SELECT 'point_responses', {cols}, "
+        + reason("json_type(body, '$.properties.forecast') = 'VARCHAR'")
+        + " FROM point_responses",
+        f"SELECT 'forecast_responses', {cols}, "
+        f"{reason(arr.format(p='$.properties.periods'))} FROM forecast_responses",
+    ]
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE reason IS NOT NULL"
+
+
+FLIGHT_RESPONSE_INGEST_SQL = _flight_ingest_sql()
+WEEKLY_FORECAST_INGEST_SQL = _period_ingest_sql("weekly")
+HOURLY_FORECAST_INGEST_SQL = _period_ingest_sql("hourly")
+FLIGHT_TYPE_DRIFT_REPORT_SQL = _drift_sql("flight_responses", "$.data", "record_index",
+                                          FLIGHT_DECLARED)
+FORECAST_TYPE_DRIFT_REPORT_SQL = _drift_sql("forecast_responses", "$.properties.periods",
+                                            "period_index", PERIOD_DECLARED)
+REQUEST_FAILURE_REPORT_SQL = _failures_sql()
+
+FORECAST_LINK_LOOKUP_SQL = f"""SELECT response_id, location_code,
+  CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+  body->>'$.properties.forecast' AS forecast_url,
+  CASE WHEN json_type(body, '$.properties.forecastHourly') = 'VARCHAR'
+       THEN body->>'$.properties.forecastHourly' END AS hourly_url
+FROM point_responses WHERE {_USABLE}
+  AND json_type(body, '$.properties.forecast') = 'VARCHAR'"""

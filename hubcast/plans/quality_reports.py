@@ -47,3 +47,41 @@ def gold_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     deps, arrs = _flight_sets(spark, root)
     return (contract_violations(deps, "departures", DEPARTURES_CONTRACT.not_null)
             .unionByName(contract_violations(arrs, "arrivals", ARRIVALS_CONTRACT.not_null)))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def _gate_sql(view: str, contract) -> list[str]:
+    parts = [f"SELECT '{contract.dataset}' AS dataset, 'columns' AS \"check\", "
+             f"'{c}' AS column_name, 1 AS observed, TRUE AS passed" for c in contract.required]
+    parts.append(f"SELECT '{contract.dataset}', 'min_rows', '*', COUNT(*), COUNT(*) >= "
+                 f"{contract.min_rows} FROM {view}")
+    parts += [f"SELECT '{contract.dataset}', 'not_null', '{c}', "
+              f"COUNT(*) FILTER (WHERE {c} IS NULL), COUNT(*) FILTER (WHERE {c} IS NULL) = 0 "
+              f"FROM {view}" for c in contract.not_null]
+    return parts
+
+
+def _quality_sql() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    from hubcast.plans.weather import HOURLY_FORECAST_REFRESH_SQL, WEEKLY_FORECAST_REFRESH_SQL
+    views = (f"{FLIGHT_VIEWS_SQL},\nhourly AS ({HOURLY_FORECAST_REFRESH_SQL}),\n"
+             f"weekly AS ({WEEKLY_FORECAST_REFRESH_SQL})")
+    parts = (_gate_sql("airport_dim", AIRPORTS_CONTRACT)
+             + _gate_sql("departures", DEPARTURES_CONTRACT)
+             + _gate_sql("arrivals", ARRIVALS_CONTRACT)
+             + _gate_sql("hourly", HOURLY_CONTRACT) + _gate_sql("weekly", WEEKLY_CONTRACT))
+    return f"WITH {views}\n" + "\nUNION ALL ".join(parts)
+
+
+def _violations_sql() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    parts = [f"SELECT 'departures' AS dataset, uuid, '{c}' AS column_name FROM departures "
+             f"WHERE {c} IS NULL" for c in DEPARTURES_CONTRACT.not_null]
+    parts += [f"SELECT 'arrivals', uuid, '{c}' FROM arrivals WHERE {c} IS NULL"
+              for c in ARRIVALS_CONTRACT.not_null]
+    return f"WITH {FLIGHT_VIEWS_SQL}\n" + "\nUNION ALL ".join(parts)
+
+
+QUALITY_GATE_REPORT_SQL = _quality_sql()
+GOLD_CONTRACT_VIOLATIONS_SQL = _violations_sql()

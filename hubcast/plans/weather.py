@@ -241,3 +241,114 @@ def weather_report(spark: SparkSession, root: str, location: str = HUB,
     kind_order = F.when(F.col("kind") == "hourly", 0).otherwise(1)
     return number_rows(page, [F.col("start_time").asc_nulls_last(), kind_order,
                               F.col("number")], "report_position", bounded=True)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+
+def sql_instant(expr: str) -> str:
+    from hubcast.plans.flights import sql_instant as instant
+    return instant(expr)
+
+
+_FETCHED = "CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
+def _newest_tail() -> str:
+    cols = ["endTime", "shortForecast", "startTime", "temperature", "temperatureUnit",
+            "windSpeed"]
+    return ", ".join(f"{c} NULLS LAST" for c in sorted(cols))
+
+HOURLY_FORECAST_REFRESH_SQL = f"""SELECT location_code, {sql_instant('startTime')} AS start_time,
+  {sql_instant('endTime')} AS end_time, upper(CAST(isDaytime AS VARCHAR)) AS is_daytime,
+  temperature, temperatureUnit AS temperature_unit, upper(windSpeed) AS wind_speed,
+  windDirection AS wind_direction, upper(shortForecast) AS short_forecast,
+  {_FETCHED} AS uploaded_timestamp
+FROM forecast_periods WHERE kind = 'hourly'"""
+
+WEEKLY_FORECAST_REFRESH_SQL = f"""SELECT location_code, upper(name) AS name,
+  {sql_instant('startTime')} AS start_time, {sql_instant('endTime')} AS end_time,
+  upper(CAST(isDaytime AS VARCHAR)) AS is_daytime, temperature,
+  temperatureUnit AS temperature_unit, upper(windSpeed) AS wind_speed,
+  windDirection AS wind_direction, upper(shortForecast) AS short_forecast,
+  upper(detailedForecast) AS detailed_forecast
+FROM forecast_periods WHERE kind = 'weekly'"""
+
+NEWEST_HOURLY_SQL = f"""newest_hourly AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT location_code, {sql_instant('startTime')} AS start_time, startTime,
+         {sql_instant('endTime')} AS end_time, temperature, temperatureUnit AS temperature_unit,
+         windSpeed AS wind_speed, shortForecast AS short_forecast, {_FETCHED} AS fetched_at,
+         ROW_NUMBER() OVER (PARTITION BY location_code, {sql_instant('startTime')}
+                            ORDER BY fetched_at DESC, row_id, {_newest_tail()}) AS rn
+  FROM forecast_periods WHERE kind = 'hourly' AND {sql_instant('startTime')} IS NOT NULL)
+  WHERE rn = 1)"""
+
+LATEST_HOURLY_FORECAST_SQL = f"""WITH {NEWEST_HOURLY_SQL}
+SELECT location_code, start_time, end_time, temperature, temperature_unit, wind_speed,
+       short_forecast, fetched_at FROM newest_hourly"""
+
+_WIND = ("TRY_CAST(NULLIF(regexp_extract(wind_speed, "
+         "'^\\s*(?:[0-9]+\\s+to\\s+)?([0-9]+)\\s+mph\\s*$', 1), '') AS INTEGER)")
+
+DAILY_WEATHER_SQL = f"""daily AS (SELECT location_code,
+  TRY_CAST(substr(startTime, 1, 10) AS DATE) AS local_date, COUNT(*) AS hours,
+  MIN(CASE WHEN temperature_unit = 'F' THEN temperature * 1.0
+           WHEN temperature_unit = 'C' THEN temperature * 9.0 / 5.0 + 32 END) AS min_temp_f,
+  MAX(CASE WHEN temperature_unit = 'F' THEN temperature * 1.0
+           WHEN temperature_unit = 'C' THEN temperature * 9.0 / 5.0 + 32 END) AS max_temp_f,
+  MAX({_WIND}) AS max_wind_mph
+  FROM newest_hourly GROUP BY 1, 2)"""
+
+DAILY_WEATHER_SUMMARY_SQL = f"WITH {NEWEST_HOURLY_SQL},\n{DAILY_WEATHER_SQL} SELECT * FROM daily"
+
+WEATHER_CONDITION_HOURS_SQL = f"""WITH {NEWEST_HOURLY_SQL}
+SELECT location_code, TRY_CAST(substr(startTime, 1, 10) AS DATE) AS local_date,
+       upper(short_forecast) AS condition, COUNT(*) AS hours
+FROM newest_hourly GROUP BY 1, 2, 3"""
+
+SEVERE_WEATHER_WINDOWS_SQL = f"""WITH {NEWEST_HOURLY_SQL},
+s AS (SELECT location_code, start_time, end_time, short_forecast FROM newest_hourly
+      WHERE end_time IS NOT NULL AND (lower(short_forecast) LIKE '%thunder%'
+        OR lower(short_forecast) LIKE '%snow%' OR lower(short_forecast) LIKE '%freezing%')),
+o AS (SELECT *, MAX(end_time) OVER (PARTITION BY location_code ORDER BY start_time, end_time
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM s),
+g AS (SELECT *, SUM(CASE WHEN reach IS NULL OR start_time > reach THEN 1 ELSE 0 END) OVER (
+        PARTITION BY location_code ORDER BY start_time, end_time ROWS UNBOUNDED PRECEDING) AS w
+      FROM o)
+SELECT location_code, MIN(start_time) AS window_start, MAX(end_time) AS window_end,
+       COUNT(*) AS hours, list_sort(list_distinct(list(upper(short_forecast)))) AS conditions
+FROM g GROUP BY location_code, w"""
+
+FORECAST_REVISIONS_SQL = f"""WITH r AS (
+  SELECT DISTINCT ON (row_id) row_id, location_code, kind, {_FETCHED} AS fetched_at,
+         temperature, shortForecast, {sql_instant('startTime')} AS start_time
+  FROM forecast_periods WHERE {sql_instant('startTime')} IS NOT NULL)
+SELECT location_code, kind, start_time, COUNT(DISTINCT fetched_at) AS fetches,
+       arg_min_null(temperature, (fetched_at, row_id)) AS first_temperature,
+       arg_min_null(temperature, (-epoch_us(fetched_at), row_id)) AS last_temperature,
+       MIN(temperature) AS min_temperature, MAX(temperature) AS max_temperature,
+       COUNT(DISTINCT shortForecast) AS short_forecasts
+FROM r GROUP BY 1, 2, 3"""
+
+FORECAST_FETCH_GAPS_SQL = f"""WITH f AS (SELECT DISTINCT location_code, kind,
+  {_FETCHED} AS fetched_at FROM forecast_periods),
+n AS (SELECT *, LEAD(fetched_at) OVER (PARTITION BY location_code, kind ORDER BY fetched_at)
+        AS gap_end FROM f)
+SELECT location_code, kind, fetched_at AS gap_start, gap_end,
+       (epoch(gap_end) - epoch(fetched_at)) / 3600.0 AS gap_hours
+FROM n WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(fetched_at)) / 3600.0 > 3"""
+
+WEATHER_REPORT_SQL = f"""WITH r AS (SELECT * FROM forecast_periods WHERE location_code = 'HBX'
+    AND {_FETCHED} <= TIMESTAMP '2026-03-14 12:00:00'),
+newest AS (SELECT kind, MAX(fetched_at) AS f FROM r GROUP BY kind),
+once AS (SELECT * EXCLUDE (rn) FROM (SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.kind, r.number
+           ORDER BY r.row_id) AS rn FROM r JOIN newest n ON r.kind = n.kind AND r.fetched_at = n.f)
+         WHERE rn = 1),
+page AS (SELECT kind, number, upper(name) AS name, {sql_instant('startTime')} AS start_time,
+           {sql_instant('endTime')} AS end_time, temperature, temperatureUnit AS temperature_unit,
+           upper(windSpeed) AS wind_speed, windDirection AS wind_direction,
+           upper(shortForecast) AS short_forecast, upper(detailedForecast) AS detailed_forecast
+         FROM once WHERE {sql_instant('endTime')} > TIMESTAMP '2026-03-14 12:00:00')
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY start_time NULLS LAST,
+         CASE WHEN kind = 'hourly' THEN 0 ELSE 1 END, number) AS INTEGER) AS report_position, *
+FROM page"""
