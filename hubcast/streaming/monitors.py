@@ -17,11 +17,12 @@ from hubcast.plans.flight_stats import status_runs
 from hubcast.session import HUB, fresh_folder
 from hubcast.streaming.common import IncrementalView, run_to_end, stream_table
 
-HOUR_MICROS = 3_600_000_000
+DAY = dt.timedelta(days=1)
 
 
-def _hour_index(ts):
-    return F.floor(F.unix_micros(ts) / HOUR_MICROS)
+def _day(ts):
+    """The UTC day of an instant: the partition unit of the window monitors."""
+    return F.to_date(ts)
 
 
 def _run_view(spark: SparkSession, root: str, table: str, label: str, prepare, id_col: str,
@@ -40,7 +41,7 @@ def _outbound(records: DataFrame, hub: str) -> DataFrame:
     return (records.where(F.col("departure.iata") == hub)
             .select("record_id", "fetched_at", F.col("airline.iata").alias("airline_iata"),
                     F.col("departure.delay").alias("delay"))
-            .withColumn("hour", _hour_index("fetched_at")))
+            .withColumn("day", _day("fetched_at")))
 
 
 def delayed_departure_windows(history: DataFrame, minutes: int = 15) -> DataFrame:
@@ -50,15 +51,15 @@ def delayed_departure_windows(history: DataFrame, minutes: int = 15) -> DataFram
             .agg(F.count(F.lit(1)).alias("observations"),
                  F.count_if(F.col("delay") > 0).alias("delayed"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "observations", "delayed", _hour_index(F.col("w.start")).alias("hour")))
+                    "observations", "delayed", _day(F.col("w.start")).alias("day")))
 
 
 def stream_delayed_departures_windowed(spark: SparkSession, root: str,
                                        hub: str = HUB) -> DataFrame:
     """Outbound hub observations and delayed ones per 15-minute window, continuously."""
     return _run_view(spark, root, "flight_records", "delayed_windows",
-                     lambda s: _outbound(s, hub), "record_id", "hour",
-                     delayed_departure_windows, "hour")
+                     lambda s: _outbound(s, hub), "record_id", "day",
+                     delayed_departure_windows, "day")
 
 
 def airline_sliding_windows(history: DataFrame) -> DataFrame:
@@ -68,20 +69,20 @@ def airline_sliding_windows(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("observations"),
                  F.count_if(F.col("delay") > 0).alias("delayed"))
             .select(F.col("w.start").alias("window_start"), "airline_iata", "observations",
-                    "delayed", _hour_index(F.col("w.start")).alias("hour")))
+                    "delayed", _day(F.col("w.start")).alias("day")))
 
 
 def stream_airline_delay_sliding(spark: SparkSession, root: str, hub: str = HUB) -> DataFrame:
     """Per airline, outbound observations in sliding one-hour windows, continuously.
 
-    A row fetched in hour h lies in windows starting in hours h-1 and h, and
-    a window starting in hour v reads rows of hours v and v+1.
+    A row fetched on day d lies in windows starting on days d-1 (after 23:00)
+    and d, and a window starting on day v reads rows of days v and v+1.
     """
     return _run_view(spark, root, "flight_records", "airline_sliding",
-                     lambda s: _outbound(s, hub), "record_id", "hour",
-                     airline_sliding_windows, "hour",
-                     affected=lambda hs: [x for h in hs for x in (h - 1, h)],
-                     needed=lambda vs: [x for v in vs for x in (v, v + 1)])
+                     lambda s: _outbound(s, hub), "record_id", "day",
+                     airline_sliding_windows, "day",
+                     affected=lambda ds: [x for d in ds if d is not None for x in (d - DAY, d)],
+                     needed=lambda vs: [x for v in vs for x in (v, v + DAY)])
 
 
 def request_windows(history: DataFrame, minutes: int = 10) -> DataFrame:
@@ -91,15 +92,15 @@ def request_windows(history: DataFrame, minutes: int = 10) -> DataFrame:
                  F.count_if(F.col("http_status") != 200).alias("failed"),
                  F.count_if(F.col("http_status") == 429).alias("rate_limited"))
             .select(F.col("w.start").alias("window_start"), "requests", "failed",
-                    "rate_limited", _hour_index(F.col("w.start")).alias("hour")))
+                    "rate_limited", _day(F.col("w.start")).alias("day")))
 
 
 def stream_request_failures(spark: SparkSession, root: str) -> DataFrame:
     """Flight API requests, failures and rate limits per 10-minute window, continuously."""
     return _run_view(spark, root, "flight_responses", "request_windows",
                      lambda s: s.select("response_id", "fetched_at", "http_status")
-                     .withColumn("hour", _hour_index("fetched_at")),
-                     "response_id", "hour", request_windows, "hour")
+                     .withColumn("day", _day("fetched_at")),
+                     "response_id", "day", request_windows, "day")
 
 
 # --- copies and change events -------------------------------------------------
@@ -160,3 +161,53 @@ def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB) -> DataF
                      "flight_date",
                      lambda h: gate_changes(h).withColumn("part", F.col("flight_date")),
                      "part")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# The final result of each monitor equals a batch query over all input rows.
+
+_F = "CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+_OUTBOUND_SQL = (f"o AS (SELECT DISTINCT ON (record_id) record_id, {_F} AS f, "
+                 "airline.iata AS airline_iata, departure.delay AS delay FROM flight_records "
+                 "WHERE departure.iata = 'HBX')")
+
+STREAM_DELAYED_DEPARTURES_WINDOWED_SQL = f"""WITH {_OUTBOUND_SQL}
+SELECT time_bucket(INTERVAL 15 MINUTE, f) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, f) + INTERVAL 15 MINUTE AS window_end,
+       COUNT(*) AS observations, COUNT(*) FILTER (WHERE delay > 0) AS delayed
+FROM o GROUP BY 1, 2"""
+
+STREAM_AIRLINE_DELAY_SLIDING_SQL = f"""WITH {_OUTBOUND_SQL},
+w AS (SELECT time_bucket(INTERVAL 15 MINUTE, f) - INTERVAL 15 MINUTE * k AS window_start,
+             airline_iata, delay FROM o, range(4) t(k))
+SELECT window_start, airline_iata, COUNT(*) AS observations,
+       COUNT(*) FILTER (WHERE delay > 0) AS delayed FROM w GROUP BY 1, 2"""
+
+STREAM_REQUEST_FAILURES_SQL = f"""SELECT time_bucket(INTERVAL 10 MINUTE, {_F}) AS window_start,
+  COUNT(*) AS requests, COUNT(*) FILTER (WHERE http_status <> 200) AS failed,
+  COUNT(*) FILTER (WHERE http_status = 429) AS rate_limited
+FROM flight_responses GROUP BY 1"""
+
+STREAM_FLIGHT_DEDUPE_SQL = f"""SELECT DISTINCT ON (record_id) record_id, {_F} AS fetched_at,
+  flight.iata AS flight_iata, flight_date, flight_status FROM flight_records"""
+
+
+def _status_changes_sql() -> str:
+    from hubcast.plans.flight_stats import STATUS_TIMELINE_SQL
+    return f"""WITH t AS ({STATUS_TIMELINE_SQL})
+SELECT flight_iata, flight_date, first_seen AS changed_at, old_status, flight_status AS new_status
+FROM (SELECT *, LAG(flight_status) OVER (PARTITION BY flight_iata, flight_date ORDER BY seq)
+        AS old_status FROM t) WHERE seq > 1"""
+
+
+STREAM_STATUS_CHANGES_SQL = _status_changes_sql()
+
+STREAM_GATE_CHANGES_SQL = f"""WITH g AS (SELECT DISTINCT ON (record_id) record_id,
+    flight.iata AS flight_iata, flight_date, {_F} AS f, arrival.gate AS gate
+  FROM flight_records WHERE arrival.iata = 'HBX' AND flight.iata IS NOT NULL
+    AND flight_date IS NOT NULL AND arrival.gate IS NOT NULL AND arrival.gate <> ''),
+l AS (SELECT *, LAG(gate) OVER (PARTITION BY flight_iata, flight_date ORDER BY f, record_id)
+        AS old_gate FROM g)
+SELECT flight_iata, flight_date, f AS changed_at, old_gate, gate AS new_gate FROM l
+WHERE old_gate IS NOT NULL AND old_gate <> gate"""

@@ -114,3 +114,29 @@ def stream_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(stream, view.handle, os.path.join(folder, "checkpoint"))
     return view.result(stream.schema).select("location_code", "kind", "start_time", "end_time",
                                 "temperature", "short_forecast", "fetched_at")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# The final tables equal batch queries over all input rows.
+
+def _sql(name: str) -> str:
+    from hubcast.plans import flights
+    return getattr(flights, name)
+
+
+DEPARTURES_STREAM_UPSERT_SQL = _sql("DEPARTURES_REFRESH_SQL")
+ARRIVALS_STREAM_UPSERT_SQL = _sql("ARRIVALS_REFRESH_SQL")
+
+
+def _latest_forecast_sql() -> str:
+    from hubcast.plans.flights import sql_instant
+    return f"""SELECT location_code, kind, start_time, end_time, temperature, short_forecast,
+  fetched_at FROM (SELECT location_code, kind, {sql_instant('startTime')} AS start_time,
+    {sql_instant('endTime')} AS end_time, temperature, shortForecast AS short_forecast,
+    CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+    ROW_NUMBER() OVER (PARTITION BY location_code, kind, {sql_instant('startTime')}
+      ORDER BY fetched_at DESC, row_id) AS rn
+  FROM forecast_periods WHERE {sql_instant('startTime')} IS NOT NULL) WHERE rn = 1"""
+
+
+STREAM_LATEST_FORECAST_SQL = _latest_forecast_sql()
