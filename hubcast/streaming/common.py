@@ -63,10 +63,11 @@ def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str)
     """Overwrite the partitions of ``path`` present in ``rows``; others keep their files.
 
     ``rows`` may read ``path`` itself, so they are first written to
-    ``staging`` (named by batch) and published from there.
+    ``staging`` (named by batch) and published from there. Views only grow
+    as input arrives, so a touched partition never has to become empty.
     """
     rows.write.mode("overwrite").partitionBy(part_col).parquet(staging)
-    staged = rows.sparkSession.read.parquet(staging)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 

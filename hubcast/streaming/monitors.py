@@ -27,8 +27,9 @@ def _day(ts):
 
 def _run_view(spark: SparkSession, root: str, table: str, label: str, prepare, id_col: str,
               part_col: str, view, view_part_col: str, affected=None, needed=None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    folder = fresh_folder(spark, label)
+              folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run a monitor until caught up; ``folder`` keeps its state across restarts."""
+    folder = folder or fresh_folder(spark, label)
     iv = IncrementalView(spark, folder, id_col, part_col, view, view_part_col, affected, needed)
     stream = prepare(stream_table(spark, root, table, max_files_per_trigger))
     run_to_end(stream, iv.handle, os.path.join(folder, "checkpoint"))
@@ -54,12 +55,14 @@ def delayed_departure_windows(history: DataFrame, minutes: int = 15) -> DataFram
                     "observations", "delayed", _day(F.col("w.start")).alias("day")))
 
 
-def stream_delayed_departures_windowed(spark: SparkSession, root: str,
-                                       hub: str = HUB) -> DataFrame:
+def stream_delayed_departures_windowed(spark: SparkSession, root: str, hub: str = HUB,
+                                       folder: str | None = None,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Outbound hub observations and delayed ones per 15-minute window, continuously."""
     return _run_view(spark, root, "flight_records", "delayed_windows",
                      lambda s: _outbound(s, hub), "record_id", "day",
-                     delayed_departure_windows, "day")
+                     delayed_departure_windows, "day", folder=folder,
+                     max_files_per_trigger=max_files_per_trigger)
 
 
 def airline_sliding_windows(history: DataFrame) -> DataFrame:
@@ -72,7 +75,9 @@ def airline_sliding_windows(history: DataFrame) -> DataFrame:
                     "delayed", _day(F.col("w.start")).alias("day")))
 
 
-def stream_airline_delay_sliding(spark: SparkSession, root: str, hub: str = HUB) -> DataFrame:
+def stream_airline_delay_sliding(spark: SparkSession, root: str, hub: str = HUB,
+                                 folder: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per airline, outbound observations in sliding one-hour windows, continuously.
 
     A row fetched on day d lies in windows starting on days d-1 (after 23:00)
@@ -82,7 +87,8 @@ def stream_airline_delay_sliding(spark: SparkSession, root: str, hub: str = HUB)
                      lambda s: _outbound(s, hub), "record_id", "day",
                      airline_sliding_windows, "day",
                      affected=lambda ds: [x for d in ds if d is not None for x in (d - DAY, d)],
-                     needed=lambda vs: [x for v in vs for x in (v, v + DAY)])
+                     needed=lambda vs: [x for v in vs for x in (v, v + DAY)],
+                     folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 def request_windows(history: DataFrame, minutes: int = 10) -> DataFrame:
@@ -95,24 +101,28 @@ def request_windows(history: DataFrame, minutes: int = 10) -> DataFrame:
                     "rate_limited", _day(F.col("w.start")).alias("day")))
 
 
-def stream_request_failures(spark: SparkSession, root: str) -> DataFrame:
+def stream_request_failures(spark: SparkSession, root: str, folder: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight API requests, failures and rate limits per 10-minute window, continuously."""
     return _run_view(spark, root, "flight_responses", "request_windows",
                      lambda s: s.select("response_id", "fetched_at", "http_status")
                      .withColumn("day", _day("fetched_at")),
-                     "response_id", "day", request_windows, "day")
+                     "response_id", "day", request_windows, "day", folder=folder,
+                     max_files_per_trigger=max_files_per_trigger)
 
 
 # --- copies and change events -------------------------------------------------
 
-def stream_flight_dedupe(spark: SparkSession, root: str) -> DataFrame:
+def stream_flight_dedupe(spark: SparkSession, root: str, folder: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per landed record id, whichever copy arrives first, continuously."""
     def prepare(s):
         return (s.select("record_id", "fetched_at", F.col("flight.iata").alias("flight_iata"),
                          "flight_date", "flight_status")
                 .withColumn("fetch_day", F.to_date("fetched_at")))
     return _run_view(spark, root, "flight_records", "flight_dedupe", prepare, "record_id",
-                     "fetch_day", lambda h: h, "fetch_day")
+                     "fetch_day", lambda h: h, "fetch_day", folder=folder,
+                     max_files_per_trigger=max_files_per_trigger)
 
 
 def _status_rows(s: DataFrame) -> DataFrame:
@@ -131,12 +141,13 @@ def status_changes(history: DataFrame) -> DataFrame:
                     "old_status", F.col("flight_status").alias("new_status")))
 
 
-def stream_status_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_status_changes(spark: SparkSession, root: str, folder: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """An event each time a flight's observed raw status changes, continuously."""
     return _run_view(spark, root, "flight_records", "status_changes", _status_rows,
                      "record_id", "flight_date",
                      lambda h: status_changes(h).withColumn("part", F.col("flight_date")),
-                     "part")
+                     "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 def gate_changes(history: DataFrame) -> DataFrame:
@@ -149,7 +160,9 @@ def gate_changes(history: DataFrame) -> DataFrame:
                     "old_gate", F.col("gate").alias("new_gate")))
 
 
-def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB) -> DataFrame:
+def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB,
+                        folder: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """An event each time an inbound flight's arrival gate changes, continuously."""
     def prepare(s):
         return (s.where((F.col("arrival.iata") == hub) & F.col("flight.iata").isNotNull()
@@ -160,7 +173,7 @@ def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB) -> DataF
     return _run_view(spark, root, "flight_records", "gate_changes", prepare, "record_id",
                      "flight_date",
                      lambda h: gate_changes(h).withColumn("part", F.col("flight_date")),
-                     "part")
+                     "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------

@@ -65,22 +65,29 @@ def stream_flight_upsert(spark: SparkSession, root: str, kind: str, target: str,
     return job
 
 
-def _upsert_query(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    folder = fresh_folder(spark, f"{kind}_upsert")
-    table = f"{kind}_gold_stream_{os.path.basename(folder).split('-')[-1]}"
+def _upsert_query(spark: SparkSession, root: str, kind: str, folder: str | None,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    folder = folder or fresh_folder(spark, f"{kind}_upsert")
+    table = f"{kind}_gold_stream_{abs(hash(folder)) % 10 ** 12}"
     job = stream_flight_upsert(spark, root, kind, os.path.join(folder, "target"),
-                               os.path.join(folder, "checkpoint"), table)
+                               os.path.join(folder, "checkpoint"), table, max_files_per_trigger)
     return job.result()
 
 
-def departures_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative departures kept current by streaming upserts on the flight key."""
-    return _upsert_query(spark, root, "departures")
+def departures_stream_upsert(spark: SparkSession, root: str, folder: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cumulative departures kept current by streaming upserts on the flight key.
+
+    ``folder`` holds the target, its checkpoint and staging; reusing it
+    resumes where the last run stopped.
+    """
+    return _upsert_query(spark, root, "departures", folder, max_files_per_trigger)
 
 
-def arrivals_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_stream_upsert(spark: SparkSession, root: str, folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Cumulative arrivals kept current by streaming upserts on the flight key."""
-    return _upsert_query(spark, root, "arrivals")
+    return _upsert_query(spark, root, "arrivals", folder, max_files_per_trigger)
 
 
 # --- newest forecast ----------------------------------------------------------
@@ -102,15 +109,16 @@ def newest_forecast(history: DataFrame) -> DataFrame:
                        "short_forecast", "fetched_at", "start_date")
 
 
-def stream_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_forecast(spark: SparkSession, root: str, folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest forecast per location, kind and period, upserted as forecasts stream in.
 
     An older fetch arriving later never replaces a newer one: each touched
     start date is recomputed from every fetch seen for it.
     """
-    folder = fresh_folder(spark, "latest_forecast")
+    folder = folder or fresh_folder(spark, "latest_forecast")
     view = IncrementalView(spark, folder, "row_id", "start_date", newest_forecast, "start_date")
-    stream = _forecast_rows(stream_table(spark, root, "forecast_periods"))
+    stream = _forecast_rows(stream_table(spark, root, "forecast_periods", max_files_per_trigger))
     run_to_end(stream, view.handle, os.path.join(folder, "checkpoint"))
     return view.result(stream.schema).select("location_code", "kind", "start_time", "end_time",
                                 "temperature", "short_forecast", "fetched_at")
