@@ -17,9 +17,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed Parquet table; column pruning reaches the scan."""
+    """Read one landed Parquet table; column pruning and filters reach the scan.
+
+    A table landed as a few large row groups scans in fewer tasks than the
+    cluster has cores; it is then spread round-robin so that parsing, hashing
+    and partial aggregation use every core. A large table already scans in
+    many splits and is left as it is.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def ensure_utc(spark: SparkSession) -> None:
