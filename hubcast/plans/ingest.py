@@ -293,3 +293,21 @@ FORECAST_LINK_LOOKUP_SQL = f"""SELECT response_id, location_code,
        THEN body->>'$.properties.forecastHourly' END AS hourly_url
 FROM point_responses WHERE {_USABLE}
   AND json_type(body, '$.properties.forecast') = 'VARCHAR'"""
+
+
+# --- fetching -----------------------------------------------------------------
+
+def fetch_weather(points: DataFrame, transport, partitions: int = 4) -> dict:
+    """Point metadata, then weekly and hourly forecasts, one response row per request.
+
+    ``points`` holds (location_code, request_url) point-metadata requests.
+    A lookup without a usable forecast link is reported and gets no forecast
+    request.
+    """
+    from hubcast.sources.http import fetch, forecast_requests, stored
+    point_rows = stored(fetch(points, transport, partitions)
+                        .withColumn("response_id", F.monotonically_increasing_id()))
+    links = forecast_links(point_rows)
+    forecasts = stored(fetch(forecast_requests(links), transport, partitions))
+    return {"points": point_rows, "unusable_points": point_failures(point_rows),
+            "forecasts": forecasts}
