@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -39,8 +39,11 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
                                F.lit("?")).alias("hour"),
                     F.coalesce(F.dayofweek("departure_scheduled").cast("string"),
                                F.lit("?")).alias("weekday"),
-                    F.col("temperature").cast("double").alias("temperature"),
-                    wind_mph("wind_speed").cast("double").alias("wind_mph")))
+                    F.coalesce(F.col("temperature").cast("double"), F.lit(0.0))
+                    .alias("temperature_f"),
+                    F.col("temperature").isNotNull().cast("double").alias("temperature_known"),
+                    F.coalesce(wind_mph("wind_speed").cast("double"), F.lit(0.0)).alias("wind_f"),
+                    wind_mph("wind_speed").isNotNull().cast("double").alias("wind_known")))
 
 
 def _features() -> list:
@@ -48,11 +51,10 @@ def _features() -> list:
            for c in CATEGORIES]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                         outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
-    imp = Imputer(inputCols=["temperature", "wind_mph"],
-                  outputCols=["temperature_f", "wind_f"], strategy="mean")
-    asm = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + ["temperature_f", "wind_f"],
+    numeric = ["temperature_f", "temperature_known", "wind_f", "wind_known"]
+    asm = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + numeric,
                           outputCol="features", handleInvalid="keep")
-    return idx + [ohe, imp, asm]
+    return idx + [ohe, asm]
 
 
 def delay_risk_scores(frame: DataFrame, split_day: dt.date = SPLIT_DAY) -> DataFrame:
