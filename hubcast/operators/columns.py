@@ -46,3 +46,17 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
 def alphabetize_columns(df: DataFrame) -> DataFrame:
     """Order columns by name; rows are not sorted."""
     return df.select(*sorted(df.columns))
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate same-shaped results by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def filter_delayed(df: DataFrame, delay_column: str) -> DataFrame:
+    """Rows whose delay is present and strictly above zero."""
+    from hubcast.functions.labels import is_delayed
+    return df.where(is_delayed(delay_column))

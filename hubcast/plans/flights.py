@@ -121,6 +121,33 @@ def _typed(columns: dict[str, str]) -> dict:
     return out
 
 
+def filter_route(rows: DataFrame, hub: str, direction: str,
+                 airlines: list[str] | None = None) -> DataFrame:
+    """Flights leaving (``departure``) or reaching (``arrival``) the hub, optionally
+    of listed airlines; codes compare exactly."""
+    cond = F.col(f"{direction}_iata") == hub
+    if airlines is not None:
+        cond = cond & F.col("airline_iata").isin(airlines)
+    return rows.where(cond)
+
+
+def enrich_destination(flights: DataFrame, airports: DataFrame,
+                       check_size: bool = True) -> DataFrame:
+    """Add the destination's city, country and coordinates (arrival_ prefix)."""
+    return lookup(flights, airports, "arrival_iata", "iata",
+                  {"city": "arrival_city", "country": "arrival_country",
+                   "latitude_decimal_degrees": "arrival_latitude",
+                   "longitude_decimal_degrees": "arrival_longitude"}, check_size=check_size)
+
+
+def enrich_origin(flights: DataFrame, airports: DataFrame, check_size: bool = True) -> DataFrame:
+    """Add the origin's city, country and coordinates (depart_ prefix)."""
+    return lookup(flights, airports, "departure_iata", "iata",
+                  {"city": "depart_city", "country": "depart_country",
+                   "latitude_decimal_degrees": "depart_latitude",
+                   "longitude_decimal_degrees": "depart_longitude"}, check_size=check_size)
+
+
 def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
                home: str = HOME_COUNTRY, check_size: bool = True) -> DataFrame:
     """Bronze rows leaving the hub to the 19-column departures table, one row per uuid.
@@ -130,13 +157,9 @@ def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
     """
     src = [c for c in DEPARTURE_COLUMNS if not c.startswith("arrival_")
            or c == "arrival_iata"]
-    rows = (bronze_rows.where(F.col("departure_iata") == hub).select(*src)
+    rows = (filter_route(bronze_rows, hub, "departure").select(*src)
             .withColumns(_typed(DEPARTURE_CASTS)))
-    joined = lookup(rows, airports, "arrival_iata", "iata",
-                    {"city": "arrival_city", "country": "arrival_country",
-                     "latitude_decimal_degrees": "arrival_latitude",
-                     "longitude_decimal_degrees": "arrival_longitude"},
-                    check_size=check_size)
+    joined = enrich_destination(rows, airports, check_size)
     labelled = joined.withColumns({
         "airline_name": F.upper("airline_name"),
         "arrival_international": international_flag("arrival_country", home),
@@ -159,13 +182,9 @@ def arrivals(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
     gate or belt reads UNASSIGNED.
     """
     src = [c for c in ARRIVAL_COLUMNS if not c.startswith("depart_")] + ["departure_delay"]
-    rows = (bronze_rows.where(F.col("arrival_iata") == hub).select(*src)
+    rows = (filter_route(bronze_rows, hub, "arrival").select(*src)
             .withColumns(_typed(ARRIVAL_CASTS)))
-    joined = lookup(rows, airports, "departure_iata", "iata",
-                    {"city": "depart_city", "country": "depart_country",
-                     "latitude_decimal_degrees": "depart_latitude",
-                     "longitude_decimal_degrees": "depart_longitude"},
-                    check_size=check_size)
+    joined = enrich_origin(rows, airports, check_size)
     labelled = joined.withColumns({
         "depart_international": international_flag("depart_country", home),
         "flight_status": arrival_status("flight_status", "arrival_delay", "departure_delay"),

@@ -13,7 +13,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.functions.parsing import wind_mph
@@ -78,14 +80,23 @@ def delay_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_minutes_predictions(frame: DataFrame, split_day: dt.date = SPLIT_DAY) -> DataFrame:
-    """Fit delay minutes on flights before ``split_day``; predict every later departure."""
+    """Fit delay minutes on flights before ``split_day``; predict every later departure.
+
+    Delay minutes carry little signal and heavy tails, so the model is a
+    lasso whose strength is chosen on a held-out fifth of the training rows;
+    with no usable signal it falls back towards the training mean.
+    """
     train = frame.where((F.col("flight_date") < F.lit(split_day))
                         & F.col("departure_delay").isNotNull()).withColumn(
         "label", F.col("departure_delay").cast("double"))
     upcoming = frame.where(F.col("flight_date") >= F.lit(split_day))
-    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1,
-                           elasticNetParam=0.0, maxIter=50)
-    model = Pipeline(stages=_features() + [reg]).fit(train)
+    reg = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=1.0,
+                           maxIter=50)
+    grid = ParamGridBuilder().addGrid(reg.regParam, [0.1, 1.0, 5.0]).build()
+    tuned = TrainValidationSplit(estimator=Pipeline(stages=_features() + [reg]),
+                                 estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+                                 evaluator=RegressionEvaluator(metricName="rmse"))
+    model = tuned.fit(train)
     return model.transform(upcoming).select(
         "uuid", "flight_date", "departure_delay",
         F.col("prediction").alias("predicted_delay_minutes"))

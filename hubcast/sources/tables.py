@@ -64,7 +64,14 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def load_timestamp(at=None):
+    """One load time for a whole write: ``at`` when given (repeatable runs), else now.
+
+    ``current_timestamp`` is folded to a single value per query.
+    """
+    return F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+
+
 def stamp(df: DataFrame, at=None, column: str = "uploaded_timestamp") -> DataFrame:
-    """Add one load time for the whole write: ``at`` when given, else now."""
-    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    return df.withColumn(column, value)
+    """Add the load time column."""
+    return df.withColumn(column, load_timestamp(at))

@@ -151,13 +151,28 @@ def stream_status_changes(spark: SparkSession, root: str, folder: str | None = N
 
 
 def gate_changes(history: DataFrame) -> DataFrame:
-    """One event per observation whose arrival gate differs from the previous one."""
-    w = Window.partitionBy("flight_iata", "flight_date").orderBy("fetched_at", "record_id")
-    prev = F.lag("gate").over(w)
-    return (history.withColumn("old_gate", prev)
-            .where(F.col("old_gate").isNotNull() & (F.col("old_gate") != F.col("gate")))
+    """One event per observation whose arrival gate differs from the previous one.
+
+    Observations are first folded per flight and fetch time into a short list
+    ordered by record id (one refresh's records of one flight), so a flight
+    re-sent all day costs one row per refresh in the ordered window, never
+    one row per observation.
+    """
+    folded = (history.groupBy("flight_iata", "flight_date", "fetched_at")
+              .agg(F.array_sort(F.collect_list(F.struct("record_id", "gate"))).alias("obs")))
+    w = Window.partitionBy("flight_iata", "flight_date").orderBy("fetched_at")
+    folded = folded.withColumn("prev_gate", F.lag(F.element_at("obs", -1)["gate"]).over(w))
+    gates = F.transform("obs", lambda o: o["gate"])
+    chain = F.concat(F.array("prev_gate"), gates)
+    steps = F.transform(F.sequence(F.lit(1), F.size(gates)),
+                        lambda i: F.struct(F.element_at(chain, i).alias("old_gate"),
+                                           F.element_at(chain, i + 1).alias("new_gate")))
+    changes = F.filter(steps, lambda x: x["old_gate"].isNotNull()
+                       & (x["old_gate"] != x["new_gate"]))
+    return (folded.select("flight_iata", "flight_date", "fetched_at",
+                          F.explode(changes).alias("c"))
             .select("flight_iata", "flight_date", F.col("fetched_at").alias("changed_at"),
-                    "old_gate", F.col("gate").alias("new_gate")))
+                    "c.old_gate", "c.new_gate"))
 
 
 def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB,

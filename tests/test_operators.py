@@ -87,3 +87,28 @@ def test_one_row_is_not_enough(spark):
     rows = {r["check"]: r["passed"] for r in gate_report(one, contract).collect()}
     assert rows["min_rows"] is False
     assert math.isfinite(1.0)
+
+
+def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
+    from hubcast.operators.upsert import upsert
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "k string, t int, v string")
+    source = spark.createDataFrame([("a", 2, None), ("a", 1, "old"), ("c", 5, "z")],
+                                   "k string, t int, v string")
+    once = upsert(target, source, ["k"], [desc("t")])
+    twice = upsert(once, source, ["k"], [desc("t")])
+    want = [("a", 2, None), ("b", 1, "y"), ("c", 5, "z")]
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_gate_changes_inside_one_fetch(spark):
+    import datetime as dt
+    from hubcast.streaming.monitors import gate_changes
+    t1, t2 = dt.datetime(2026, 3, 14, 10), dt.datetime(2026, 3, 14, 11)
+    rows = [(1, "F1", "2026-03-14", t1, "A1"), (2, "F1", "2026-03-14", t1, "A2"),
+            (3, "F1", "2026-03-14", t1, "A1"), (4, "F1", "2026-03-14", t2, "A1"),
+            (5, "F1", "2026-03-14", t2, "B7")]
+    df = spark.createDataFrame(rows, "record_id long, flight_iata string, flight_date string, "
+                                     "fetched_at timestamp, gate string")
+    got = sorted((r["changed_at"], r["old_gate"], r["new_gate"]) for r in gate_changes(df).collect())
+    assert got == [(t1, "A1", "A2"), (t1, "A2", "A1"), (t2, "A1", "B7")]
