@@ -309,27 +309,31 @@ def codeshare_links(spark: SparkSession, root: str) -> DataFrame:
                  F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")))
 
 
-def approx_distinct_flights_daily(spark: SparkSession, root: str, k: int = 4096) -> DataFrame:
-    """Distinct flight numbers per flight date, estimated with a bottom-k sketch.
-
-    Each date keeps its ``k`` smallest distinct 64-bit hashes: exact while a
-    date has fewer than ``k`` flights, otherwise (k-1) over the k-th smallest
-    normalised hash (about 1.6% standard error at k=4096). The hashes are
-    de-duplicated map-side and each task forwards at most ``k`` per date.
+def distinct_estimate(rows: DataFrame, key: str, value: str, exact_below: int = 1000,
+                      rsd: float = 0.01) -> DataFrame:
+    """Distinct ``value`` count per ``key``: a HyperLogLog++ sketch, exact for small groups.
+
+    The sketch (1% standard error) is merged map-side like any aggregate. Only
+    keys whose estimate is below ``exact_below`` are counted exactly; their
+    distinct sets are small by that bound, so the exact pass stays cheap
+    while small groups come out exact rather than approximate.
     """
-    h = (flight_records(spark, root)
-         .select(parse_date("flight_date").alias("flight_date"),
-                 F.xxhash64(F.col("flight.iata")).alias("h"),
-                 F.col("flight.iata").alias("iata"))
-         .where(F.col("flight_date").isNotNull() & F.col("iata").isNotNull())
-         .select("flight_date", "h").distinct())
-    ranked = (h.withColumn("r", F.row_number().over(
-        Window.partitionBy("flight_date").orderBy("h"))).where(F.col("r") <= k))
-    unit = (F.col("h").cast("double") + 9.223372036854775808e18) / 1.8446744073709551616e19
-    g = ranked.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"),
-                                          F.max(unit).alias("kth"))
-    est = F.when(F.col("n") < k, F.col("n").cast("double")).otherwise((k - 1) / F.col("kth"))
-    return g.select("flight_date", est.alias("distinct_flights_estimate"))
+    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(key)
+    exact = (rows.join(small, key, "left_semi").groupBy(key)
+             .agg(F.count_distinct(value).alias("_exact")))
+    return (est.join(exact, key, "left")
+            .select(key, F.coalesce("_exact", "_est").cast("double").alias("estimate")))
+
+
+def approx_distinct_flights_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flight numbers seen per flight date, estimated with a sketch."""
+    rows = (flight_records(spark, root)
+            .select(parse_date("flight_date").alias("flight_date"),
+                    F.col("flight.iata").alias("iata"))
+            .where(F.col("flight_date").isNotNull() & F.col("iata").isNotNull()))
+    return distinct_estimate(rows, "flight_date", "iata").withColumnRenamed(
+        "estimate", "distinct_flights_estimate")
 
 
 def status_runs(bronze_rows: DataFrame) -> DataFrame:

@@ -26,13 +26,18 @@ def test_distinct_flights_estimate_within_bounds(spark, data_root):
             assert abs(got[d] - n) <= 0.05 * n
 
 
-def test_distinct_estimate_is_approximate_beyond_k(spark):
-    df = spark.range(20000).select((F.col("id") % 9000).cast("string").alias("iata"))
-    h = df.select(F.xxhash64("iata").alias("h")).distinct()
-    k = 4096
-    kth = h.orderBy("h").limit(k).agg(F.max("h")).first()[0]
-    est = (k - 1) / ((kth + 2 ** 63) / 2 ** 64)
-    assert abs(est - 9000) <= 0.05 * 9000
+def test_distinct_estimate_large_groups_within_five_percent(spark):
+    from hubcast.plans.flight_stats import distinct_estimate
+    df = spark.range(60000).select((F.col("id") % 3).alias("k"),
+                                   (F.col("id") % 19000).cast("string").alias("v"))
+    small = spark.range(50).select(F.lit(9).cast("long").alias("k"),
+                                   F.col("id").cast("string").alias("v"))
+    got = {r[0]: r[1] for r in distinct_estimate(df.unionByName(small), "k", "v").collect()}
+    exact = {r[0]: r[1] for r in df.unionByName(small).groupBy("k")
+             .agg(F.count_distinct("v")).collect()}
+    assert got[9] == 50
+    for k in (0, 1, 2):
+        assert abs(got[k] - exact[k]) <= 0.05 * exact[k]
 
 
 def test_delay_quantiles_rank_within_tolerance(spark, data_root):
