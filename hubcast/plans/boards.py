@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.operators.ordering import number_rows
-from hubcast.plans.flights import current_arrivals, current_departures
+from hubcast.plans.flight_stats import current_flights
 
 BOARD_DAY = dt.date(2026, 3, 14)
 
@@ -18,7 +18,8 @@ def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -
     A board covers one day at one hub, so its size has a physical bound and
     one ordered window numbers it.
     """
-    rows = current_departures(spark, root).where(F.col("flight_date") == F.lit(day))
+    deps, _ = current_flights(spark, root, day)
+    rows = deps.where(F.col("flight_date") == F.lit(day))
     board = rows.select("uuid", "flight_iata", "airline_name", "arrival_iata", "arrival_city",
                         "departure_scheduled", "departure_estimated", "departure_delay",
                         "flight_status")
@@ -28,7 +29,8 @@ def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -
 
 def arrivals_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -> DataFrame:
     """A day's arrivals with gate and belt; unknown ones read UNASSIGNED."""
-    rows = current_arrivals(spark, root).where(F.col("flight_date") == F.lit(day))
+    _, arrs = current_flights(spark, root, day)
+    rows = arrs.where(F.col("flight_date") == F.lit(day))
     board = rows.select("uuid", "flight_iata", "airline_name", "departure_iata", "depart_city",
                         "arrival_scheduled", "arrival_estimated", "arrival_gate",
                         "arrival_baggage", "flight_status")
@@ -41,12 +43,11 @@ def delayed_flights(spark: SparkSession, root: str) -> DataFrame:
 
     The list spans every day, so it is numbered with a distributed sort.
     """
-    deps = (current_departures(spark, root)
-            .where(F.col("flight_status").contains("DELAYED"))
+    current_deps, current_arrs = current_flights(spark, root)
+    deps = (current_deps.where(F.col("flight_status").contains("DELAYED"))
             .select(F.lit("departure").alias("direction"), "uuid", "flight_iata", "flight_date",
                     "flight_status", F.col("departure_delay").alias("delay_minutes")))
-    arrs = (current_arrivals(spark, root)
-            .where(F.col("flight_status").contains("DELAYED"))
+    arrs = (current_arrs.where(F.col("flight_status").contains("DELAYED"))
             .select(F.lit("arrival").alias("direction"), "uuid", "flight_iata", "flight_date",
                     "flight_status", F.col("arrival_delay").alias("delay_minutes")))
     return number_rows(deps.unionByName(arrs),

@@ -23,9 +23,17 @@ DEPARTURE_DELAYED = ["DELAYED", "ENROUTE DELAYED"]
 ARRIVAL_DELAYED = ["DELAYED", "DEPART DELAYED"]
 
 
-def current_flights(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Current departures and arrivals built over one bronze plan and one lookup."""
+def current_flights(spark: SparkSession, root: str,
+                    day=None) -> tuple[DataFrame, DataFrame]:
+    """Current departures and arrivals built over one bronze plan and one lookup.
+
+    With ``day``, bronze is cut to that flight date before any shuffle: the
+    flight key and the current-flight key both contain the date, so the
+    rows of other days can never change that day's answer.
+    """
     b = flight_bronze_load(spark, root)
+    if day is not None:
+        b = b.where(parse_date("flight_date") == F.lit(day))
     airports = airport_lookup_table(spark, root)
     cur = current_status(b)
     return (current_only(departures(b, airports, check_size=False), cur),
@@ -242,7 +250,7 @@ def gate_conflicts(spark: SparkSession, root: str, day: dt.date = GATE_DAY,
     compared only with arrivals at the same gate in its own and the two
     neighbouring slots, never with every arrival of the gate.
     """
-    _, arrs = current_flights(spark, root)
+    _, arrs = current_flights(spark, root, day)
     expected = F.coalesce("arrival_estimated", "arrival_scheduled")
     occ = (arrs.where((F.col("flight_date") == F.lit(day))
                       & ~F.col("arrival_gate").isin("UNASSIGNED", "") & expected.isNotNull())
