@@ -102,3 +102,16 @@ def promote(spark: SparkSession, silver: DataFrame, gold_table: str, contract: C
     raise_on_failure(report, contract.dataset)
     write_snapshot(silver, gold_table, fmt)
     return report
+
+
+def check_types(df: DataFrame, declared) -> DataFrame:
+    """Columns whose Spark type differs from ``declared`` (a StructType), as a report.
+
+    Catches upstream type changes at the schema level; the JSON drift reports
+    (``plans.ingest``) catch them per value inside stored responses.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    rows = [("types", f.name, 0 if actual.get(f.name) == f.dataType else 1,
+             actual.get(f.name) == f.dataType) for f in declared.fields if f.name in actual]
+    schema = "check string, column_name string, observed bigint, passed boolean"
+    return df.sparkSession.createDataFrame(rows, schema)

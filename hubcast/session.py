@@ -25,10 +25,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     many splits and is left as it is.
     """
     ensure_utc(spark)
-    df = spark.read.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when it arrives in fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 

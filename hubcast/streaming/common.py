@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubcast.session import ensure_utc, table_path
+from hubcast.session import ensure_utc, spread, table_path
 from hubcast.sources.tables import read_parquet_or_empty
 
 
@@ -81,14 +82,18 @@ def merge_by_key(batch: DataFrame, path: str, part_col: str, dedupe: Callable[[D
     the result does not depend on batch split, arrival order or replays.
     Returns the touched partition values.
     """
-    parts = touched_values(batch, part_col)
-    if not parts:
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = touched_values(batch, part_col)
+        if not parts:
+            return parts
+        existing = read_parquet_or_empty(batch.sparkSession, path, batch.schema).where(
+            _in(part_col, parts))
+        merged = dedupe(existing.unionByName(batch.select(*existing.columns)))
+        replace_partitions(merged, path, part_col, staging)
         return parts
-    existing = read_parquet_or_empty(batch.sparkSession, path, batch.schema).where(
-        _in(part_col, parts))
-    merged = dedupe(existing.unionByName(batch.select(*existing.columns)))
-    replace_partitions(merged, path, part_col, staging)
-    return parts
+    finally:
+        batch.unpersist()
 
 
 class IncrementalView:
@@ -114,7 +119,13 @@ class IncrementalView:
         self.needed = needed or (lambda parts: parts)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([self.id_col])
+        rows = spread(batch).dropDuplicates([self.id_col]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
         parts = touched_values(rows, self.part_col)
         if not parts:
             return

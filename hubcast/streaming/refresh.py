@@ -22,7 +22,7 @@ from hubcast.plans.ingest import (flight_response_failures, flight_rows, forecas
 from hubcast.plans.weather import hourly_forecast, weekly_forecast
 from hubcast.schemas import (ARRIVALS_CONTRACT, DEPARTURES_CONTRACT, HOURLY_CONTRACT,
                              WEEKLY_CONTRACT)
-from hubcast.session import fresh_folder
+from hubcast.session import fresh_folder, spread
 from hubcast.sources.tables import read_parquet_or_empty
 from hubcast.streaming.common import merge_by_key, run, run_to_end, stream_table
 
@@ -82,6 +82,7 @@ class FlightRefresh(Refresh):
         self.airports = airport_lookup_table(spark, root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         responses = batch.count()
         if responses == 0:
             return

@@ -11,7 +11,7 @@ from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.plans.airports import airport_lookup_table
 from hubcast.plans.flights import arrivals, bronze, dedupe_arrivals, dedupe_departures, departures
 from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
-from hubcast.session import fresh_folder
+from hubcast.session import fresh_folder, spread
 from hubcast.sources.tables import tag_table
 from hubcast.streaming.common import IncrementalView, merge_by_key, run_to_end, stream_table
 
@@ -37,7 +37,7 @@ class FlightUpsert:
         self.columns = DEPARTURE_COLUMNS if kind == "departures" else ARRIVAL_COLUMNS
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.build(bronze(batch), self.airports, check_size=False)
+        rows = self.build(bronze(spread(batch)), self.airports, check_size=False)
         parts = merge_by_key(rows, self.target, "flight_date", self.dedupe,
                              os.path.join(self.target + "_staging", f"batch={batch_id}"))
         if parts and self.table:
