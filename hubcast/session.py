@@ -61,3 +61,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder if the cluster named none."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
