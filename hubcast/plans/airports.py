@@ -9,7 +9,7 @@ from hubcast.operators.firsts import asc, first_per_key
 from hubcast.operators.joins import MAX_BROADCAST_ROWS
 from hubcast.operators.quality import promote
 from hubcast.schemas import AIRPORT_COLUMNS, AIRPORT_FIELDS, AIRPORTS_CONTRACT
-from hubcast.session import read_table
+from hubcast.session import read_table, table_path
 from hubcast.sources.airports import parse_report, read_airport_lines as parse_lines
 from hubcast.sources.tables import ensure_layers, layer_names, write_snapshot
 
@@ -55,7 +55,7 @@ def airport_lookup_table(spark: SparkSession, root: str,
     the joins fall back to a shuffled join.
     """
     lookup_rows = airport_lookup(airport_dimension_refresh(spark, root))
-    if airport_lines(spark, root).count() <= max_rows:
+    if spark.read.parquet(table_path(root, "airport_lines")).count() <= max_rows:
         return F.broadcast(lookup_rows)
     return lookup_rows
 
@@ -116,7 +116,7 @@ def airport_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
     return (p.select("line_no", "icao", "iata", F.explode(issues).alias("issue")))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 # Independent statements of the expected rows, over the landed tables as views.
 
 def _sql_field(i: int, name: str, dtype) -> str:

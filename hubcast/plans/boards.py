@@ -55,7 +55,7 @@ def delayed_flights(spark: SparkSession, root: str) -> DataFrame:
                         F.col("uuid")], "position")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def _views() -> str:
     from hubcast.plans.flights import FLIGHT_VIEWS_SQL

@@ -422,7 +422,7 @@ def aircraft_rotation_delay(spark: SparkSession, root: str, min_turn_minutes: in
         knock_on.alias("knock_on_delay_minutes"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def _views() -> str:
     from hubcast.plans.flights import FLIGHT_VIEWS_SQL

@@ -231,7 +231,7 @@ def current_arrivals(spark: SparkSession, root: str) -> DataFrame:
                         current_status(b))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 # Independent statements of the expected rows, over the landed tables as views.
 
 def sql_instant(expr: str) -> str:

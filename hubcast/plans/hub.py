@@ -90,7 +90,7 @@ def hub_daily_report(spark: SparkSession, root: str, hub: str = HUB) -> DataFram
         "avg_departure_delay", "min_temp_f", "max_temp_f")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def _views() -> str:
     from hubcast.plans.flights import FLIGHT_VIEWS_SQL, sql_instant

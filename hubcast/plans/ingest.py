@@ -176,7 +176,7 @@ def request_failure_report(spark: SparkSession, root: str) -> DataFrame:
 PERIOD_COLUMNS = [f.name for f in FORECAST_PERIOD.fields]
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 _INT_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT')"
 _USABLE = "http_status = 200 AND body IS NOT NULL AND json_valid(body)"

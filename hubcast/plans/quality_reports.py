@@ -49,7 +49,7 @@ def gold_contract_violations(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(contract_violations(arrs, "arrivals", ARRIVALS_CONTRACT.not_null)))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def _gate_sql(view: str, contract) -> list[str]:
     parts = [f"SELECT '{contract.dataset}' AS dataset, 'columns' AS \"check\", "

@@ -243,7 +243,7 @@ def weather_report(spark: SparkSession, root: str, location: str = HUB,
                               F.col("number")], "report_position", bounded=True)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def sql_instant(expr: str) -> str:
     from hubcast.plans.flights import sql_instant as instant

@@ -191,7 +191,7 @@ def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB,
                      "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 # The final result of each monitor equals a batch query over all input rows.
 
 _F = "CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP)"

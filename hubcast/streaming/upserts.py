@@ -124,7 +124,7 @@ def stream_latest_forecast(spark: SparkSession, root: str, folder: str | None =
                                 "temperature", "short_forecast", "fetched_at")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 # The final tables equal batch queries over all input rows.
 
 def _sql(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL (DuckDB) on the small and the odd tables."""
+"""Each query against its SQL statement (DuckDB) on the small and the odd tables."""
 
 import pytest
 

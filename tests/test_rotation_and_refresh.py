@@ -1,4 +1,4 @@
-"""Brute-force and end-to-end checks for queries without reference SQL."""
+"""Brute-force and end-to-end checks for queries without a SQL statement of their rows."""
 
 import datetime as dt
 import tempfile
