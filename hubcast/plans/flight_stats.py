@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from hubcast.functions.labels import international_flag, is_delayed
+from hubcast.functions.labels import international_flag
 from hubcast.functions.parsing import hour_start, parse_date, parse_timestamp
 from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.operators.ordering import top_k

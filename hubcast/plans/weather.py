@@ -149,6 +149,7 @@ def weather_condition_hours(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hours")))
 
 
+# Forecast words that open a severe-weather warning (matched ignoring case).
 SEVERE_WORDS = ["thunder", "snow", "freezing"]
 
 

@@ -107,7 +107,12 @@ class FlightRefresh(Refresh):
         self.log(batch_id, lines)
 
     def _merge(self, name: str, dedupe, batch_id: int) -> None:
+        """Append the promoted snapshot to the feed, then upsert it into the
+        cumulative table. The feed keeps every promoted snapshot (a gold table
+        replaced between two reads would otherwise be missed by a reader that
+        streams it); its batch folder is rewritten on replay."""
         gold = self.spark.read.parquet(self.path("gold", name))
+        gold.write.mode("overwrite").parquet(self.path("feed", name, f"batch_id={batch_id}"))
         merge_by_key(gold, self.path("current", name), "flight_date", dedupe,
                      self.path("staging", name, f"batch={batch_id}"))
 

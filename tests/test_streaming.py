@@ -1,7 +1,6 @@
 """Streams split into many batches, restarted and replayed, against their batch answers."""
 
 import os
-import random
 import tempfile
 
 import pytest
