@@ -18,11 +18,11 @@ from hubcast.operators.quality import check
 from hubcast.plans.airports import airport_lookup_table
 from hubcast.plans.flights import arrivals, dedupe_arrivals, dedupe_departures, departures
 from hubcast.plans.ingest import (flight_response_failures, flight_rows, forecast_failures,
-                                   period_rows)
+                                   period_rows, point_failures)
 from hubcast.plans.weather import hourly_forecast, weekly_forecast
 from hubcast.schemas import (ARRIVALS_CONTRACT, DEPARTURES_CONTRACT, HOURLY_CONTRACT,
                              WEEKLY_CONTRACT)
-from hubcast.session import fresh_folder, spread
+from hubcast.session import fresh_folder, read_table, spread
 from hubcast.sources.tables import read_parquet_or_empty
 from hubcast.streaming.common import merge_by_key, run, run_to_end, stream_table
 
@@ -118,10 +118,24 @@ class FlightRefresh(Refresh):
 
 
 class WeatherRefresh(Refresh):
-    """One weather refresh per micro-batch of landed forecast responses."""
+    """One weather refresh per micro-batch of landed forecast responses.
+
+    Each refresh also reports the forecast-point lookups: how many were made,
+    how many gave no usable forecast link (those locations get no forecast
+    request) and how many links are known.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, points: DataFrame | None = None):
+        super().__init__(spark, folder)
+        self.points = points
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         lines = []
+        if self.points is not None:
+            looked_up = self.points.count()
+            unusable = point_failures(self.points).count()
+            lines.append(("forecast_points", looked_up, unusable, looked_up - unusable,
+                          unusable == 0, None if unusable == 0 else "lookups without a link"))
         for kind, build, contract in (("weekly", weekly_forecast, WEEKLY_CONTRACT),
                                       ("hourly", hourly_forecast, HOURLY_CONTRACT)):
             part = batch.where(F.col("kind") == kind)
@@ -159,7 +173,7 @@ def run_flight_refresh(spark: SparkSession, root: str, folder: str, checkpoint:
 def run_weather_refresh(spark: SparkSession, root: str, folder: str, checkpoint: str,
                         available_now: bool = True, interval: str = "1 hour"):
     """Start the weather refresh over landed forecast responses (every ``interval``)."""
-    job = WeatherRefresh(spark, folder)
+    job = WeatherRefresh(spark, folder, read_table(spark, root, "point_responses"))
     stream = stream_table(spark, root, "forecast_responses")
     if available_now:
         run_to_end(stream, job.handle, checkpoint)
