@@ -11,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import (DateType, NumericType, TimestampNTZType, TimestampType)
+from pyspark.sql.types import (DateType, IntegralType, NumericType, TimestampNTZType,
+                               TimestampType)
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,8 @@ def _order_fields(df: DataFrame, order: list[By]) -> list[Column]:
                 v = -F.unix_micros(c.cast("timestamp"))
             elif isinstance(dt, DateType):
                 v = -F.unix_date(c)
+            elif isinstance(dt, IntegralType):
+                v = -c.cast("decimal(20,0)")
             elif isinstance(dt, NumericType):
                 v = -c
             elif dt.typeName() == "boolean":

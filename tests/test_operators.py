@@ -112,3 +112,10 @@ def test_gate_changes_inside_one_fetch(spark):
                                      "fetched_at timestamp, gate string")
     got = sorted((r["changed_at"], r["old_gate"], r["new_gate"]) for r in gate_changes(df).collect())
     assert got == [(t1, "A1", "A2"), (t1, "A2", "A1"), (t2, "A1", "B7")]
+
+
+def test_descending_integers_at_the_type_limits(spark):
+    df = spark.createDataFrame([("k", -2147483648), ("k", 2147483647), ("j", None)],
+                               "k string, t int")
+    got = {r["k"]: r["t"] for r in first_per_key(df, ["k"], [desc("t")]).collect()}
+    assert got == {"k": 2147483647, "j": None}
