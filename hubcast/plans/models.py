@@ -60,12 +60,17 @@ def _features() -> list:
 
 
 def delay_risk_scores(frame: DataFrame, split_day: dt.date = SPLIT_DAY) -> DataFrame:
-    """Train on flights before ``split_day``, score every later one."""
+    """Train on flights before ``split_day``, score every later one.
+
+    A ridge-penalised logistic regression: with the weak signal in delays a
+    firm penalty keeps predicted chances near the base rate, so the scores
+    stay calibrated when the later days' mix of airlines and weather shifts.
+    """
     rows = (frame.where(F.col("departure_delay").isNotNull())
             .withColumn("label", (F.col("departure_delay") > 0).cast("double")))
     train = rows.where(F.col("flight_date") < F.lit(split_day))
     test = rows.where(F.col("flight_date") >= F.lit(split_day))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1,
                             elasticNetParam=0.0, maxIter=50)
     model = Pipeline(stages=_features() + [lr]).fit(train)
     scored = model.transform(test)
