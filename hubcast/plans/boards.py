@@ -15,8 +15,9 @@ BOARD_DAY = dt.date(2026, 3, 14)
 def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -> DataFrame:
     """A day's departures: each current departing flight once, in scheduled order.
 
-    A board covers one day at one hub, so its size has a physical bound and
-    one ordered window numbers it.
+    Ordered by scheduled departure (unknown last), then uuid; board_position
+    numbers that order from 1. A board covers one day at one hub, so its size
+    has a physical bound and one ordered window numbers it.
     """
     deps, _ = current_flights(spark, root, day)
     rows = deps.where(F.col("flight_date") == F.lit(day))
@@ -41,7 +42,11 @@ def arrivals_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) ->
 def delayed_flights(spark: SparkSession, root: str) -> DataFrame:
     """Current delayed flights in both directions, longest delay first.
 
-    The list spans every day, so it is numbered with a distributed sort.
+    A flight is listed when its label contains DELAYED; delay_minutes is the
+    departure delay for departures and the arrival delay for arrivals (which
+    may be missing for DEPART DELAYED). Ordered by delay (missing last), then
+    direction and uuid. The list spans every day, so it is numbered with a
+    distributed sort.
     """
     current_deps, current_arrs = current_flights(spark, root)
     deps = (current_deps.where(F.col("flight_status").contains("DELAYED"))

@@ -89,7 +89,14 @@ def current_status(bronze_rows: DataFrame, hub: str = HUB) -> DataFrame:
 
 
 def current_flight_status(spark: SparkSession, root: str) -> DataFrame:
-    """Each flight's latest observed state, its direction and how often it was seen."""
+    """Each flight's latest observed state, its direction and how often it was seen.
+
+    A flight is a (flight_iata, flight_date) pair with a readable date. Its
+    current row is the newest observation (ties: smallest uuid, then record
+    id); direction is outbound when it leaves the hub, inbound when it
+    reaches it. The uuids chosen here are the "current flights" that boards
+    and statistics use.
+    """
     return current_status(flight_bronze_load(spark, root))
 
 
@@ -200,13 +207,24 @@ def dedupe_arrivals(rows: DataFrame) -> DataFrame:
 
 
 def departures_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Silver departures: the hub's outbound flights with destination and label."""
+    """Silver departures: the hub's outbound flights with destination and label.
+
+    Rows whose departure code is exactly the hub, typed (unreadable text is
+    null), joined to the airport lookup on the destination code, with the
+    airline name upper-cased, an international flag and the departure label;
+    one row per uuid (newest load time, then the other columns by name).
+    """
     return departures(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
                       check_size=False)
 
 
 def arrivals_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Silver arrivals: the hub's inbound flights with origin, gate, belt and label."""
+    """Silver arrivals: the hub's inbound flights with origin, gate, belt and label.
+
+    Rows whose arrival code is exactly the hub, joined to the airport lookup
+    on the origin code; a missing gate or belt reads UNASSIGNED; the arrival
+    label reads the departure delay, which is then dropped; one row per uuid.
+    """
     return arrivals(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
                     check_size=False)
 

@@ -218,8 +218,11 @@ def weather_report(spark: SparkSession, root: str, location: str = HUB,
                    at: dt.datetime = REPORT_AT) -> DataFrame:
     """The forecast periods still ahead at ``at``, from the newest fetches then known.
 
-    One page per location: at most one fetch per kind, so the page is small
-    and numbered in a single ordered window.
+    Per kind, the location's newest fetch not after ``at``; a period number
+    counts once (smallest row id); periods that have ended by ``at`` are
+    dropped. Ordered by start, hourly before weekly, then number. One page
+    per location holds at most one fetch per kind, so it is small and
+    numbered in a single ordered window.
     """
     at_ts = F.lit(at).cast("timestamp")
     rows = (forecast_periods(spark, root)
