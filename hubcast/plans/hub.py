@@ -74,8 +74,7 @@ def hub_daily_report(spark: SparkSession, root: str, hub: str = HUB) -> DataFram
         F.count(F.lit(1)).alias("arrivals"),
         F.count_if(s.isin(ARRIVAL_DELAYED)).alias("delayed_arrivals"),
         F.count_if(s == "CANCELLED").alias("cancelled_a"))
-    weather = (daily_weather(forecast_periods(spark, root))
-               .where(F.col("location_code") == hub)
+    weather = (daily_weather(forecast_periods(spark, root), hub)
                .select(F.col("local_date").alias("flight_date"), "min_temp_f", "max_temp_f"))
     days = dep_day.join(arr_day, "flight_date", "full").where(F.col("flight_date").isNotNull())
     both = days.join(weather, "flight_date", "left")

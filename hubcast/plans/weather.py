@@ -124,8 +124,14 @@ def _local_date():
     return F.substring("startTime", 1, 10).try_cast("date")
 
 
-def daily_weather(periods: DataFrame) -> DataFrame:
-    """Per location and local date: hours, Fahrenheit range and peak wind."""
+def daily_weather(periods: DataFrame, location: str | None = None) -> DataFrame:
+    """Per location and local date: hours, Fahrenheit range and peak wind.
+
+    With ``location``, periods of other locations are dropped at the scan;
+    the location is part of every key, so the answer for it is unchanged.
+    """
+    if location is not None:
+        periods = periods.where(F.col("location_code") == location)
     t = F.col("temperature").cast("double")
     temp_f = (F.when(F.col("temperature_unit") == "F", t)
               .when(F.col("temperature_unit") == "C", t * 9.0 / 5.0 + 32.0))

@@ -94,3 +94,39 @@ def test_flight_refresh_promotes_clean_data_and_upserts(spark):
     assert log["departures"]["promoted"] and log["arrivals"]["promoted"]
     assert spark.read.parquet(f"{folder}/gold/departures").count() == 3
     assert spark.read.parquet(f"{folder}/current/arrivals").count() == 3
+
+
+def test_weather_refresh_promotes_clean_forecasts(spark):
+    import json
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up forecast responses for the test: complete periods, so both gates pass.
+    def period(n, hourly):
+        start = dt.datetime(2026, 3, 14, 6) + dt.timedelta(hours=n if hourly else 12 * n)
+        end = start + dt.timedelta(hours=1 if hourly else 12)
+        return {"number": n + 1, "name": "" if hourly else f"Period {n}",
+                "startTime": start.isoformat() + "-05:00", "endTime": end.isoformat() + "-05:00",
+                "isDaytime": n % 2 == 0, "temperature": 50 + n, "temperatureUnit": "F",
+                "windSpeed": "5 mph", "windDirection": "N", "shortForecast": "Sunny",
+                "detailedForecast": "" if hourly else "Sunny, high near 60."}
+    rows = [(1, "HBX", kind, f"https://wx.invalid/{kind}", dt.datetime(2026, 3, 14, 5), 200,
+             json.dumps({"properties": {"periods": [period(n, kind == "hourly")
+                                                    for n in range(4)]}}))
+            for kind in ("weekly", "hourly")]
+    rows = [(i + 1,) + r[1:] for i, r in enumerate(rows)]
+    spark.createDataFrame(rows, "response_id bigint, location_code string, kind string, "
+                                "request_url string, fetched_at timestamp, http_status int, "
+                                "body string").write.parquet(f"{landing}/forecast_responses.parquet")
+    spark.createDataFrame([(1, "HBX", 32.87, -97.05, "https://wx.invalid/points/32.87,-97.05",
+                            dt.datetime(2026, 3, 14, 4), 200,
+                            '{"properties": {"forecast": "https://wx.invalid/weekly"}}')],
+                          "response_id bigint, location_code string, latitude double, "
+                          "longitude double, request_url string, fetched_at timestamp, "
+                          "http_status int, body string").write.parquet(
+        f"{landing}/point_responses.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = refresh.run_weather_refresh(spark, landing, folder, f"{folder}/checkpoint")
+    log = {r["dataset"]: r for r in job.run_log().collect()}
+    assert log["hourly_forecast"]["promoted"] and log["weekly_forecast"]["promoted"]
+    assert log["forecast_points"]["promoted"]
+    gold = spark.read.parquet(f"{folder}/gold/hourly").collect()
+    assert len(gold) == 4 and {r["short_forecast"] for r in gold} == {"SUNNY"}
