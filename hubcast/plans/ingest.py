@@ -68,16 +68,19 @@ def flight_type_drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_flight_ingest(spark: SparkSession, responses: DataFrame, table: str,
-                      fmt: str = "parquet") -> dict:
+                      failures_table: str | None = None, fmt: str = "parquet") -> dict:
     """Write bronze flights from responses; report failures and mistyped records.
 
-    Failed requests do not stop the load: they are returned for follow-up.
+    Failed requests do not stop the load: they are counted and, with
+    ``failures_table``, written there (response id and reason) for follow-up.
     """
-    failures = flight_response_failures(responses).collect()
+    failures = flight_response_failures(responses)
+    if failures_table:
+        write_snapshot(failures, failures_table, fmt)
     bad_records = (flight_type_drift(responses).select("response_id", "record_index")
                    .distinct().count())
     write_snapshot(flight_rows(responses), table, fmt)
-    return {"failures": failures, "mistyped_records": bad_records}
+    return {"failures": failures.count(), "mistyped_records": bad_records}
 
 
 # --- forecasts ----------------------------------------------------------------
@@ -113,10 +116,12 @@ def forecast_failures(responses: DataFrame, kind: str | None = None) -> DataFram
 def run_forecast_ingest(spark: SparkSession, responses: DataFrame, kind: str, table: str,
                         fmt: str = "parquet") -> DataFrame:
     """Replace the ``kind`` bronze table, or raise before writing if a request failed."""
-    failed = forecast_failures(responses, kind).collect()
-    if failed:
-        ids = ", ".join(f"{r['response_id']} ({r['reason']})" for r in failed)
-        raise GateFailed(f"{kind} forecast requests failed: {ids}")
+    failed = forecast_failures(responses, kind)
+    n = failed.count()
+    if n:
+        shown = failed.orderBy("response_id").limit(20).collect()
+        ids = ", ".join(f"{r['response_id']} ({r['reason']})" for r in shown)
+        raise GateFailed(f"{kind} forecast requests failed ({n}): {ids}")
     rows = period_rows(responses, kind)
     write_snapshot(rows, table, fmt)
     return rows
