@@ -39,6 +39,25 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     return numbered.select((F.col("_off") + within + 1).cast("int").alias(name), *df.columns)
 
 
+def number_in_scan_order(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Number the rows of a plain file scan 1, 2, ... in file order.
+
+    A single file is split into partitions in offset order and read the same
+    way every time, so ``monotonically_increasing_id`` (partition index and
+    position within it) plus the row count of all earlier partitions gives
+    each row its place. Only one row per partition meets in a window.
+    """
+    ided = df.withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftrightunsigned("_id", 33)
+    counts = ided.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"))
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ided.withColumn("_p", part).join(F.broadcast(offsets), "_p")
+            .select((F.col("_off") + within + 1).alias(name), *df.columns))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, numbered from 1.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hubcast.functions.parsing import parse_decimal, strict_int
+from hubcast.operators.ordering import number_in_scan_order
 from hubcast.schemas import AIRPORT_FIELDS
 
 
@@ -43,11 +44,7 @@ def read_airport_lines(lines: DataFrame) -> DataFrame:
 def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the airport list straight from a text file; line numbers follow file order."""
     text = spark.read.text(path).withColumnRenamed("value", "line")
-    # Line numbers count from 1 in file order; zipWithIndex keeps that order
-    # without collecting the file on one task.
-    indexed = text.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0]))
-    lines = spark.createDataFrame(indexed, "line_no bigint, line string")
-    return read_airport_lines(lines)
+    return read_airport_lines(number_in_scan_order(text, "line_no"))
 
 
 
