@@ -381,13 +381,22 @@ def status_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_rotation_delay(spark: SparkSession, root: str, min_turn_minutes: int = 45,
                             hub: str = HUB) -> DataFrame:
-    """Knock-on delay carried from an aircraft's inbound leg to its next departure.
-
-    Legs are current flights through the hub with a known aircraft. Per
-    registration, legs are ordered by scheduled departure; for each leg the
-    previous leg's expected arrival (scheduled + arrival delay) is compared
-    with this leg's scheduled departure less a minimum turn time. The excess
-    is the knock-on delay the aircraft brings to the leg.
+    """Knock-on delay carried along each aircraft's successive legs through the hub.
+
+    Legs are current flights through the hub with a known aircraft and a
+    readable scheduled departure, ordered per registration by scheduled
+    departure. Before leg i the aircraft has a turn buffer b_i: scheduled
+    departure minus the previous leg's scheduled arrival minus
+    ``min_turn_minutes``. The previous leg may also lose e_{i-1} minutes en
+    route (arrival delay minus departure delay, when both are known). The
+    delay the aircraft brings to leg i follows Lindley's recursion
+
+        D_1 = max(0, departure delay of the first leg),
+        D_i = max(0, D_{i-1} + e_{i-1} - b_i),
+
+    which is solved without a loop: with prefix sums P_i of the steps
+    e_{i-1} - b_i, D_i = P_i - min(-D_1, min_{j<=i} P_j), i.e. one running sum
+    and one running minimum per aircraft.
     """
     chosen = current_observations(
         flight_bronze_load(spark, root),
@@ -403,23 +412,28 @@ def aircraft_rotation_delay(spark: SparkSession, root: str, min_turn_minutes: in
                     "departure_delay", "arrival_delay")
             .where(F.col("departure_scheduled").isNotNull()))
     w = Window.partitionBy("registration").orderBy("departure_scheduled", "uuid")
-    prev_arr = F.lag("arrival_scheduled").over(w)
-    prev_delay = F.lag("arrival_delay").over(w)
-    prev_flight = F.lag("flight_iata").over(w)
-    with_prev = legs.select("*", prev_flight.alias("previous_flight_iata"),
-                            prev_arr.alias("previous_arrival_scheduled"),
-                            prev_delay.alias("previous_arrival_delay"))
-    expected_ready = (F.unix_micros("previous_arrival_scheduled")
-                      + F.coalesce("previous_arrival_delay", F.lit(0)).cast("bigint") * 60_000_000
-                      + min_turn_minutes * 60_000_000)
-    slack_minutes = (F.unix_micros("departure_scheduled") - expected_ready) / 60_000_000.0
-    knock_on = F.when(F.col("previous_arrival_scheduled").isNotNull(),
-                      F.greatest(F.lit(0.0), -slack_minutes))
-    return with_prev.select(
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    minutes = 60_000_000.0
+    en_route = F.coalesce(F.col("arrival_delay") - F.col("departure_delay"), F.lit(0))
+    prev = legs.select(
+        "*", F.row_number().over(w).alias("leg"),
+        F.lag("flight_iata").over(w).alias("previous_flight_iata"),
+        ((F.unix_micros("departure_scheduled") - F.unix_micros(F.lag("arrival_scheduled").over(w)))
+         / minutes - min_turn_minutes).alias("turn_buffer_minutes"),
+        F.lag(en_route).over(w).cast("double").alias("previous_en_route_minutes"))
+    step = F.when(F.col("leg") == 1, F.lit(0.0)).otherwise(
+        F.coalesce("previous_en_route_minutes", F.lit(0.0))
+        - F.coalesce("turn_buffer_minutes", F.lit(0.0)))
+    first = F.greatest(F.lit(0.0), F.coalesce(F.col("departure_delay"), F.lit(0)).cast("double"))
+    steps = prev.withColumn("step", step).withColumn(
+        "start", F.first(F.when(F.col("leg") == 1, first), ignorenulls=True).over(upto))
+    carried = steps.withColumn("p", F.sum("step").over(upto)).withColumn(
+        "q", F.when(F.col("leg") == 1, -F.col("start")).otherwise(F.col("p")))
+    knock_on = F.col("p") - F.min("q").over(upto)
+    return carried.select(
         "registration", "flight_iata", "flight_date", "uuid", "departure_iata", "arrival_iata",
-        "departure_scheduled", "departure_delay", "previous_flight_iata",
-        "previous_arrival_scheduled", "previous_arrival_delay",
-        knock_on.alias("knock_on_delay_minutes"))
+        "departure_scheduled", "departure_delay", "arrival_delay", "previous_flight_iata",
+        "turn_buffer_minutes", knock_on.alias("knock_on_delay_minutes"))
 
 
 # --- expected rows as DuckDB SQL, an independent statement used by the tests ---

@@ -11,25 +11,24 @@ from hubcast.streaming import refresh
 from tests.conftest import tables_dir
 
 
-def test_rotation_delay_matches_brute_force(spark, data_root):
+def test_rotation_delay_matches_the_recursion(spark, data_root):
     root = tables_dir(data_root, "sf0.01")
-    got = {r["uuid"]: r for r in flight_stats.aircraft_rotation_delay(spark, root).collect()}
     legs = {}
-    for r in got.values():
+    for r in flight_stats.aircraft_rotation_delay(spark, root).collect():
         legs.setdefault(r["registration"], []).append(r)
     checked = 0
-    for reg, rows in legs.items():
+    for rows in legs.values():
         rows.sort(key=lambda r: (r["departure_scheduled"], r["uuid"]))
+        d = max(0.0, float(rows[0]["departure_delay"] or 0))
+        assert abs(rows[0]["knock_on_delay_minutes"] - d) < 1e-9
+        assert rows[0]["previous_flight_iata"] is None
         for prev, cur in zip(rows, rows[1:]):
+            both = prev["arrival_delay"] is not None and prev["departure_delay"] is not None
+            en_route = prev["arrival_delay"] - prev["departure_delay"] if both else 0
+            d = max(0.0, d + en_route - (cur["turn_buffer_minutes"] or 0.0))
             assert cur["previous_flight_iata"] == prev["flight_iata"]
-            arr_sched = cur["previous_arrival_scheduled"]
-            if arr_sched is not None:
-                ready = arr_sched + dt.timedelta(
-                    minutes=(cur["previous_arrival_delay"] or 0) + 45)
-                want = max(0.0, (ready - cur["departure_scheduled"]).total_seconds() / 60)
-                assert abs(cur["knock_on_delay_minutes"] - want) < 1e-9
-                checked += 1
-        assert rows[0]["previous_flight_iata"] is None
+            assert abs(cur["knock_on_delay_minutes"] - d) < 1e-6
+            checked += 1
     assert checked > 0
 
 
