@@ -60,14 +60,29 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str) -> None:
+def cluster_for_write(df: DataFrame, part_cols: list[str], n_values: int) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    Each value is spread over a few salt buckets (shuffle partitions divided
+    by the number of values), so a value writes a few files rather than one
+    per task, and a hot value still spreads over several tasks.
+    """
+    target = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(1, target // max(1, n_values))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return df.repartition(target, *[F.col(c) for c in part_cols], salt)
+
+
+def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str,
+                       n_values: int = 1) -> None:
     """Overwrite the partitions of ``path`` present in ``rows``; others keep their files.
 
     ``rows`` may read ``path`` itself, so they are first written to
     ``staging`` (named by batch) and published from there. Views only grow
     as input arrives, so a touched partition never has to become empty.
     """
-    rows.write.mode("overwrite").partitionBy(part_col).parquet(staging)
+    (cluster_for_write(rows, [part_col], n_values)
+     .write.mode("overwrite").partitionBy(part_col).parquet(staging))
     staged = rows.sparkSession.read.schema(rows.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
@@ -90,7 +105,7 @@ def merge_by_key(batch: DataFrame, path: str, part_col: str, dedupe: Callable[[D
         existing = read_parquet_or_empty(batch.sparkSession, path, batch.schema).where(
             _in(part_col, parts))
         merged = dedupe(existing.unionByName(batch.select(*existing.columns)))
-        replace_partitions(merged, path, part_col, staging)
+        replace_partitions(merged, path, part_col, staging, len(parts))
         return parts
     finally:
         batch.unpersist()
@@ -130,7 +145,8 @@ class IncrementalView:
         if not parts:
             return
         stored = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (cluster_for_write(stored, [self.part_col], len(parts)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col, "batch_id").parquet(self.history_path))
         view_parts = sorted(set(self.affected(parts)))
         read_parts = sorted(set(self.needed(view_parts)))
@@ -139,7 +155,7 @@ class IncrementalView:
                    .dropDuplicates([self.id_col]))
         fresh = self.view(history).where(_in(self.view_part_col, view_parts))
         replace_partitions(fresh, self.view_path, self.view_part_col,
-                           os.path.join(self.staging, f"batch={batch_id}"))
+                           os.path.join(self.staging, f"batch={batch_id}"), len(view_parts))
 
     def result(self, input_schema) -> DataFrame:
         """The view as stored; before any input, the view of no rows."""
