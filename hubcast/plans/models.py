@@ -95,14 +95,18 @@ def delay_minutes_predictions(frame: DataFrame, split_day: dt.date = SPLIT_DAY)
                         & F.col("departure_delay").isNotNull()).withColumn(
         "label", F.col("departure_delay").cast("double"))
     upcoming = frame.where(F.col("flight_date") >= F.lit(split_day))
-    reg = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=1.0,
-                           maxIter=50)
-    grid = ParamGridBuilder().addGrid(reg.regParam, [0.1, 1.0, 5.0]).build()
-    tuned = TrainValidationSplit(estimator=Pipeline(stages=_features() + [reg]),
-                                 estimatorParamMaps=grid, trainRatio=0.8, seed=7,
-                                 evaluator=RegressionEvaluator(metricName="rmse"))
-    model = tuned.fit(train)
-    return model.transform(upcoming).select(
+    features = Pipeline(stages=_features()).fit(train)
+    train_f = features.transform(train).select("features", "label").persist()
+    try:
+        reg = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=1.0,
+                               maxIter=50)
+        grid = ParamGridBuilder().addGrid(reg.regParam, [0.1, 1.0, 5.0]).build()
+        tuned = TrainValidationSplit(estimator=reg, estimatorParamMaps=grid, trainRatio=0.8,
+                                     seed=7, evaluator=RegressionEvaluator(metricName="rmse"))
+        model = tuned.fit(train_f)
+    finally:
+        train_f.unpersist()
+    return model.transform(features.transform(upcoming)).select(
         "uuid", "flight_date", "departure_delay",
         F.col("prediction").alias("predicted_delay_minutes"))
 
