@@ -65,6 +65,28 @@ def stream_flight_upsert(spark: SparkSession, root: str, kind: str, target: str,
     return job
 
 
+def stream_feed_upsert(spark: SparkSession, feed: str, kind: str, target: str,
+                       checkpoint: str) -> DataFrame:
+    """Upsert promoted gold snapshots from a feed folder into a cumulative table.
+
+    The flight refresh appends every promoted departures or arrivals snapshot
+    to a feed (one folder per refresh); this stream reads new snapshots as
+    they land and merges them on uuid, so no snapshot is missed even when
+    gold is replaced between two triggers.
+    """
+    columns = DEPARTURE_COLUMNS if kind == "departures" else ARRIVAL_COLUMNS
+    dedupe = dedupe_departures if kind == "departures" else dedupe_arrivals
+    schema = spark.read.parquet(feed).select(*columns).schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(batch.select(*columns), target, "flight_date", dedupe,
+                     os.path.join(target + "_staging", f"batch={batch_id}"))
+
+    stream = spark.readStream.schema(schema).parquet(feed)
+    run_to_end(stream, handle, checkpoint)
+    return spark.read.parquet(target).select(*columns)
+
+
 def _upsert_query(spark: SparkSession, root: str, kind: str, folder: str | None,
                   max_files_per_trigger: int | None) -> DataFrame:
     folder = folder or fresh_folder(spark, f"{kind}_upsert")

@@ -93,6 +93,12 @@ def test_flight_refresh_promotes_clean_data_and_upserts(spark):
     assert log["departures"]["promoted"] and log["arrivals"]["promoted"]
     assert spark.read.parquet(f"{folder}/gold/departures").count() == 3
     assert spark.read.parquet(f"{folder}/current/arrivals").count() == 3
+    from hubcast.streaming.upserts import stream_feed_upsert
+    fed = stream_feed_upsert(spark, f"{folder}/feed/departures", "departures",
+                             f"{folder}/fed/departures", f"{folder}/fed_checkpoint")
+    gold = spark.read.parquet(f"{folder}/gold/departures").select(*fed.columns)
+    assert sorted(map(tuple, fed.collect()), key=repr) == sorted(map(tuple, gold.collect()),
+                                                                   key=repr)
 
 
 def test_weather_refresh_promotes_clean_forecasts(spark):
