@@ -37,6 +37,7 @@ QUERIES = {
     "top_delayed_routes": flight_stats.top_delayed_routes,
     "delay_histogram": flight_stats.delay_histogram,
     "departure_delay_by_hour": flight_stats.departure_delay_by_hour,
+    "arrival_delay_by_hour": flight_stats.arrival_delay_by_hour,
     "status_counts_daily": flight_stats.status_counts_daily,
     "international_share_daily": flight_stats.international_share_daily,
     "arrivals_by_origin_country": flight_stats.arrivals_by_origin_country,

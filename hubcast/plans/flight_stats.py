@@ -153,6 +153,21 @@ def departure_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
                  _share(F.count_if(d > 0), F.count(d)).alias("delayed_share")))
 
 
+def arrival_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """How arrival delay varies with the scheduled UTC hour of arrival at the hub.
+
+    Current arrivals with a scheduled arrival: per hour of day, the flights,
+    the mean of known arrival delays and the share of known delays above zero.
+    """
+    _, arrs = current_flights(spark, root)
+    d = F.col("arrival_delay")
+    return (arrs.where(F.col("arrival_scheduled").isNotNull())
+            .groupBy(F.hour("arrival_scheduled").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 _avg_nonnull("arrival_delay").alias("avg_delay"),
+                 _share(F.count_if(d > 0), F.count(d)).alias("delayed_share")))
+
+
 def status_counts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Current flights per direction, day and status label."""
     deps, arrs = current_flights(spark, root)
@@ -504,6 +519,13 @@ SELECT CAST(hour(departure_scheduled) AS INTEGER) AS hour_of_day, COUNT(*) AS fl
          COUNT(*) FILTER (WHERE departure_delay > 0) / COUNT(departure_delay) END AS delayed_share
 FROM cur_departures WHERE departure_scheduled IS NOT NULL GROUP BY 1"""
 
+ARRIVAL_DELAY_BY_HOUR_SQL = f"""WITH {_views()}
+SELECT CAST(hour(arrival_scheduled) AS INTEGER) AS hour_of_day, COUNT(*) AS flights,
+       AVG(arrival_delay) AS avg_delay,
+       CASE WHEN COUNT(arrival_delay) > 0 THEN
+         COUNT(*) FILTER (WHERE arrival_delay > 0) / COUNT(arrival_delay) END AS delayed_share
+FROM cur_arrivals WHERE arrival_scheduled IS NOT NULL GROUP BY 1"""
+
 STATUS_COUNTS_DAILY_SQL = f"""WITH {_views()}
 SELECT 'departure' AS direction, flight_date, flight_status, COUNT(*) AS flights
 FROM cur_departures GROUP BY flight_date, flight_status

@@ -27,6 +27,7 @@ CASES = [
     (flight_stats.delay_histogram, flight_stats.DELAY_HISTOGRAM_SQL),
     (flight_stats.departure_delay_by_hour, flight_stats.DEPARTURE_DELAY_BY_HOUR_SQL),
     (flight_stats.status_counts_daily, flight_stats.STATUS_COUNTS_DAILY_SQL),
+    (flight_stats.arrival_delay_by_hour, flight_stats.ARRIVAL_DELAY_BY_HOUR_SQL),
     (flight_stats.international_share_daily, flight_stats.INTERNATIONAL_SHARE_DAILY_SQL),
     (flight_stats.arrivals_by_origin_country, flight_stats.ARRIVALS_BY_ORIGIN_COUNTRY_SQL),
     (flight_stats.hub_hourly_movements, flight_stats.HUB_HOURLY_MOVEMENTS_SQL),
