@@ -20,7 +20,14 @@ def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -
     has a physical bound and one ordered window numbers it.
     """
     deps, _ = current_flights(spark, root, day)
-    rows = deps.where(F.col("flight_date") == F.lit(day))
+    return departures_board_rows(deps, day)
+
+
+def departures_board_rows(current_departures: DataFrame, day: dt.date) -> DataFrame:
+    """The departures board over any current-departures table (for example the
+    maintained upsert target, partitioned by flight date, so the day filter
+    prunes to one partition)."""
+    rows = current_departures.where(F.col("flight_date") == F.lit(day))
     board = rows.select("uuid", "flight_iata", "airline_name", "arrival_iata", "arrival_city",
                         "departure_scheduled", "departure_estimated", "departure_delay",
                         "flight_status")
@@ -31,7 +38,12 @@ def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -
 def arrivals_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -> DataFrame:
     """A day's arrivals with gate and belt; unknown ones read UNASSIGNED."""
     _, arrs = current_flights(spark, root, day)
-    rows = arrs.where(F.col("flight_date") == F.lit(day))
+    return arrivals_board_rows(arrs, day)
+
+
+def arrivals_board_rows(current_arrivals: DataFrame, day: dt.date) -> DataFrame:
+    """The arrivals board over any current-arrivals table (see ``departures_board_rows``)."""
+    rows = current_arrivals.where(F.col("flight_date") == F.lit(day))
     board = rows.select("uuid", "flight_iata", "airline_name", "departure_iata", "depart_city",
                         "arrival_scheduled", "arrival_estimated", "arrival_gate",
                         "arrival_baggage", "flight_status")
