@@ -76,6 +76,7 @@ QUERIES = {
     "departures_stream_upsert": upserts.departures_stream_upsert,
     "arrivals_stream_upsert": upserts.arrivals_stream_upsert,
     "stream_latest_forecast": upserts.stream_latest_forecast,
+    "current_flights_stream": upserts.stream_current_flights,
     "stream_delayed_departures_windowed": monitors.stream_delayed_departures_windowed,
     "stream_airline_delay_sliding": monitors.stream_airline_delay_sliding,
     "stream_request_failures": monitors.stream_request_failures,

@@ -55,6 +55,11 @@ def _in(col: str, values: list):
     return cond | F.col(col).isNull() if len(present) < len(values) else cond
 
 
+def _ordered_values(values) -> list:
+    """Distinct partition values, nulls last."""
+    return sorted(set(values), key=lambda v: (v is None, v if v is not None else 0))
+
+
 def touched_values(df: DataFrame, col: str) -> list:
     """Distinct partition values present in a batch (a handful per batch)."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -117,10 +122,11 @@ class IncrementalView:
     ``history`` stores each batch's rows (partitioned by ``part_col`` and the
     batch id, so a replay rewrites the same folder). After each batch the
     view partitions that the touched history partitions can affect are
-    recomputed from history, de-duplicated on ``id_col``, and replaced.
+    recomputed from history, de-duplicated on ``id_col`` (or kept whole when
+    ``id_col`` is None, for views that count copies), and replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, id_col: str, part_col: str,
+    def __init__(self, spark: SparkSession, folder: str, id_col: str | None, part_col: str,
                  view: Callable[[DataFrame], DataFrame], view_part_col: str,
                  affected: Callable[[list], list] | None = None,
                  needed: Callable[[list], list] | None = None):
@@ -134,7 +140,10 @@ class IncrementalView:
         self.needed = needed or (lambda parts: parts)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch).dropDuplicates([self.id_col]).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = spread(batch)
+        if self.id_col:
+            rows = rows.dropDuplicates([self.id_col])
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._merge(rows, batch_id)
         finally:
@@ -148,11 +157,12 @@ class IncrementalView:
         (cluster_for_write(stored, [self.part_col], len(parts)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col, "batch_id").parquet(self.history_path))
-        view_parts = sorted(set(self.affected(parts)))
-        read_parts = sorted(set(self.needed(view_parts)))
+        view_parts = _ordered_values(self.affected(parts))
+        read_parts = _ordered_values(self.needed(view_parts))
         history = (self.spark.read.schema(stored.schema).parquet(self.history_path)
-                   .where(_in(self.part_col, read_parts)).drop("batch_id")
-                   .dropDuplicates([self.id_col]))
+                   .where(_in(self.part_col, read_parts)).drop("batch_id"))
+        if self.id_col:
+            history = history.dropDuplicates([self.id_col])
         fresh = self.view(history).where(_in(self.view_part_col, view_parts))
         replace_partitions(fresh, self.view_path, self.view_part_col,
                            os.path.join(self.staging, f"batch={batch_id}"), len(view_parts))

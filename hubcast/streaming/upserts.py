@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hubcast.functions.parsing import parse_timestamp
+from hubcast.functions.parsing import parse_date, parse_timestamp
 from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.plans.airports import airport_lookup_table
-from hubcast.plans.flights import arrivals, bronze, dedupe_arrivals, dedupe_departures, departures
+from hubcast.plans.flights import (arrivals, bronze, current_status, dedupe_arrivals,
+                                   dedupe_departures, departures)
 from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
 from hubcast.session import fresh_folder, spread
 from hubcast.sources.tables import tag_table
@@ -112,6 +113,27 @@ def arrivals_stream_upsert(spark: SparkSession, root: str, folder: str | None =
     return _upsert_query(spark, root, "arrivals", folder, max_files_per_trigger)
 
 
+# --- current flights ----------------------------------------------------------
+
+def stream_current_flights(spark: SparkSession, root: str, folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the current state of every flight as records stream in.
+
+    Each batch's bronze rows are kept per flight date (copies included, since
+    observations count them); the flight dates a batch touches are
+    recomputed with the batch definition, so a late record lands in the
+    right flight and a replay changes nothing.
+    """
+    folder = folder or fresh_folder(spark, "current_flights")
+    view = IncrementalView(spark, folder, None, "part",
+                           lambda h: current_status(h).withColumn(
+                               "part", F.col("flight_date").cast("string")), "part")
+    rows = (bronze(stream_table(spark, root, "flight_records", max_files_per_trigger))
+            .withColumn("part", parse_date("flight_date").cast("string")))
+    run_to_end(rows, view.handle, os.path.join(folder, "checkpoint"))
+    return view.result(rows.schema).drop("part")
+
+
 # --- newest forecast ----------------------------------------------------------
 
 def _forecast_rows(batch: DataFrame) -> DataFrame:
@@ -155,6 +177,7 @@ def _sql(name: str) -> str:
 
 
 DEPARTURES_STREAM_UPSERT_SQL = _sql("DEPARTURES_REFRESH_SQL")
+CURRENT_FLIGHTS_STREAM_SQL = _sql("CURRENT_FLIGHT_STATUS_SQL")
 ARRIVALS_STREAM_UPSERT_SQL = _sql("ARRIVALS_REFRESH_SQL")
 
 

@@ -95,3 +95,9 @@ def test_request_failures_over_batches(spark, data_root):
     landing = split_copy(spark, tables_dir(data_root, "sf0.001"), "flight_responses", 3, 5)
     got = monitors.stream_request_failures(spark, landing, max_files_per_trigger=1)
     assert_same(got, duck(landing), monitors.STREAM_REQUEST_FAILURES_SQL)
+
+
+def test_current_flights_maintained_over_batches(spark, landing):
+    from hubcast.plans.flights import CURRENT_FLIGHT_STATUS_SQL
+    got = upserts.stream_current_flights(spark, landing, max_files_per_trigger=1)
+    assert_same(got, duck(landing), CURRENT_FLIGHT_STATUS_SQL)
