@@ -78,17 +78,33 @@ def cluster_for_write(df: DataFrame, part_cols: list[str], n_values: int) -> Dat
     return df.repartition(target, *[F.col(c) for c in part_cols], salt)
 
 
+def _staged(spark: SparkSession, staging: str) -> bool:
+    """Whether ``staging`` was completely written by an earlier attempt."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(staging + "_complete").count()
+        return True
+    except AnalysisException:
+        return False
+
+
 def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str,
                        n_values: int = 1) -> None:
     """Overwrite the partitions of ``path`` present in ``rows``; others keep their files.
 
     ``rows`` may read ``path`` itself, so they are first written to
-    ``staging`` (named by batch) and published from there. Views only grow
-    as input arrives, so a touched partition never has to become empty.
+    ``staging`` (named by batch) and published from there. A marker written
+    after the staging copy lets a replay of the batch republish that copy
+    instead of recomputing it from a target that a crash may have left half
+    published. Views only grow as input arrives, so a touched partition never
+    has to become empty.
     """
-    (cluster_for_write(rows, [part_col], n_values)
-     .write.mode("overwrite").partitionBy(part_col).parquet(staging))
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(staging)
+    spark = rows.sparkSession
+    if not _staged(spark, staging):
+        (cluster_for_write(rows, [part_col], n_values)
+         .write.mode("overwrite").partitionBy(part_col).parquet(staging))
+        spark.range(1).write.mode("overwrite").parquet(staging + "_complete")
+    staged = spark.read.schema(rows.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 

@@ -101,3 +101,23 @@ def test_current_flights_maintained_over_batches(spark, landing):
     from hubcast.plans.flights import CURRENT_FLIGHT_STATUS_SQL
     got = upserts.stream_current_flights(spark, landing, max_files_per_trigger=1)
     assert_same(got, duck(landing), CURRENT_FLIGHT_STATUS_SQL)
+
+
+def test_replay_after_a_half_published_batch_republishes_the_staged_copy(spark, data_root):
+    import shutil
+    root = tables_dir(data_root, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = os.path.join(base, "t")
+    from hubcast.plans.airports import airport_lookup_table
+    job = upserts.FlightUpsert(spark, airport_lookup_table(spark, root), target, "departures")
+    recs = spark.read.parquet(f"{root}/flight_records.parquet")
+    first, second = recs.randomSplit([0.5, 0.5], seed=5)
+    job.handle(first, 0)
+    job.handle(second, 1)
+    done = sorted(map(repr, job.result().collect()))
+    # Simulate a crash while batch 1 was being published: one partition of the
+    # target made by this test is lost, then the batch is replayed.
+    victim = sorted(d for d in os.listdir(target) if d.startswith("flight_date="))[0]
+    shutil.rmtree(os.path.join(target, victim))
+    job.handle(second, 1)
+    assert sorted(map(repr, job.result().collect())) == done
