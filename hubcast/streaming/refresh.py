@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +83,13 @@ class FlightRefresh(Refresh):
         self.airports = airport_lookup_table(spark, root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
+        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._refresh(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         responses = batch.count()
         if responses == 0:
             return
