@@ -40,6 +40,23 @@ def flight_rows(responses: DataFrame) -> DataFrame:
     return flatten_records(nested, "response_id", "fetched_at")
 
 
+def flight_json_files(spark: SparkSession, path: str, at=None) -> DataFrame:
+    """Bronze flight rows from API response documents landed as JSON files.
+
+    Each file holds one response (``{"pagination": ..., "data": [...]}``) and
+    is read whole, then parsed exactly like a stored response: one row per
+    element of ``data``, mistyped leaves null. ``uploaded_timestamp`` is
+    ``at`` (one load time for the whole read) or the current time. Files that
+    are not valid JSON give no rows.
+    """
+    from hubcast.sources.tables import load_timestamp
+    docs = spark.read.text(path, wholetext=True).select(
+        F.lit(None).cast("bigint").alias("response_id"),
+        load_timestamp(at).alias("fetched_at"), F.lit(200).alias("http_status"),
+        F.col("value").alias("body"))
+    return flight_rows(docs).drop("response_id")
+
+
 def flight_response_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Bronze flight rows read from stored flight API responses."""
     return flight_rows(read_table(spark, root, "flight_responses"))

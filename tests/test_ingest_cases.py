@@ -53,3 +53,18 @@ def test_failures_have_reasons(spark):
 def test_drift_lists_text_delay_and_non_object_element(spark):
     got = sorted(tuple(r) for r in ingest.flight_type_drift(responses(spark)).collect())
     assert got == [(1, 0, "departure.delay", "string"), (1, 1, "*", "integer")]
+
+
+def test_landed_json_files_read_like_stored_responses(spark):
+    import datetime as dt
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, (_, status, body) in enumerate(BODIES):
+        if status == 200 and body and body.startswith('{"pagination"'):
+            with open(os.path.join(folder, f"page{i}.json"), "w") as fh:
+                fh.write(body)
+    at = dt.datetime(2026, 3, 14, 12, 0)
+    got = ingest.flight_json_files(spark, folder, at).collect()
+    want = ingest.flight_rows(responses(spark)).drop("response_id").collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
