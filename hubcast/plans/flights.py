@@ -20,6 +20,7 @@ from hubcast.operators.joins import lookup
 from hubcast.plans.airports import airport_lookup_table
 from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS, FLIGHT_RECORD
 from hubcast.session import HOME_COUNTRY, HUB, read_table
+from hubcast.sources.tables import write_snapshot
 
 GROUPS = ["departure", "arrival", "airline", "flight", "aircraft", "live"]
 
@@ -65,6 +66,22 @@ def flight_history_compaction(spark: SparkSession, root: str) -> DataFrame:
     return compact_history(flight_bronze_load(spark, root))
 
 
+def run_flight_bronze_load(spark: SparkSession, root: str, table: str,
+                           fmt: str = "parquet") -> None:
+    """Replace the bronze flight table with the landed records, flattened and keyed."""
+    write_snapshot(flight_bronze_load(spark, root), table, fmt)
+
+
+def run_history_compaction(spark: SparkSession, bronze_table: str, table: str,
+                           fmt: str = "parquet") -> None:
+    """Replace ``table`` with the bronze history compacted to one row per flight key.
+
+    Compacting an already compacted table returns the same rows, so the job
+    may run on its own output.
+    """
+    write_snapshot(compact_history(spark.table(bronze_table)), table, fmt)
+
+
 def current_status(bronze_rows: DataFrame, hub: str = HUB) -> DataFrame:
     """Per (flight_iata, flight_date) the newest observation and the observation count.
 

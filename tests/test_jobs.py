@@ -92,3 +92,18 @@ def test_tags_survive_until_next_overwrite(spark):
     write_snapshot(spark.range(3), name)
     tag_table(spark, name, "departures, upserted", {"quality": "gold"})
     assert table_properties(spark, name)["quality"] == "gold"
+
+
+def test_bronze_load_and_compaction_are_replayable(spark, data_root):
+    from hubcast.plans import flights
+    root = tables_dir(data_root, "sf0.001")
+    tag = os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp")).replace("-", "_")
+    flights.run_flight_bronze_load(spark, root, f"bronze_{tag}")
+    flights.run_flight_bronze_load(spark, root, f"bronze_{tag}")
+    assert spark.table(f"bronze_{tag}").count() == spark.read.parquet(
+        f"{root}/flight_records.parquet").count()
+    flights.run_history_compaction(spark, f"bronze_{tag}", f"compact_{tag}")
+    flights.run_history_compaction(spark, f"compact_{tag}", f"compact2_{tag}")
+    once = sorted(map(repr, spark.table(f"compact_{tag}").collect()))
+    assert once == sorted(map(repr, spark.table(f"compact2_{tag}").collect()))
+    assert len(once) == spark.table(f"bronze_{tag}").select("uuid").distinct().count()
