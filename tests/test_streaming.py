@@ -121,3 +121,17 @@ def test_replay_after_a_half_published_batch_republishes_the_staged_copy(spark,
     shutil.rmtree(os.path.join(target, victim))
     job.handle(second, 1)
     assert sorted(map(repr, job.result().collect())) == done
+
+
+def test_upsert_target_is_tagged_gold(spark, data_root):
+    from hubcast.sources.tables import table_properties
+    root = tables_dir(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    name = "dep_gold_" + os.path.basename(folder).replace("-", "_")
+    job = upserts.stream_flight_upsert(spark, root, "departures", f"{folder}/target",
+                                       f"{folder}/checkpoint", table=name)
+    assert table_properties(spark, name)["quality"] == "gold"
+    comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+               if r["col_name"] == "Comment"]
+    assert comment and "departures" in comment[0]["data_type"].lower()
+    assert spark.table(name).count() == job.result().count()
