@@ -69,11 +69,13 @@ def airline_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("on_time_rate", F.col("on_time") / F.col("flights"))
 
 
-def approx_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 100_000) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile departure delay per airline.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per airline, so
-    partial sketches merge after the shuffle; rank error is 1/accuracy of n.
+    partial sketches merge after the shuffle. Its rank error is at most
+    n/accuracy, a tenth of the allowed 1% at the default, and small airlines
+    are answered exactly; the sketch size depends on ``accuracy``, not on n.
     """
     deps, _ = current_flights(spark, root)
     q = (deps.where(F.col("departure_delay").isNotNull()).groupBy("airline_iata")
