@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models,
                            quality_reports, weather)
-from hubcast.streaming import monitors, refresh, upserts
+from hubcast.streaming import monitors, refresh, stateful, upserts
 
 QUERIES = {
     "read_airport_lines": airports.read_airport_lines,
@@ -81,7 +81,8 @@ QUERIES = {
     "stream_airline_delay_sliding": monitors.stream_airline_delay_sliding,
     "stream_request_failures": monitors.stream_request_failures,
     "stream_flight_dedupe": monitors.stream_flight_dedupe,
-    "stream_status_changes": monitors.stream_status_changes,
+    "stream_status_changes": stateful.stream_status_changes_stateful,
+    "stream_status_changes_by_day": monitors.stream_status_changes,
     "stream_gate_changes": monitors.stream_gate_changes,
     "flight_refresh_stream": refresh.flight_refresh_stream,
     "weather_refresh_stream": refresh.weather_refresh_stream,

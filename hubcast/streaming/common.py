@@ -30,19 +30,21 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-        available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+        available_now: bool = True, interval: str | None = None,
+        output_mode: str = "append") -> StreamingQuery:
     """Start ``handler`` on every micro-batch with progress kept in ``checkpoint``.
 
     ``available_now`` processes what has landed and stops (tests, catch-up
     runs); otherwise the stream triggers every ``interval``.
     """
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    w = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+         .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = run(stream, handler, checkpoint, available_now=True)
+def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    q = run(stream, handler, checkpoint, available_now=True, output_mode=output_mode)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -135,3 +135,41 @@ def test_upsert_target_is_tagged_gold(spark, data_root):
                if r["col_name"] == "Comment"]
     assert comment and "departures" in comment[0]["data_type"].lower()
     assert spark.table(name).count() == job.result().count()
+
+
+def test_stateful_status_changes_over_batches_and_restart(spark, data_root):
+    from hubcast.streaming import stateful
+    src = tables_dir(data_root, "sf0.001")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    recs = spark.read.parquet(f"{src}/flight_records.parquet")
+    first, second = recs.randomSplit([0.5, 0.5], seed=11)
+    first.repartition(3).write.parquet(f"{land}/flight_records.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stateful.stream_status_changes_stateful(spark, land, folder=folder, max_files_per_trigger=1)
+    second.repartition(3).write.mode("append").parquet(f"{land}/flight_records.parquet")
+    got = stateful.stream_status_changes_stateful(spark, land, folder=folder,
+                                                  max_files_per_trigger=1)
+    assert_same(got, duck(land), monitors.STREAM_STATUS_CHANGES_SQL)
+
+
+def test_fold_handles_late_rows_and_null_status():
+    import datetime as dt
+    import pandas as pd
+    from hubcast.streaming.stateful import fold_events_function
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    fold, state = fold_events_function(), State()
+    t = [pd.Timestamp(dt.datetime(2026, 3, 14, h)) for h in range(5)]
+    first = pd.DataFrame({"uploaded_timestamp": [t[0], t[3]], "flight_status": ["a", "b"]})
+    out = next(fold(("F1", "2026-03-14"), iter([first]), state))
+    assert list(zip(out["old_status"], out["new_status"])) == [("a", "b")]
+    late = pd.DataFrame({"uploaded_timestamp": [t[1], t[2], t[2]],
+                         "flight_status": ["b", None, "a"]})
+    out = next(fold(("F1", "2026-03-14"), iter([late]), state))
+    got = list(zip(out["changed_at"], out["old_status"], out["new_status"]))
+    assert got == [(t[1], "a", "b"), (t[2], "b", "a"), (t[2], "a", None), (t[3], None, "b")]
