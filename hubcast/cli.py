@@ -83,7 +83,8 @@ QUERIES = {
     "stream_flight_dedupe": monitors.stream_flight_dedupe,
     "stream_status_changes": stateful.stream_status_changes_stateful,
     "stream_status_changes_by_day": monitors.stream_status_changes,
-    "stream_gate_changes": monitors.stream_gate_changes,
+    "stream_gate_changes": stateful.stream_gate_changes_stateful,
+    "stream_gate_changes_by_day": monitors.stream_gate_changes,
     "flight_refresh_stream": refresh.flight_refresh_stream,
     "weather_refresh_stream": refresh.weather_refresh_stream,
 }

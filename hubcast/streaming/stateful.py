@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hubcast.session import fresh_folder
+from hubcast.session import HUB, fresh_folder
 from hubcast.sources.tables import read_parquet_or_empty
 from hubcast.streaming.common import replace_partitions, run_to_end, stream_table, touched_values
 
@@ -70,6 +70,53 @@ def status_change_stream(records: DataFrame) -> DataFrame:
         fold_events_function(), EVENTS, STATE, "update", GroupStateTimeout.NoTimeout)
 
 
+GATE_EVENTS = ("flight_iata string, flight_date string, changed_at timestamp, "
+               "old_gate string, new_gate string")
+GATE_STATE = "ts array<bigint>, rid array<bigint>, gate array<string>"
+
+
+def fold_gates_function():
+    """Per-flight gate state function (a closure, shipped to workers by value).
+
+    The state holds the flight's distinct observations (fetch time, record id,
+    gate); copies share a record id, so a flight re-sent every refresh keeps
+    one entry per refresh.
+    """
+
+    def fold_gates(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = {}
+        if state.exists:
+            ts, rid, gate = state.get
+            seen.update({r: (t, g) for t, r, g in zip(ts, rid, gate)})
+        for pdf in batches:
+            micros = pdf["fetched_at"].astype("int64") // 1000
+            seen.update({int(r): (int(t), g) for t, r, g in
+                         zip(micros, pdf["record_id"], pdf["gate"])})
+        ordered = sorted((t, r, g) for r, (t, g) in seen.items())
+        state.update(([o[0] for o in ordered], [o[1] for o in ordered],
+                      [o[2] for o in ordered]))
+        events = [(cur[0], prev[2], cur[2]) for prev, cur in zip(ordered, ordered[1:])
+                  if cur[2] != prev[2]]
+        yield pd.DataFrame({
+            "flight_iata": [key[0]] * len(events), "flight_date": [key[1]] * len(events),
+            "changed_at": pd.to_datetime([e[0] for e in events], unit="us"),
+            "old_gate": [e[1] for e in events], "new_gate": [e[2] for e in events]})
+
+    return fold_gates
+
+
+def gate_change_stream(records: DataFrame, hub: str) -> DataFrame:
+    """Stream of the complete gate-change lists of the inbound flights each batch touched."""
+    rows = (records.where((F.col("arrival.iata") == hub) & F.col("flight.iata").isNotNull()
+                          & F.col("flight_date").isNotNull() & F.col("arrival.gate").isNotNull()
+                          & (F.col("arrival.gate") != ""))
+            .select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
+                    "fetched_at", F.col("arrival.gate").alias("gate")))
+    return rows.groupBy("flight_iata", "flight_date").applyInPandasWithState(
+        fold_gates_function(), GATE_EVENTS, GATE_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
 class EventSink:
     """foreachBatch: replace the events of the flights in the batch, per flight date.
 
@@ -77,9 +124,9 @@ class EventSink:
     of the flights it carries, keeping the other flights' events there.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, events: str = EVENTS):
         self.spark, self.target = spark, target
-        self.schema = spark.createDataFrame([], EVENTS).withColumn(
+        self.schema = spark.createDataFrame([], events).withColumn(
             "part", F.col("flight_date")).schema
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,6 +146,18 @@ class EventSink:
         return read_parquet_or_empty(self.spark, self.target, self.schema).drop("part")
 
 
+def stream_gate_changes_stateful(spark: SparkSession, root: str, hub: str = HUB,
+                                 folder: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arrival gate changes of inbound flights, kept with per-flight state."""
+    folder = folder or fresh_folder(spark, "gate_state")
+    sink = EventSink(spark, os.path.join(folder, "events"), GATE_EVENTS)
+    stream = gate_change_stream(stream_table(spark, root, "flight_records",
+                                             max_files_per_trigger), hub)
+    run_to_end(stream, sink.handle, os.path.join(folder, "checkpoint"), output_mode="update")
+    return sink.result()
+
+
 def stream_status_changes_stateful(spark: SparkSession, root: str, folder: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Status-change events kept with per-flight state instead of day recomputation."""

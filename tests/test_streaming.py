@@ -173,3 +173,9 @@ def test_fold_handles_late_rows_and_null_status():
     out = next(fold(("F1", "2026-03-14"), iter([late]), state))
     got = list(zip(out["changed_at"], out["old_status"], out["new_status"]))
     assert got == [(t[1], "a", "b"), (t[2], "b", "a"), (t[2], "a", None), (t[3], None, "b")]
+
+
+def test_stateful_gate_changes_over_batches(spark, landing):
+    from hubcast.streaming import stateful
+    got = stateful.stream_gate_changes_stateful(spark, landing, max_files_per_trigger=1)
+    assert_same(got, duck(landing), monitors.STREAM_GATE_CHANGES_SQL)
