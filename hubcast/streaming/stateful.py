@@ -117,6 +117,67 @@ def gate_change_stream(records: DataFrame, hub: str) -> DataFrame:
         fold_gates_function(), GATE_EVENTS, GATE_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
+CURRENT = ("flight_iata string, flight_date date, direction string, departure_iata string, "
+           "arrival_iata string, flight_status string, departure_delay int, arrival_delay int, "
+           "last_seen timestamp, observations bigint, uuid string")
+CURRENT_STATE = ("ts bigint, uuid string, record_id bigint, flight_status string, "
+                 "departure_delay int, arrival_delay int, departure_iata string, "
+                 "arrival_iata string, observations bigint")
+
+
+def current_flight_function(hub: str):
+    """Per-flight state of the newest observation and the observation count.
+
+    O(1) per flight: the newest row (latest time, then smallest uuid, then
+    smallest record id) and a running count of every row, copies included.
+    """
+    fields = ["ts", "uuid", "record_id", "flight_status", "departure_delay", "arrival_delay",
+              "departure_iata", "arrival_iata"]
+
+    def fold_current(key: tuple, batches: Iterator[pd.DataFrame],
+                     state: GroupState) -> Iterator[pd.DataFrame]:
+        best, count = None, 0
+        if state.exists:
+            *best, count = state.get
+            best = tuple(best)
+        for pdf in batches:
+            count += len(pdf)
+            pdf = pdf.assign(ts=pdf["uploaded_timestamp"].astype("int64") // 1000)
+            top = pdf.sort_values(["ts", "uuid", "record_id"],
+                                  ascending=[False, True, True]).iloc[0]
+            cand = tuple(None if pd.isna(top[f]) else top[f] for f in fields)
+            if best is None or (-cand[0], cand[1], cand[2]) < (-best[0], best[1], best[2]):
+                best = cand
+        state.update(best + (count,))
+        row = dict(zip(fields, best))
+        direction = ("outbound" if row["departure_iata"] == hub else
+                     "inbound" if row["arrival_iata"] == hub else None)
+        yield pd.DataFrame({
+            "flight_iata": [key[0]], "flight_date": [key[1]], "direction": [direction],
+            "departure_iata": [row["departure_iata"]], "arrival_iata": [row["arrival_iata"]],
+            "flight_status": [row["flight_status"]],
+            "departure_delay": pd.array([row["departure_delay"]], dtype="Int32"),
+            "arrival_delay": pd.array([row["arrival_delay"]], dtype="Int32"),
+            "last_seen": pd.to_datetime([row["ts"]], unit="us"),
+            "observations": [count], "uuid": [row["uuid"]]})
+
+    return fold_current
+
+
+def current_flight_stream(records: DataFrame, hub: str) -> DataFrame:
+    """Stream of the current state of the flights each batch touched."""
+    from hubcast.functions.parsing import parse_date
+    from hubcast.plans.flights import bronze
+    rows = (bronze(records)
+            .select("flight_iata", parse_date("flight_date").alias("flight_date"),
+                    "uploaded_timestamp", "uuid", "record_id", "flight_status",
+                    "departure_delay", "arrival_delay", "departure_iata", "arrival_iata")
+            .where(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull()))
+    return rows.groupBy("flight_iata", "flight_date").applyInPandasWithState(
+        current_flight_function(hub), CURRENT, CURRENT_STATE, "update",
+        GroupStateTimeout.NoTimeout)
+
+
 class EventSink:
     """foreachBatch: replace the events of the flights in the batch, per flight date.
 
@@ -146,6 +207,18 @@ class EventSink:
         return read_parquet_or_empty(self.spark, self.target, self.schema).drop("part")
 
 
+def stream_current_flights_stateful(spark: SparkSession, root: str, hub: str = HUB,
+                                    folder: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current state of every flight, kept with O(1) state per flight."""
+    folder = folder or fresh_folder(spark, "current_state")
+    sink = EventSink(spark, os.path.join(folder, "current"), CURRENT)
+    stream = current_flight_stream(stream_table(spark, root, "flight_records",
+                                                max_files_per_trigger), hub)
+    run_to_end(stream, sink.handle, os.path.join(folder, "checkpoint"), output_mode="update")
+    return sink.result()
+
+
 def stream_gate_changes_stateful(spark: SparkSession, root: str, hub: str = HUB,
                                  folder: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:

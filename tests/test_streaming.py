@@ -179,3 +179,10 @@ def test_stateful_gate_changes_over_batches(spark, landing):
     from hubcast.streaming import stateful
     got = stateful.stream_gate_changes_stateful(spark, landing, max_files_per_trigger=1)
     assert_same(got, duck(landing), monitors.STREAM_GATE_CHANGES_SQL)
+
+
+def test_stateful_current_flights_over_batches(spark, landing):
+    from hubcast.plans.flights import CURRENT_FLIGHT_STATUS_SQL
+    from hubcast.streaming import stateful
+    got = stateful.stream_current_flights_stateful(spark, landing, max_files_per_trigger=2)
+    assert_same(got, duck(landing), CURRENT_FLIGHT_STATUS_SQL)
