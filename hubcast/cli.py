@@ -81,10 +81,10 @@ QUERIES = {
     "stream_airline_delay_sliding": monitors.stream_airline_delay_sliding,
     "stream_request_failures": monitors.stream_request_failures,
     "stream_flight_dedupe": monitors.stream_flight_dedupe,
-    "stream_status_changes": stateful.stream_status_changes_stateful,
-    "stream_status_changes_by_day": monitors.stream_status_changes,
-    "stream_gate_changes": stateful.stream_gate_changes_stateful,
-    "stream_gate_changes_by_day": monitors.stream_gate_changes,
+    "stream_status_changes": monitors.stream_status_changes,
+    "stream_status_changes_stateful": stateful.stream_status_changes_stateful,
+    "stream_gate_changes": monitors.stream_gate_changes,
+    "stream_gate_changes_stateful": stateful.stream_gate_changes_stateful,
     "flight_refresh_stream": refresh.flight_refresh_stream,
     "weather_refresh_stream": refresh.weather_refresh_stream,
 }
