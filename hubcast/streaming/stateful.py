@@ -53,6 +53,8 @@ def fold_events_function():
             if i > 0 and s != prev:
                 events.append((t, prev, s))
             prev = s
+        if not events:
+            return
         yield pd.DataFrame({
             "flight_iata": [key[0]] * len(events), "flight_date": [key[1]] * len(events),
             "changed_at": pd.to_datetime([e[0] for e in events], unit="us"),
@@ -98,6 +100,8 @@ def fold_gates_function():
                       [o[2] for o in ordered]))
         events = [(cur[0], prev[2], cur[2]) for prev, cur in zip(ordered, ordered[1:])
                   if cur[2] != prev[2]]
+        if not events:
+            return
         yield pd.DataFrame({
             "flight_iata": [key[0]] * len(events), "flight_date": [key[1]] * len(events),
             "changed_at": pd.to_datetime([e[0] for e in events], unit="us"),
@@ -133,6 +137,7 @@ def current_flight_function(hub: str):
     """
     fields = ["ts", "uuid", "record_id", "flight_status", "departure_delay", "arrival_delay",
               "departure_iata", "arrival_iata"]
+    integral = {0, 2, 4, 5}
 
     def fold_current(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
@@ -142,12 +147,16 @@ def current_flight_function(hub: str):
             best = tuple(best)
         for pdf in batches:
             count += len(pdf)
-            pdf = pdf.assign(ts=pdf["uploaded_timestamp"].astype("int64") // 1000)
-            top = pdf.sort_values(["ts", "uuid", "record_id"],
-                                  ascending=[False, True, True]).iloc[0]
-            cand = tuple(None if pd.isna(top[f]) else top[f] for f in fields)
-            if best is None or (-cand[0], cand[1], cand[2]) < (-best[0], best[1], best[2]):
-                best = cand
+            micros = (pdf["uploaded_timestamp"].astype("int64") // 1000).tolist()
+            columns = [micros] + [pdf[f].astype(object).where(pdf[f].notna(), None).tolist()
+                                  for f in fields[1:]]
+            for cand in zip(*columns):
+                # Integer columns with nulls arrive as floats; keep them integers so
+                # the state (declared int) round-trips them.
+                cand = tuple(int(v) if i in integral and v is not None else v
+                             for i, v in enumerate(cand))
+                if best is None or (-cand[0], cand[1], cand[2]) < (-best[0], best[1], best[2]):
+                    best = cand
         state.update(best + (count,))
         row = dict(zip(fields, best))
         direction = ("outbound" if row["departure_iata"] == hub else
