@@ -119,3 +119,23 @@ def test_descending_integers_at_the_type_limits(spark):
                                "k string, t int")
     got = {r["k"]: r["t"] for r in first_per_key(df, ["k"], [desc("t")]).collect()}
     assert got == {"k": 2147483647, "j": None}
+
+
+def test_scan_order_numbering_across_file_splits(spark):
+    import os
+    import tempfile
+    from hubcast.operators.ordering import number_in_scan_order
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "lines.txt")
+    with open(path, "w") as fh:
+        fh.write("\n".join(f"line {i:06d} " + "x" * 40 for i in range(1, 20001)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        text = spark.read.text(path)
+        assert text.rdd.getNumPartitions() > 4
+        got = number_in_scan_order(text, "n").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["n"], r["value"][5:11]) for r in got) == [
+        (i, f"{i:06d}") for i in range(1, 20001)]
