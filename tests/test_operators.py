@@ -139,3 +139,35 @@ def test_scan_order_numbering_across_file_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r["n"], r["value"][5:11]) for r in got) == [
         (i, f"{i:06d}") for i in range(1, 20001)]
+
+
+RUN_ROWS = st.lists(st.tuples(st.sampled_from(["F1", "F2"]), st.integers(0, 5),
+                              st.sampled_from(["a", "b", "B", None])), min_size=1, max_size=30)
+
+
+@settings(max_examples=15, deadline=None)
+@given(RUN_ROWS, st.integers(0, 3))
+def test_status_runs_match_brute_force(spark, rows, copies):
+    import datetime as dt
+    from hubcast.plans.flight_stats import status_runs
+    base = dt.datetime(2026, 3, 14)
+    data = [(i, f, "2026-03-14", base + dt.timedelta(minutes=t), s)
+            for i, (f, t, s) in enumerate(rows)]
+    data += data[:copies]  # exact copies share their record id
+    df = spark.createDataFrame(data, "record_id long, flight_iata string, flight_date string, "
+                                     "uploaded_timestamp timestamp, flight_status string")
+    got = sorted((r["flight_iata"], r["seq"], r["flight_status"], r["first_seen"],
+                  r["last_seen"], r["observations"]) for r in status_runs(df).collect())
+    want = []
+    for flight in ("F1", "F2"):
+        obs = sorted({(d[3], d[4], d[0]) for d in data if d[1] == flight},
+                     key=lambda o: (o[0], o[1] is None, o[1] or "", o[2]))
+        seq, prev = 0, object()
+        for ts, status, _ in obs:
+            if status != prev:
+                seq += 1
+                want.append([flight, seq, status, ts, ts, 0])
+            want[-1][4] = ts
+            want[-1][5] += 1
+            prev = status
+    assert got == sorted(tuple(w) for w in want)
