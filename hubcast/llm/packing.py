@@ -11,9 +11,9 @@ need no padding.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from math import erf
 
 import numpy as np
@@ -31,7 +31,6 @@ DIMENSIONS, BITS = 4, 8
 HASHED = 256
 #: Words whose ids a Python worker remembers; they take about 20 bytes each.
 REMEMBERED = 1_500_000
-WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 class WordIds:
@@ -60,12 +59,14 @@ class WordIds:
             self.forget()
         new = words.filter(pc.is_null(pc.index_in(words, value_set=self.words)))
         if len(new):
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            size = np.fromiter(map(len, coded), np.int64, len(coded))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint16, size.sum())
-            self.words = pa.concat_arrays([self.words, new])
-            self.ids = np.concatenate([self.ids, flat])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(size)])
+            ids, sizes = [self.ids], []
+            for at in range(0, len(new), 10_000):
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(
+                    new[at:at + 10_000].to_pylist(), add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+                ids.append(np.fromiter(chain.from_iterable(coded), np.uint16, sizes[-1].sum()))
+            self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate(ids)
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
         return pc.index_in(words, value_set=self.words).to_numpy().astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +137,10 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 ids, ends = table.encode(batch.column("text"))
-                bounds = np.concatenate([[0], ends]) * 2
+                raw, bounds = ids.astype("<u2").tobytes(), np.concatenate([[0], ends]) * 2
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(hilbert_key(coordinates(ids, ends))),
-                     pa.array([ids.astype("<u2").tobytes()[a:b] for a, b in zip(bounds, bounds[1:])],
-                              pa.binary())], names=["doc_id", "curve", "ids"])
+                     pa.array([raw[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["doc_id", "curve", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, curve bigint, ids binary")
 
