@@ -15,7 +15,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import free_name, read_whole
+from hubcast.llm.shared import position, read_whole
 
 #: A comment, a closing or opening tag with its attributes, or a declaration.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|<[!?][^>]*>""",
@@ -185,16 +185,16 @@ def main_text(html: str | None) -> str:
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
     """Add the main text of each page's whole ``html``. Null or empty pages give an empty text."""
-    source = free_name([*pages.columns, name], "parsed")
+    source = position(pages, html)
     out = pages.select("*", F.lit("").alias(name)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py()) for h in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
+            texts = [main_text(h.as_py()) for h in batch.column(source)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=out.names)
 
-    return pages.select("*", F.col(html).alias(source)).mapInArrow(run, out)
+    return pages.mapInArrow(run, out)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

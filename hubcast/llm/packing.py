@@ -30,7 +30,9 @@ SEQUENCE = 2048
 DIMENSIONS, BITS = 4, 8
 HASHED = 256
 #: Words whose ids a Python worker remembers; they take about 20 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
+#: Texts whose ids are held in memory together.
+TEXTS_AT_ONCE = 1_000
 
 
 class WordIds:
@@ -69,16 +71,23 @@ class WordIds:
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
         return pc.index_in(words, value_set=self.words).to_numpy().astype(np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of all texts, each text closed by ``END_ID``, and where each text ends."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All ids of the texts, each closed by ``END_ID``, and where each text ends.
+
+        Comes in stretches of ``TEXTS_AT_ONCE`` texts.
+        """
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
-        place = self.places(coded.dictionary)[coded.indices.to_numpy()]
-        begin, size = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        flat = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
-        last = ends[lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]
-        return np.insert(flat, last, END_ID), last + np.arange(1, len(last) + 1)
+        places, codes = self.places(coded.dictionary), coded.indices.to_numpy()
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            words = bounds[at:at + TEXTS_AT_ONCE + 1]
+            place = places[codes[words[0]:words[-1]]]
+            begin, size = self.bounds[place], self.bounds[place + 1] - self.bounds[place]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            flat = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+            last = ends[words[1:] - words[0]]
+            yield np.insert(flat, last, END_ID), last + np.arange(1, len(last) + 1)
 
 
 @cache
@@ -135,12 +144,14 @@ def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_ids(tokenizer)
         for batch in batches:
-            if batch.num_rows:
-                ids, ends = table.encode(batch.column("text"))
+            at = 0
+            for ids, ends in table.encode(batch.column("text")):
                 raw, bounds = ids.astype("<u2").tobytes(), np.concatenate([[0], ends]) * 2
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(hilbert_key(coordinates(ids, ends))),
-                     pa.array([raw[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["doc_id", "curve", "ids"])
+                    [batch.column("doc_id")[at:at + len(ends)], pa.array(hilbert_key(coordinates(ids, ends))),
+                     pa.array([raw[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())],
+                    names=["doc_id", "curve", "ids"])
+                at += len(ends)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, curve bigint, ids binary")
 

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import free_name, read_whole
-from hubcast.llm.subwords import BUCKETS, Words, fold, grams_of, sums, words_of
+from hubcast.llm.shared import free_name, position, read_whole
+from hubcast.llm.subwords import BUCKETS, Words, fold, grams_of, sums, word_scores, words_of
 
 #: Labelled documents of each class that a model is fitted on at most.
 SAMPLE_PER_CLASS = 1500
@@ -120,25 +120,23 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score")
     """Add the probability of class 1 for each whole ``text``; a text without words gets the prior."""
     spark, (weights, bias) = docs.sparkSession, model
     shipped = spark.sparkContext.broadcast(weights)
-    text = free_name(docs.columns, "scored_text")
+    text = position(docs, "text")
     out = docs.select("*", F.lit(0.0).alias(name)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shipped.value
         for batch in batches:
             words = words_of(batch.column(text))
-            buckets, owner = grams_of(words.distinct)
-            each = np.bincount(owner, weights[buckets], minlength=len(words.distinct))
-            size = np.bincount(owner, minlength=len(words.distinct)).astype(np.float64)
+            each, size = word_scores(words.distinct, weights)
             again = repeats(words) * size[words.codes]
             total = sums(each[words.codes] + again * weights[REPEAT], words.starts)
             grams = sums(size[words.codes] + again, words.starts)
             logit = total / np.maximum(grams, 1) + bias
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(logit, -60, 60))))],
+                [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(logit, -60, 60))))],
                 names=out.names)
 
-    return docs.select("*", F.col("text").alias(text)).mapInArrow(run, out)
+    return docs.mapInArrow(run, out)
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[np.ndarray, float]:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import free_name, read_whole
+from hubcast.llm.shared import free_name, position, read_whole
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -167,21 +167,21 @@ def hide(text: str, spans: list[Span]) -> str:
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "spans",
                  hidden: str = "clean_text") -> DataFrame:
     """Add the spans of each row's secrets and the text with them hidden (null stays null)."""
-    source = free_name([*docs.columns, spans, hidden], "scanned")
+    source = position(docs, text)
     kind = "array<struct<start:int,end:int,kind:string>>"
     out = docs.select("*", F.lit(None).cast(kind).alias(spans), F.lit(None).cast("string").alias(hidden)).schema
     shape = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
+            texts = batch.column(source).to_pylist()
             found = [secret_spans(t) for t in texts]
             clean = [hide(t, s) if s else t for t, s in zip(texts, found)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([[s._asdict() for s in x] for x in found], shape),
+                [*batch.columns, pa.array([[s._asdict() for s in x] for x in found], shape),
                  pa.array(clean, pa.string())], names=out.names)
 
-    return docs.select("*", F.col(text).alias(source)).mapInArrow(run, out)
+    return docs.mapInArrow(run, out)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:

@@ -55,3 +55,8 @@ def free_name(taken: Iterable[str], name: str) -> str:
     while name.lower() in lowered:
         name += "_"
     return name
+
+
+def position(df: DataFrame, name: str) -> int:
+    """Where the column ``name`` stands in ``df``, by Spark's case-insensitive names."""
+    return [c.lower() for c in df.columns].index(name.lower())

@@ -19,6 +19,8 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 #: Lengths of the character n-grams; a word's own hash is added to them.
 GRAMS = (3, 4, 5)
+#: Distinct words whose n-grams are held in memory together.
+WORDS_AT_ONCE = 40_000
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,6 +85,17 @@ def grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def word_scores(words: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed weights and number of the n-grams of each word, a bounded number of words at a time."""
+    total, size = np.zeros(len(words)), np.zeros(len(words))
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        part = words[at:at + WORDS_AT_ONCE]
+        buckets, owner = grams_of(part)
+        total[at:at + len(part)] = np.bincount(owner, weights[buckets], minlength=len(part))
+        size[at:at + len(part)] = np.bincount(owner, minlength=len(part))
+    return total, size
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(32))) * SPREAD
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)

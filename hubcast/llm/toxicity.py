@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import free_name, read_whole
-from hubcast.llm.subwords import BUCKETS, Words, fold, grams_of, once_each, sums, words_of
+from hubcast.llm.shared import position, read_whole
+from hubcast.llm.subwords import BUCKETS, Words, fold, grams_of, once_each, sums, word_scores, words_of
 
 #: Confirmed toxic and unlabelled documents that a model is fitted on at most.
 TOXIC_SAMPLE = 3000
@@ -147,21 +147,20 @@ def train(rows: list[tuple[int, int, np.ndarray, np.ndarray]], prior: float, ste
 def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
     """Add the probability that each whole ``text`` is toxic; one without words gets the bias alone."""
     shipped, bias = docs.sparkSession.sparkContext.broadcast(model[0]), model[1]
-    text = free_name(docs.columns, "scored_text")
+    text = position(docs, "text")
     out = docs.select("*", F.lit(0.0).alias(name)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shipped.value
         for batch in batches:
             words = lowered_words(batch.column(text))
-            buckets, owner = grams_of(words.distinct)
-            each = np.bincount(owner, weights[buckets], minlength=len(words.distinct))
+            each, _ = word_scores(words.distinct, weights)
             total = sums(each[words.codes], words.starts) / root_length(np.diff(words.starts))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(total + bias, -60, 60))))],
+                [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(total + bias, -60, 60))))],
                 names=out.names)
 
-    return docs.select("*", F.col("text").alias(text)).mapInArrow(run, out)
+    return docs.mapInArrow(run, out)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
