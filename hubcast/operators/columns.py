@@ -25,38 +25,6 @@ def flatten_structs(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*names)
-
-
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Remove columns; names that are absent are ignored."""
-    return df.drop(*names)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast by a name-to-type map with ``try_cast``: bad text becomes null."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def alphabetize_columns(df: DataFrame) -> DataFrame:
     """Order columns by name; rows are not sorted."""
     return df.select(*sorted(df.columns))
-
-
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Concatenate same-shaped results by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def filter_delayed(df: DataFrame, delay_column: str) -> DataFrame:
-    """Rows whose delay is present and strictly above zero."""
-    from hubcast.functions.labels import is_delayed
-    return df.where(is_delayed(delay_column))

@@ -77,19 +77,6 @@ def raise_on_failure(report_rows: list, dataset: str) -> None:
         raise GateFailed(f"{dataset}: a null in the {r['column_name']} column")
 
 
-def any_row(df: DataFrame, predicate) -> bool:
-    """Whether a row matches, stopping at the first match."""
-    return df.where(predicate).limit(1).count() > 0
-
-
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
 def promote(spark: SparkSession, silver: DataFrame, gold_table: str, contract: Contract,
             fmt: str = "parquet") -> list:
     """Gate ``silver`` and, only if every check passes, replace ``gold_table``.

@@ -11,6 +11,7 @@ from hubcast.plans.weather import daily_weather, forecast_periods
 from hubcast.session import HUB
 
 HOUR = 3_600_000_000
+LONG = 8192
 
 
 def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> DataFrame:
@@ -20,6 +21,8 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
     fetched no later than it; the newest fetch wins (ties by smallest row id).
     The range join runs as an equi-join on the UTC hour: each forecast period
     is listed under every hour it touches, each departure under its own hour.
+    Periods of over a day are listed under stretches of ``LONG`` hours instead,
+    so that a mistaken end centuries ahead does not list millions of hours.
     """
     fc = (periods.where((F.col("kind") == "hourly") & (F.col("location_code") == hub))
           .select("row_id", "fetched_at", "temperature", "windSpeed", "shortForecast",
@@ -27,11 +30,14 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
           .where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s"))))
     first_hour = F.floor(F.unix_micros("s") / HOUR)
     last_hour = F.floor((F.unix_micros("e") - 1) / HOUR)
-    fc = fc.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+    span = F.when(last_hour - first_hour < 24, 1).otherwise(LONG)
+    fc = (fc.withColumn("span", span).withColumn("hour", F.explode(F.sequence(
+        F.floor(first_hour / F.col("span")), F.floor(last_hour / F.col("span"))))))
     d = deps.select("uuid", "departure_scheduled", "departure_delay", "flight_status")
     dh = (d.where(F.col("departure_scheduled").isNotNull())
-          .withColumn("hour", F.floor(F.unix_micros("departure_scheduled") / HOUR)))
-    cand = (dh.join(fc, "hour")
+          .withColumn("span", F.explode(F.array(F.lit(1), F.lit(LONG))))
+          .withColumn("hour", F.floor(F.floor(F.unix_micros("departure_scheduled") / HOUR) / F.col("span"))))
+    cand = (dh.join(fc, ["span", "hour"])
             .where((F.col("s") <= F.col("departure_scheduled"))
                    & (F.col("departure_scheduled") < F.col("e"))
                    & (F.col("fetched_at") <= F.col("departure_scheduled")))

@@ -27,15 +27,19 @@ def flight_rows(responses: DataFrame) -> DataFrame:
     Elements are split out as JSON text and read with the declared record
     schema by Spark's JSON reader, which nulls only the mistyped leaf (a
     delay sent as text) and keeps objects or numbers in text leaves as
-    compact JSON text.
+    compact JSON text. An element that is no object has only null leaves.
     """
     usable_rows = responses.where(usable()).select(
         "response_id", "fetched_at",
-        F.from_json("body", "struct<data: array<string>>")["data"].alias("data"))
-    elems = usable_rows.select("response_id", "fetched_at",
-                               F.explode("data").alias("record_text"))
+        F.from_json("body", "struct<data: array<string>>")["data"].alias("data"),
+        F.transform(F.try_variant_get(body_variant(), "$.data", "array<variant>"),
+                    lambda v: is_type(v, "object")).alias("objects"))
+    elems = usable_rows.select("response_id", "fetched_at", "objects", F.posexplode("data").alias("i", "text"))
+    elems = elems.select("response_id", "fetched_at",
+                         F.when(F.get("objects", F.col("i")), F.col("text")).alias("record_text"))
     parsed = elems.select("response_id", "fetched_at",
-                          F.from_json("record_text", FLIGHT_RECORD).alias("r"))
+                          F.from_json("record_text", FLIGHT_RECORD,
+                                      {"allowNonNumericNumbers": "false"}).alias("r"))
     nested = parsed.select("response_id", "fetched_at", "r.*")
     return flatten_records(nested, "response_id", "fetched_at")
 
@@ -131,14 +135,18 @@ def forecast_failures(responses: DataFrame, kind: str | None = None) -> DataFram
 
 
 def run_forecast_ingest(spark: SparkSession, responses: DataFrame, kind: str, table: str,
-                        fmt: str = "parquet") -> DataFrame:
-    """Replace the ``kind`` bronze table, or raise before writing if a request failed."""
+                        fmt: str = "parquet", failures_table: str | None = None) -> DataFrame:
+    """Replace the ``kind`` bronze table, or raise before writing it if a request failed.
+
+    Every failed response is then written to ``failures_table`` (by default the
+    table's name with ``_failures``), which the error names.
+    """
     failed = forecast_failures(responses, kind)
     n = failed.count()
     if n:
-        shown = failed.orderBy("response_id").limit(20).collect()
-        ids = ", ".join(f"{r['response_id']} ({r['reason']})" for r in shown)
-        raise GateFailed(f"{kind} forecast requests failed ({n}): {ids}")
+        failures_table = failures_table or f"{table}_failures"
+        write_snapshot(failed, failures_table, fmt)
+        raise GateFailed(f"{kind} forecast requests failed: {n}, listed in table {failures_table}")
     rows = period_rows(responses, kind)
     write_snapshot(rows, table, fmt)
     return rows

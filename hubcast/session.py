@@ -37,7 +37,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Flight and forecast times are instants; all wall-clock math is UTC."""
+    """Flight and forecast times are instants; all wall-clock math is UTC.
+
+    JSON bodies may repeat a key, which is valid; the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

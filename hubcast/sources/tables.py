@@ -18,10 +18,6 @@ def ensure_layers(spark: SparkSession, prefix: str = "airport_db") -> list[str]:
     return [r[0] for r in spark.sql("SHOW DATABASES").collect()]
 
 
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
-
-
 def write_snapshot(df: DataFrame, table: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> None:
     """Replace a managed table with ``df`` (one atomic job per table)."""
@@ -56,11 +52,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet folder written by a job, or an empty frame before its first write."""
+    """Read a Parquet folder written by a job, or an empty frame before its first write.
+
+    Any other failure to read is raised: taken for an empty table, it would let
+    a merge drop existing rows.
+    """
     from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

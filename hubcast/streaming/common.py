@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import zlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -29,15 +31,34 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(path + "*")
 
 
+#: A batch id is the stream's own number shifted by so many bits, plus the batch's number.
+BATCH_BITS = 30
+
+
+def stream_number(spark: SparkSession, checkpoint: str) -> int:
+    """A number for the stream that ``checkpoint`` belongs to.
+
+    It survives restarts and differs for every new checkpoint, also one in the
+    same folder, so no stream takes another's stored batches for its own.
+    """
+    text = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return zlib.crc32(json.loads(text)["id"].encode())
+
+
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
         available_now: bool = True, interval: str | None = None,
         output_mode: str = "append") -> StreamingQuery:
     """Start ``handler`` on every micro-batch with progress kept in ``checkpoint``.
 
     ``available_now`` processes what has landed and stops (tests, catch-up
-    runs); otherwise the stream triggers every ``interval``.
+    runs); otherwise the stream triggers every ``interval``. The batch ids that
+    ``handler`` gets are unique across streams.
     """
-    w = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        number = stream_number(stream.sparkSession, checkpoint)
+        handler(batch, (number << BATCH_BITS) + batch_id)
+
+    w = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
@@ -82,12 +103,8 @@ def cluster_for_write(df: DataFrame, part_cols: list[str], n_values: int) -> Dat
 
 def _staged(spark: SparkSession, staging: str) -> bool:
     """Whether ``staging`` was completely written by an earlier attempt."""
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.parquet(staging + "_complete").count()
-        return True
-    except AnalysisException:
-        return False
+    done = read_parquet_or_empty(spark, staging + "_complete", spark.range(0).schema)
+    return done.count() > 0
 
 
 def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str,
@@ -178,9 +195,12 @@ class IncrementalView:
         view_parts = _ordered_values(self.affected(parts))
         read_parts = _ordered_values(self.needed(view_parts))
         history = (self.spark.read.schema(stored.schema).parquet(self.history_path)
-                   .where(_in(self.part_col, read_parts)).drop("batch_id"))
+                   .where(_in(self.part_col, read_parts)))
         if self.id_col:
             history = history.dropDuplicates([self.id_col])
+        else:  # copies count, and a new stream reads all input again
+            history = history.where(F.shiftright("batch_id", BATCH_BITS) == batch_id >> BATCH_BITS)
+        history = history.drop("batch_id")
         fresh = self.view(history).where(_in(self.view_part_col, view_parts))
         replace_partitions(fresh, self.view_path, self.view_part_col,
                            os.path.join(self.staging, f"batch={batch_id}"), len(view_parts))

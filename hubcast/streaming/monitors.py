@@ -125,9 +125,15 @@ def stream_flight_dedupe(spark: SparkSession, root: str, folder: str | None = No
                      max_files_per_trigger=max_files_per_trigger)
 
 
+def _folder(column: str):
+    """Partition value for a text: never empty, which a partition would store as null."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def _status_rows(s: DataFrame) -> DataFrame:
     return (s.select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
-                     F.col("fetched_at").alias("uploaded_timestamp"), "flight_status")
+                     F.col("fetched_at").alias("uploaded_timestamp"), "flight_status",
+                     _folder("flight_date").alias("day"))
             .where(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull()))
 
 
@@ -145,8 +151,8 @@ def stream_status_changes(spark: SparkSession, root: str, folder: str | None = N
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """An event each time a flight's observed raw status changes, continuously."""
     return _run_view(spark, root, "flight_records", "status_changes", _status_rows,
-                     "record_id", "flight_date",
-                     lambda h: status_changes(h).withColumn("part", F.col("flight_date")),
+                     "record_id", "day",
+                     lambda h: status_changes(h).withColumn("part", _folder("flight_date")),
                      "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -184,10 +190,10 @@ def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB,
                         & F.col("flight_date").isNotNull()
                         & F.col("arrival.gate").isNotNull() & (F.col("arrival.gate") != ""))
                 .select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
-                        "fetched_at", F.col("arrival.gate").alias("gate")))
+                        "fetched_at", F.col("arrival.gate").alias("gate"), _folder("flight_date").alias("day")))
     return _run_view(spark, root, "flight_records", "gate_changes", prepare, "record_id",
-                     "flight_date",
-                     lambda h: gate_changes(h).withColumn("part", F.col("flight_date")),
+                     "day",
+                     lambda h: gate_changes(h).withColumn("part", _folder("flight_date")),
                      "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 

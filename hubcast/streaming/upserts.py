@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,9 +12,9 @@ from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.plans.airports import airport_lookup_table
 from hubcast.plans.flights import (arrivals, bronze, current_status, dedupe_arrivals,
                                    dedupe_departures, departures)
-from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
+from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS, FLIGHT_RECORD
 from hubcast.session import fresh_folder, spread
-from hubcast.sources.tables import tag_table
+from hubcast.sources.tables import read_parquet_or_empty, tag_table
 from hubcast.streaming.common import IncrementalView, merge_by_key, run_to_end, stream_table
 
 GOLD_COMMENT = {
@@ -52,7 +53,11 @@ class FlightUpsert:
         self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.target).select(*self.columns)
+        """The table as stored; no rows before the first flight of its kind."""
+        records = self.spark.createDataFrame([], "record_id bigint, fetched_at timestamp").select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields])
+        empty = self.build(bronze(records), self.airports, check_size=False)
+        return read_parquet_or_empty(self.spark, self.target, empty.schema).select(*self.columns)
 
 
 def stream_flight_upsert(spark: SparkSession, root: str, kind: str, target: str,
@@ -91,7 +96,7 @@ def stream_feed_upsert(spark: SparkSession, feed: str, kind: str, target: str,
 def _upsert_query(spark: SparkSession, root: str, kind: str, folder: str | None,
                   max_files_per_trigger: int | None) -> DataFrame:
     folder = folder or fresh_folder(spark, f"{kind}_upsert")
-    table = f"{kind}_gold_stream_{abs(hash(folder)) % 10 ** 12}"
+    table = f"{kind}_gold_stream_{zlib.crc32(folder.encode())}"
     job = stream_flight_upsert(spark, root, kind, os.path.join(folder, "target"),
                                os.path.join(folder, "checkpoint"), table, max_files_per_trigger)
     return job.result()

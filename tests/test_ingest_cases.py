@@ -68,3 +68,38 @@ def test_landed_json_files_read_like_stored_responses(spark):
     got = ingest.flight_json_files(spark, folder, at).collect()
     want = ingest.flight_rows(responses(spark)).drop("response_id").collect()
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def _one_response(spark, body):
+    from hubcast.session import ensure_utc
+    ensure_utc(spark)
+    return spark.createDataFrame([(1, None, 200, body)],
+                                 "response_id bigint, fetched_at timestamp, http_status int, body string")
+
+
+def test_json_edge_cases_of_made_up_bodies(spark):
+    from hubcast.plans.ingest import flight_response_failures, flight_rows
+    repeated = '{"data": [{"flight_date": "2026-03-02", "x": 1, "x": 2}]}'
+    assert [r.flight_date for r in flight_rows(_one_response(spark, repeated)).collect()] == ["2026-03-02"]
+    for broken in (repeated + " }", repeated + " extra", repeated[:-1], "", repeated + "," + repeated):
+        assert flight_rows(_one_response(spark, broken)).count() == 0
+    nan = '{"data": [{"live": {"latitude": "NaN", "longitude": 2}}]}'
+    row = flight_rows(_one_response(spark, nan)).first()
+    assert (row.live_latitude, row.live_longitude) == (None, 2.0)
+    text = '{"data": ["{\\"flight_date\\": \\"2026-03-02\\"}"]}'
+    assert [r.flight_date for r in flight_rows(_one_response(spark, text)).collect()] == [None]
+
+
+def test_forecast_period_ending_in_year_9999(spark):
+    import datetime as dt
+
+    from hubcast.plans.hub import attach_forecast
+    deps = spark.createDataFrame([("u", dt.datetime(2026, 3, 2, 5, 30), 1, "ACTIVE")],
+                                 "uuid string, departure_scheduled timestamp, departure_delay int, flight_status string")
+    old, new = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    periods = spark.createDataFrame(
+        [(1, "HBX", "hourly", old, "2026-03-02T05:00:00+00:00", "2026-03-02T06:00:00+00:00", 10, "1 mph", "Sun"),
+         (2, "HBX", "hourly", new, "2026-03-02T00:00:00+00:00", "9999-12-31T00:00:00+00:00", 20, "2 mph", "Rain")],
+        "row_id bigint, location_code string, kind string, fetched_at timestamp, startTime string, endTime string, "
+        "temperature int, windSpeed string, shortForecast string")
+    assert [r.temperature for r in attach_forecast(deps, periods).collect()] == [20]
