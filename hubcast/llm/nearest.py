@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from hubcast.llm.shared import read_whole, staged
 from hubcast.llm.vectors import directions, matrix, usable
 
-#: Vectors that the tree is fitted on at most, children of a node, and sampled vectors in a leaf.
+#: Vectors that the tree is fitted on at most, and children of a node.
 SAMPLE = 20_000
 BRANCHES = 12
-LEAF = 100
+#: A leaf holds at most so many sampled vectors, or this share of the sample if that is more:
+#: leaves grow with the data, not their number, and so a query's visits stay few.
+LEAF, LEAF_SHARE = 100, 0.01
 #: Trial queries for calibration, and the share of their true neighbours that must be found.
 TRIALS = 200
 RECALL = 0.97
@@ -51,6 +53,7 @@ def k_means(units: np.ndarray, k: int, draw: np.random.Generator) -> tuple[np.nd
 
 def build_tree(units: np.ndarray, seed: int = 5) -> list[Node]:
     """Nodes of the tree, the root first. Equal vectors stay together in one leaf."""
+    most = max(LEAF, int(LEAF_SHARE * len(units)))
     draw, nodes, leaf, waiting = np.random.default_rng(seed), [], 0, [(np.arange(len(units)), None)]
     while waiting:
         rows, place = waiting.pop(0)
@@ -61,7 +64,7 @@ def build_tree(units: np.ndarray, seed: int = 5) -> list[Node]:
             nodes[place[0]].children[place[1]] = number
         for c in range(len(centres)):
             inside = rows[cluster == c]
-            if LEAF < len(inside) < len(rows):
+            if most < len(inside) < len(rows):
                 nodes[number].children.append(0)
                 waiting.append((inside, (number, c)))
             else:
