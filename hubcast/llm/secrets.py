@@ -12,7 +12,9 @@ weighs them by length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import erfc, exp, log, sqrt
 from operator import ne
 from typing import NamedTuple
@@ -149,8 +151,9 @@ def secret_spans(text: str | None) -> list[Span]:
 
     A random string inside a span of a known form is not reported again.
     """
-    known = pattern_spans(text or "")
-    more = [s for s in random_spans(text or "") if not any(s.start < k.end and k.start < s.end for k in known)]
+    known = sorted(pattern_spans(text or ""), key=lambda s: (s.start, KINDS.index(s.kind)))
+    starts, reach = [k.start for k in known], [0, *accumulate((k.end for k in known), max)]
+    more = [s for s in random_spans(text or "") if reach[bisect_left(starts, s.end)] <= s.start]
     return sorted(known + more, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
