@@ -1,37 +1,20 @@
-"""Dimension lookups that broadcast only a side of proven size."""
+"""Lookups of codes in a dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A dimension is broadcast only below this many rows (about 100 bytes each);
-# above it the same left join runs as a shuffled join keyed on the code.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast after checking that it holds at most ``max_rows``.
-
-    The check is a bounded count (it stops reading at ``max_rows + 1``), so it
-    stays cheap even when the dimension is unexpectedly large.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           columns: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS,
-           check_size: bool = True) -> DataFrame:
+           columns: dict[str, str]) -> DataFrame:
     """Left equi-join on a case-sensitive code, adding ``dim`` columns renamed.
 
     An unmatched or null code keeps the fact row with null attributes. The
     dimension must hold one row per code (see ``airports.airport_lookup``) so
-    that no fact row is multiplied. Pass ``check_size=False`` when the caller
-    has already bounded ``dim`` and marked it for broadcast.
+    that no fact row is multiplied. Spark broadcasts the dimension when its
+    size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     d = dim.select(F.col(dim_key).alias("_dim_key"),
                    *[F.col(src).alias(dst) for src, dst in columns.items()])
-    if check_size:
-        d = broadcast_if_small(d, max_rows)
     return (facts.join(d, facts[fact_key] == d["_dim_key"], "left")
             .drop("_dim_key"))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.functions.labels import correct_values
 from hubcast.operators.firsts import asc, first_per_key
-from hubcast.operators.joins import MAX_BROADCAST_ROWS
 from hubcast.operators.quality import promote
 from hubcast.schemas import AIRPORT_COLUMNS, AIRPORT_FIELDS, AIRPORTS_CONTRACT
-from hubcast.session import read_table, table_path
+from hubcast.session import read_table
 from hubcast.sources.airports import parse_report, read_airport_lines as parse_lines
 from hubcast.sources.tables import ensure_layers, layer_names, write_snapshot
 
@@ -46,18 +45,9 @@ def airport_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     return airport_dimension(read_airport_lines(spark, root))
 
 
-def airport_lookup_table(spark: SparkSession, root: str,
-                         max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The per-code airport lookup, marked for broadcast when provably small.
-
-    The lookup has at most one row per line of the list, so the line count
-    (answered from Parquet metadata, no parsing) bounds it. Above ``max_rows``
-    the joins fall back to a shuffled join.
-    """
-    lookup_rows = airport_lookup(airport_dimension_refresh(spark, root))
-    if spark.read.parquet(table_path(root, "airport_lines")).count() <= max_rows:
-        return F.broadcast(lookup_rows)
-    return lookup_rows
+def airport_lookup_table(spark: SparkSession, root: str) -> DataFrame:
+    """The airport lookup, one row per code, from the list file."""
+    return airport_lookup(airport_dimension_refresh(spark, root))
 
 
 def airport_line_report(spark: SparkSession, root: str) -> DataFrame:

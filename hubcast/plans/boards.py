@@ -16,8 +16,7 @@ def departures_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -
     """A day's departures: each current departing flight once, in scheduled order.
 
     Ordered by scheduled departure (unknown last), then uuid; board_position
-    numbers that order from 1. A board covers one day at one hub, so its size
-    has a physical bound and one ordered window numbers it.
+    numbers that order from 1.
     """
     deps, _ = current_flights(spark, root, day)
     return departures_board_rows(deps, day)
@@ -32,7 +31,7 @@ def departures_board_rows(current_departures: DataFrame, day: dt.date) -> DataFr
                         "departure_scheduled", "departure_estimated", "departure_delay",
                         "flight_status")
     return number_rows(board, [F.col("departure_scheduled").asc_nulls_last(), F.col("uuid")],
-                       "board_position", bounded=True)
+                       "board_position")
 
 
 def arrivals_board(spark: SparkSession, root: str, day: dt.date = BOARD_DAY) -> DataFrame:
@@ -48,7 +47,7 @@ def arrivals_board_rows(current_arrivals: DataFrame, day: dt.date) -> DataFrame:
                         "arrival_scheduled", "arrival_estimated", "arrival_gate",
                         "arrival_baggage", "flight_status")
     return number_rows(board, [F.col("arrival_scheduled").asc_nulls_last(), F.col("uuid")],
-                       "board_position", bounded=True)
+                       "board_position")
 
 
 def delayed_flights(spark: SparkSession, root: str) -> DataFrame:

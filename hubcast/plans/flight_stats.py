@@ -36,8 +36,8 @@ def current_flights(spark: SparkSession, root: str,
         b = b.where(parse_date("flight_date") == F.lit(day))
     airports = airport_lookup_table(spark, root)
     cur = current_status(b)
-    return (current_only(departures(b, airports, check_size=False), cur),
-            current_only(arrivals(b, airports, check_size=False), cur))
+    return (current_only(departures(b, airports), cur),
+            current_only(arrivals(b, airports), cur))
 
 
 def _avg_nonnull(c: str):
@@ -334,21 +334,14 @@ def codeshare_links(spark: SparkSession, root: str) -> DataFrame:
                  F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")))
 
 
-def distinct_estimate(rows: DataFrame, key: str, value: str, exact_below: int = 1000,
-                      rsd: float = 0.01) -> DataFrame:
-    """Distinct ``value`` count per ``key``: a HyperLogLog++ sketch, exact for small groups.
+def distinct_estimate(rows: DataFrame, key: str, value: str, log_size: int = 14) -> DataFrame:
+    """Distinct ``value`` count per ``key`` from one mergeable HyperLogLog sketch.
 
-    The sketch (1% standard error) is merged map-side like any aggregate. Only
-    keys whose estimate is below ``exact_below`` are counted exactly; their
-    distinct sets are small by that bound, so the exact pass stays cheap
-    while small groups come out exact rather than approximate.
+    A sketch of 2^14 registers has a standard error of 0.8%. It lists its
+    first values one by one, so that groups of some hundred come out exact.
     """
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (rows.join(small, key, "left_semi").groupBy(key)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("double").alias("estimate")))
+    sketch = F.hll_sketch_agg(value, log_size)
+    return rows.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_distinct_flights_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -361,34 +354,41 @@ def approx_distinct_flights_daily(spark: SparkSession, root: str) -> DataFrame:
         "estimate", "distinct_flights_estimate")
 
 
+def join_runs(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Join neighbouring rows of equal ``flight_status`` within ``keys``, numbered by ``seq``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    same = F.lag("flight_status").over(w).eqNullSafe(F.col("flight_status"))
+    starts = rows.withColumn("new_run", ((F.row_number().over(w) == 1) | ~same).cast("int"))
+    runs = starts.withColumn("run", F.sum("new_run").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return (runs.groupBy(*keys, "run")
+            .agg(F.first("flight_status", ignorenulls=False).alias("flight_status"),
+                 F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("observations").cast("bigint").alias("observations"))
+            .withColumnRenamed("run", "seq"))
+
+
 def status_runs(bronze_rows: DataFrame) -> DataFrame:
     """Each flight's raw statuses as runs over time (gaps and islands).
 
     Exact copies count once; rows are first folded to one row per flight,
-    time and status (map-side), so a flight re-sent all day costs one row per
-    fetch in the ordered window, not one per copy.
+    time and status (map-side). Runs are found within each hour of fetches and
+    then joined across hours, so a flight re-sent all month is ordered in many
+    tasks, and only its runs meet in one.
     """
+    flight = ["flight_iata", "flight_date"]
     rows = (bronze_rows.where(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull())
-            .select("record_id", "flight_iata", "flight_date", "uploaded_timestamp",
-                    "flight_status")
+            .select("record_id", *flight, "uploaded_timestamp", "flight_status")
             .dropDuplicates(["record_id"]))
-    folded = rows.groupBy("flight_iata", "flight_date", "uploaded_timestamp",
-                          "flight_status").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("flight_iata", "flight_date").orderBy(
-        "uploaded_timestamp", F.col("flight_status").asc_nulls_last())
-    prev = F.lag("flight_status").over(w)
-    first = F.row_number().over(w) == 1
-    starts = folded.withColumn("new_run", (first | ~prev.eqNullSafe(F.col("flight_status")))
-                               .cast("int"))
-    runs = starts.withColumn("seq", F.sum("new_run").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return (runs.groupBy("flight_iata", "flight_date", "seq")
-            .agg(F.first("flight_status", ignorenulls=False).alias("flight_status"),
-                 F.min("uploaded_timestamp").alias("first_seen"),
-                 F.max("uploaded_timestamp").alias("last_seen"),
-                 F.sum("n").cast("bigint").alias("observations"))
-            .select("flight_iata", "flight_date", "seq", "flight_status", "first_seen",
-                    "last_seen", "observations"))
+    folded = (rows.groupBy(*flight, "uploaded_timestamp", "flight_status")
+              .agg(F.count(F.lit(1)).alias("observations"))
+              .select(*flight, F.date_trunc("hour", "uploaded_timestamp").alias("fetch_hour"),
+                      "flight_status", F.col("uploaded_timestamp").alias("first_seen"),
+                      F.col("uploaded_timestamp").alias("last_seen"), "observations"))
+    hourly = join_runs(folded, [*flight, "fetch_hour"],
+                       ["first_seen", F.col("flight_status").asc_nulls_last()])
+    return (join_runs(hourly, flight, ["fetch_hour", "seq"])
+            .select(*flight, "seq", "flight_status", "first_seen", "last_seen", "observations"))
 
 
 def status_timeline(spark: SparkSession, root: str) -> DataFrame:

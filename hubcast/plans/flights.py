@@ -155,25 +155,24 @@ def filter_route(rows: DataFrame, hub: str, direction: str,
     return rows.where(cond)
 
 
-def enrich_destination(flights: DataFrame, airports: DataFrame,
-                       check_size: bool = True) -> DataFrame:
+def enrich_destination(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the destination's city, country and coordinates (arrival_ prefix)."""
     return lookup(flights, airports, "arrival_iata", "iata",
                   {"city": "arrival_city", "country": "arrival_country",
                    "latitude_decimal_degrees": "arrival_latitude",
-                   "longitude_decimal_degrees": "arrival_longitude"}, check_size=check_size)
+                   "longitude_decimal_degrees": "arrival_longitude"})
 
 
-def enrich_origin(flights: DataFrame, airports: DataFrame, check_size: bool = True) -> DataFrame:
+def enrich_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the origin's city, country and coordinates (depart_ prefix)."""
     return lookup(flights, airports, "departure_iata", "iata",
                   {"city": "depart_city", "country": "depart_country",
                    "latitude_decimal_degrees": "depart_latitude",
-                   "longitude_decimal_degrees": "depart_longitude"}, check_size=check_size)
+                   "longitude_decimal_degrees": "depart_longitude"})
 
 
 def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
-               home: str = HOME_COUNTRY, check_size: bool = True) -> DataFrame:
+               home: str = HOME_COUNTRY) -> DataFrame:
     """Bronze rows leaving the hub to the 19-column departures table, one row per uuid.
 
     Destination city, country and coordinates come from the airport lookup;
@@ -183,7 +182,7 @@ def departures(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
            or c == "arrival_iata"]
     rows = (filter_route(bronze_rows, hub, "departure").select(*src)
             .withColumns(_typed(DEPARTURE_CASTS)))
-    joined = enrich_destination(rows, airports, check_size)
+    joined = enrich_destination(rows, airports)
     labelled = joined.withColumns({
         "airline_name": F.upper("airline_name"),
         "arrival_international": international_flag("arrival_country", home),
@@ -198,7 +197,7 @@ def dedupe_departures(rows: DataFrame) -> DataFrame:
 
 
 def arrivals(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
-             home: str = HOME_COUNTRY, check_size: bool = True) -> DataFrame:
+             home: str = HOME_COUNTRY) -> DataFrame:
     """Bronze rows reaching the hub to the 27-column arrivals table, one row per uuid.
 
     Origin geography comes from the airport lookup; the label follows the
@@ -208,7 +207,7 @@ def arrivals(bronze_rows: DataFrame, airports: DataFrame, hub: str = HUB,
     src = [c for c in ARRIVAL_COLUMNS if not c.startswith("depart_")] + ["departure_delay"]
     rows = (filter_route(bronze_rows, hub, "arrival").select(*src)
             .withColumns(_typed(ARRIVAL_CASTS)))
-    joined = enrich_origin(rows, airports, check_size)
+    joined = enrich_origin(rows, airports)
     labelled = joined.withColumns({
         "depart_international": international_flag("depart_country", home),
         "flight_status": arrival_status("flight_status", "arrival_delay", "departure_delay"),
@@ -231,8 +230,7 @@ def departures_refresh(spark: SparkSession, root: str) -> DataFrame:
     airline name upper-cased, an international flag and the departure label;
     one row per uuid (newest load time, then the other columns by name).
     """
-    return departures(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
-                      check_size=False)
+    return departures(flight_bronze_load(spark, root), airport_lookup_table(spark, root))
 
 
 def arrivals_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -242,8 +240,7 @@ def arrivals_refresh(spark: SparkSession, root: str) -> DataFrame:
     on the origin code; a missing gate or belt reads UNASSIGNED; the arrival
     label reads the departure delay, which is then dropped; one row per uuid.
     """
-    return arrivals(flight_bronze_load(spark, root), airport_lookup_table(spark, root),
-                    check_size=False)
+    return arrivals(flight_bronze_load(spark, root), airport_lookup_table(spark, root))
 
 
 def current_only(rows: DataFrame, current: DataFrame) -> DataFrame:
@@ -256,13 +253,13 @@ def current_only(rows: DataFrame, current: DataFrame) -> DataFrame:
 
 def current_departures(spark: SparkSession, root: str) -> DataFrame:
     b = flight_bronze_load(spark, root)
-    return current_only(departures(b, airport_lookup_table(spark, root), check_size=False),
+    return current_only(departures(b, airport_lookup_table(spark, root)),
                         current_status(b))
 
 
 def current_arrivals(spark: SparkSession, root: str) -> DataFrame:
     b = flight_bronze_load(spark, root)
-    return current_only(arrivals(b, airport_lookup_table(spark, root), check_size=False),
+    return current_only(arrivals(b, airport_lookup_table(spark, root)),
                         current_status(b))
 
 

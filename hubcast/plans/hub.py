@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hubcast.functions.parsing import parse_timestamp
 from hubcast.operators.firsts import asc, desc, first_per_key
@@ -19,17 +19,28 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
 
     Candidates start at or before the scheduled time, end after it, and were
     fetched no later than it; the newest fetch wins (ties by smallest row id).
-    The range join runs as an equi-join on the UTC hour: each forecast period
-    is listed under every hour it touches, each departure under its own hour.
-    Periods of over a day are listed under stretches of ``LONG`` hours instead,
-    so that a mistaken end centuries ahead does not list millions of hours.
+
+    Each forecast holds from its fetch, or from the start of its period if
+    that is later, until the next fetch of the same period. Of all fetches
+    before a period starts only the newest is kept, so the matches of a
+    departure do not grow with the number of fetches.
+
+    The range join runs as an equi-join on the UTC hour: each forecast is
+    listed under every hour it holds in, each departure under its own hour.
+    Forecasts that hold for over a day are listed under stretches of ``LONG``
+    hours instead, so that a mistaken end centuries ahead does not list
+    millions of hours.
     """
     fc = (periods.where((F.col("kind") == "hourly") & (F.col("location_code") == hub))
           .select("row_id", "fetched_at", "temperature", "windSpeed", "shortForecast",
                   parse_timestamp("startTime").alias("s"), parse_timestamp("endTime").alias("e"))
-          .where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > F.col("s"))))
-    first_hour = F.floor(F.unix_micros("s") / HOUR)
-    last_hour = F.floor((F.unix_micros("e") - 1) / HOUR)
+          .where((F.col("s") < F.col("e")) & (F.col("fetched_at") < F.col("e")))
+          .withColumn("since", F.greatest("s", "fetched_at")))
+    fc = first_per_key(fc, ["s", "e", "since"], [desc("fetched_at"), asc("row_id")])
+    next_fetch = F.lead("since").over(Window.partitionBy("s", "e").orderBy("since"))
+    fc = fc.withColumn("until", F.coalesce(next_fetch, "e"))
+    first_hour = F.floor(F.unix_micros("since") / HOUR)
+    last_hour = F.floor((F.unix_micros("until") - 1) / HOUR)
     span = F.when(last_hour - first_hour < 24, 1).otherwise(LONG)
     fc = (fc.withColumn("span", span).withColumn("hour", F.explode(F.sequence(
         F.floor(first_hour / F.col("span")), F.floor(last_hour / F.col("span"))))))
@@ -38,9 +49,8 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
           .withColumn("span", F.explode(F.array(F.lit(1), F.lit(LONG))))
           .withColumn("hour", F.floor(F.floor(F.unix_micros("departure_scheduled") / HOUR) / F.col("span"))))
     cand = (dh.join(fc, ["span", "hour"])
-            .where((F.col("s") <= F.col("departure_scheduled"))
-                   & (F.col("departure_scheduled") < F.col("e"))
-                   & (F.col("fetched_at") <= F.col("departure_scheduled")))
+            .where((F.col("since") <= F.col("departure_scheduled"))
+                   & (F.col("departure_scheduled") < F.col("until")))
             .select("uuid", "fetched_at", "row_id", "temperature", "windSpeed",
                     "shortForecast"))
     best = first_per_key(cand, ["uuid"], [desc("fetched_at"), asc("row_id")])

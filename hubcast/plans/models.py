@@ -22,13 +22,18 @@ from hubcast.functions.parsing import wind_mph
 from hubcast.plans.flight_stats import current_flights
 from hubcast.plans.hub import attach_forecast
 from hubcast.plans.weather import forecast_periods
+from hubcast.session import ensure_checkpoint_dir
 
 SPLIT_DAY = dt.date(2026, 3, 23)
 CATEGORIES = ["airline", "destination", "condition", "hour", "weekday"]
 
 
 def model_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Current departures with their hub weather and model features."""
+    """Current departures with their hub weather and model features.
+
+    Stored once, since fitting reads it many times.
+    """
+    ensure_checkpoint_dir(spark)
     deps, _ = current_flights(spark, root)
     weather = attach_forecast(deps, forecast_periods(spark, root))
     keys = deps.select("uuid", "flight_date", "airline_iata", "arrival_iata")
@@ -45,18 +50,19 @@ def model_frame(spark: SparkSession, root: str) -> DataFrame:
                     .alias("temperature_f"),
                     F.col("temperature").isNotNull().cast("double").alias("temperature_known"),
                     F.coalesce(wind_mph("wind_speed").cast("double"), F.lit(0.0)).alias("wind_f"),
-                    wind_mph("wind_speed").isNotNull().cast("double").alias("wind_known")))
+                    wind_mph("wind_speed").isNotNull().cast("double").alias("wind_known"))
+            .checkpoint())
 
 
 def _features() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-           for c in CATEGORIES]
+    idx = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_i" for c in CATEGORIES],
+                        handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                         outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
     numeric = ["temperature_f", "temperature_known", "wind_f", "wind_known"]
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + numeric,
                           outputCol="features", handleInvalid="keep")
-    return idx + [ohe, asm]
+    return [idx, ohe, asm]
 
 
 def delay_risk_scores(frame: DataFrame, split_day: dt.date = SPLIT_DAY) -> DataFrame:

@@ -15,7 +15,7 @@ from hubcast.schemas import (AIRPORTS_CONTRACT, ARRIVALS_CONTRACT, DEPARTURES_CO
 def _flight_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     b = flight_bronze_load(spark, root)
     airports = airport_lookup_table(spark, root)
-    return (departures(b, airports, check_size=False), arrivals(b, airports, check_size=False))
+    return (departures(b, airports), arrivals(b, airports))
 
 
 def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LAYERS = ("raw", "silver", "gold")
@@ -18,21 +20,33 @@ def ensure_layers(spark: SparkSession, prefix: str = "airport_db") -> list[str]:
     return [r[0] for r in spark.sql("SHOW DATABASES").collect()]
 
 
-def write_snapshot(df: DataFrame, table: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None) -> None:
-    """Replace a managed table with ``df`` (one atomic job per table)."""
-    w = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(table)
+def write_snapshot(df: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Replace the rows of ``table`` with ``df``, creating the table if absent.
+
+    The new rows go to a folder beside the old ones, and the table is pointed
+    there once all are written. A write that fails leaves the table as it was,
+    and ``df`` may read the table that it replaces. Earlier folders stay for
+    readers still at work; nothing here removes them.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.format(fmt).saveAsTable(table)
+        return
+    held = spark.table(table).schema
+    if [(f.name, f.dataType) for f in held] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"{table} holds other columns than the rows that should replace its own")
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if about["Provider"].lower() != fmt.lower():
+        raise ValueError(f"{table} is stored as {about['Provider']}, not {fmt}")
+    folder = f"{about['Location'].rstrip('/').rpartition('/')[0]}/{about['Table']}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def tag_table(spark: SparkSession, table: str, comment: str,
               properties: dict[str, str] | None = None) -> None:
-    """Give a table a comment and properties (``quality = gold`` by default).
-
-    Overwriting a table clears both, so writers call this after each replace.
-    """
+    """Give a table a comment and properties (``quality = gold`` by default)."""
     props = properties if properties is not None else {"quality": "gold"}
     safe = comment.replace("'", "\\'")
     spark.sql(f"COMMENT ON TABLE {table} IS '{safe}'")

@@ -96,8 +96,8 @@ class FlightRefresh(Refresh):
         failed = flight_response_failures(batch).count()
         self.replace(flight_rows(batch), "bronze", "flights")
         bronze = self.spark.read.parquet(self.path("bronze", "flights"))
-        self.replace(departures(bronze, self.airports, check_size=False), "silver", "departures")
-        self.replace(arrivals(bronze, self.airports, check_size=False), "silver", "arrivals")
+        self.replace(departures(bronze, self.airports), "silver", "departures")
+        self.replace(arrivals(bronze, self.airports), "silver", "arrivals")
         lines = []
         dep = self.gate_and_promote(("silver", "departures"), ("gold", "departures"),
                                     DEPARTURES_CONTRACT)

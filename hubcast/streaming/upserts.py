@@ -39,7 +39,7 @@ class FlightUpsert:
         self.columns = DEPARTURE_COLUMNS if kind == "departures" else ARRIVAL_COLUMNS
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.build(bronze(spread(batch)), self.airports, check_size=False)
+        rows = self.build(bronze(spread(batch)), self.airports)
         parts = merge_by_key(rows, self.target, "flight_date", self.dedupe,
                              os.path.join(self.target + "_staging", f"batch={batch_id}"))
         if parts and self.table:
@@ -56,7 +56,7 @@ class FlightUpsert:
         """The table as stored; no rows before the first flight of its kind."""
         records = self.spark.createDataFrame([], "record_id bigint, fetched_at timestamp").select(
             "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields])
-        empty = self.build(bronze(records), self.airports, check_size=False)
+        empty = self.build(bronze(records), self.airports)
         return read_parquet_or_empty(self.spark, self.target, empty.schema).select(*self.columns)
 
 
