@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import position, read_whole
+from hubcast.llm.shared import position, read_whole, staged
 from hubcast.llm.subwords import BUCKETS, Words, fold, grams_of, once_each, sums, word_scores, words_of
 
 #: Confirmed toxic and unlabelled documents that a model is fitted on at most.
@@ -54,42 +54,46 @@ def lowered_words(texts: pa.Array) -> Words:
     return once_each(words_of(pc.utf8_lower(texts)))
 
 
-def gram_counts(sample: DataFrame) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Class, number of distinct words, n-gram buckets and their counts of each sampled document."""
+def document_grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number of distinct words of each text, its n-gram buckets and their counts."""
+    words = lowered_words(texts)
+    buckets, owner = grams_of(words.distinct)
+    order = np.argsort(owner, kind="stable")
+    buckets, size = buckets[order], np.bincount(owner, minlength=len(words.distinct))
+    begin = np.cumsum(size) - size
+    for a, b in zip(words.starts[:-1], words.starts[1:]):
+        grams = [buckets[begin[c]:begin[c] + size[c]] for c in words.codes[a:b]]
+        yield b - a, *np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_counts=True)
+
+
+def holders(sample: DataFrame) -> np.ndarray:
+    """How many documents of class 0 and 1 hold each n-gram; the last column counts all of a class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:
-            words = lowered_words(batch.column("text"))
-            buckets, owner = grams_of(words.distinct)
-            order = np.argsort(owner, kind="stable")
-            buckets, size = buckets[order], np.bincount(owner, minlength=len(words.distinct))
-            begin = np.cumsum(size) - size
-            keys, counts = [], []
-            for a, b in zip(words.starts[:-1], words.starts[1:]):
-                grams = [buckets[begin[c]:begin[c] + size[c]] for c in words.codes[a:b]]
-                found, times = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_counts=True)
-                keys.append(found.astype(np.int32).tobytes())
-                counts.append(times.astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic").cast(pa.int32()),
-                 pa.array(np.diff(words.starts)), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
-                names=["doc_id", "toxic", "words", "keys", "counts"])
+            classes = batch.column("toxic").to_pylist()
+            for toxic, (_, keys, _) in zip(classes, document_grams(batch.column("text"))):
+                having[toxic, keys] += 1
+                having[toxic, -1] += 1
+        toxic, bucket = np.nonzero(having)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(toxic.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(having[toxic, bucket])],
+            names=["toxic", "bucket", "documents"])
 
-    rows = (sample.mapInArrow(run, "doc_id bigint, toxic int, words bigint, keys binary, counts binary")
-            .toPandas().sort_values(["doc_id", "toxic", "keys"]))
-    return [(y, n, np.frombuffer(k, np.int32), np.frombuffer(c, np.int32))
-            for y, n, k, c in zip(rows["toxic"], rows["words"], rows["keys"], rows["counts"])]
+    rows = (sample.mapInArrow(run, "toxic int, bucket int, documents bigint")
+            .groupBy("toxic", "bucket").agg(F.sum("documents").alias("documents")).toArrow())
+    having = np.zeros((2, BUCKETS + 1))
+    having[rows["toxic"].to_numpy(), rows["bucket"].to_numpy()] = rows["documents"].to_numpy()
+    return having
 
 
-def telling_grams(rows: list[tuple[int, int, np.ndarray, np.ndarray]], prior: float) -> np.ndarray:
-    """The n-grams that mark confirmed documents most clearly.
+def telling_grams(having: np.ndarray, prior: float) -> np.ndarray:
+    """The n-grams that mark confirmed documents most clearly, from the counts of ``holders``.
 
     How many clean documents hold an n-gram follows from its unlabelled share
     less what toxic documents contribute to that at the rate of the prior.
     """
-    having = np.zeros((2, BUCKETS))
-    for toxic, _, keys, _ in rows:
-        having[toxic, keys] += 1
-    total = np.maximum(1, np.bincount([r[0] for r in rows], minlength=2))
+    having, total = having[:, :-1], np.maximum(1, having[:, -1])
     mixed, positive = having / total[:, None]
     clean = np.maximum(0, (mixed - prior * positive) / (1 - prior)) + 1 / total[0]
     certainty = (positive - mixed) / np.sqrt(((having + 1) / total[:, None] ** 2).sum(axis=0))
@@ -97,30 +101,42 @@ def telling_grams(rows: list[tuple[int, int, np.ndarray, np.ndarray]], prior: fl
     return telling[np.argsort(-certainty[telling], kind="stable")[:FEATURES]]
 
 
-def root_length(words: np.ndarray) -> np.ndarray:
-    """What counts are divided by: the root of a document's distinct words, of 16 at least."""
-    return np.sqrt(np.maximum(16, words))
-
-
-def train(rows: list[tuple[int, int, np.ndarray, np.ndarray]], prior: float, steps: int = 600,
-          rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Weights of all n-grams (mostly zero) and the bias, by non-negative risk with Adam.
+def features(sample: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the ``chosen`` n-grams over ``root_length`` and a last 1 per document, and which are toxic.
 
-    A document's features are its counts over ``root_length``.
-    Without confirmed documents nothing is called toxic.
+    Only these counts reach the driver, not the texts or their other n-grams.
     """
-    chosen = telling_grams(rows, prior)
-    weights = np.zeros(BUCKETS, np.float32)
-    toxic = np.array([r[0] for r in rows], bool)
-    if not len(chosen) or not toxic.any() or toxic.all():
-        return weights, float(np.log(prior / (1 - prior)))
-    column = np.full(BUCKETS, -1)
+    column = np.full(BUCKETS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for n, keys, counts in document_grams(batch.column("text")):
+                at = column[keys]
+                found.append((n, at[at >= 0].tobytes(), counts[at >= 0].astype(np.int32).tobytes()))
+            words, places, counts = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic").cast(pa.int32()), pa.array(words, pa.int64()),
+                 pa.array(places, pa.binary()), pa.array(counts, pa.binary())],
+                names=["doc_id", "toxic", "words", "places", "counts"])
+
+    rows = (sample.mapInArrow(run, "doc_id bigint, toxic int, words bigint, places binary, counts binary")
+            .toPandas().sort_values(["doc_id", "toxic", "places", "counts"]))
     x = np.zeros((len(rows), len(chosen) + 1))
     x[:, -1] = 1
-    for i, (_, n, keys, counts) in enumerate(rows):
-        at = column[keys]
-        x[i, at[at >= 0]] = counts[at >= 0] / root_length(n)
+    for i, (n, places, counts) in enumerate(zip(rows["words"], rows["places"], rows["counts"])):
+        x[i, np.frombuffer(places, np.int32)] = np.frombuffer(counts, np.int32) / root_length(n)
+    return x, rows["toxic"].to_numpy() == 1
+
+
+def root_length(words: np.ndarray) -> np.ndarray:
+    """What counts are divided by: the root of a document's distinct words, of 16 at least."""
+    return np.sqrt(np.maximum(16, words))
+
+
+def train(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05) -> np.ndarray:
+    """Weights of the columns of ``x`` (the last is the bias), by non-negative risk with Adam."""
     positive, mixed = x[toxic], x[~toxic]
     w, mean, square = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
 
@@ -140,8 +156,22 @@ def train(rows: list[tuple[int, int, np.ndarray, np.ndarray]], prior: float, ste
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    weights[chosen] = w[:-1]
-    return weights, float(w[-1])
+    return w
+
+
+def fit(sample: DataFrame, prior: float) -> tuple[np.ndarray, float]:
+    """Weights of all n-grams (mostly zero) and the bias.
+
+    Without confirmed documents nothing is called toxic.
+    """
+    sample = staged(sample, "toxicity")
+    having = holders(sample)
+    chosen, weights = telling_grams(having, prior), np.zeros(BUCKETS, np.float32)
+    if not len(chosen) or not having[:, -1].all():
+        return weights, float(np.log(prior / (1 - prior)))
+    *found, bias = train(*features(sample, chosen), prior)
+    weights[chosen] = found
+    return weights, float(bias)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
@@ -167,6 +197,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, from labels outside the held-out fifth."""
     docs = read_whole(spark, root, "documents").select("doc_id", "text")
     sample, prior = learning_sample(docs, read_whole(spark, root, "labels"), fold("doc_id", 5) != 0)
-    return score(docs, train(gram_counts(sample), prior)).select(
+    return score(docs, fit(sample, prior)).select(
         "doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
