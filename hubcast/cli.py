@@ -1,7 +1,8 @@
-"""Command line: run one query over a folder of landed tables.
+"""Command line: run one query or table job over a folder of landed tables.
 
     python -m hubcast departures_board /data/landed --show 20
     python -m hubcast route_delay_stats /data/landed --out /data/reports/routes
+    python -m hubcast refresh_airports /data/landed --to airport_db
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models,
                            quality_reports, weather)
+from hubcast.session import read_table
 from hubcast.streaming import monitors, refresh, stateful, upserts
 
 QUERIES = {
@@ -90,14 +92,37 @@ QUERIES = {
 }
 
 
+#: Jobs that write tables: each takes the session, its source and the name it writes to.
+JOBS = {
+    "refresh_airports": airports.run_airport_refresh,
+    "refresh_forecasts": lambda spark, root, prefix: weather.run_forecast_refresh(
+        spark, weather.forecast_periods(spark, root), prefix),
+    "load_flights": flights.run_flight_bronze_load,
+    "compact_flights": flights.run_history_compaction,
+    "ingest_flights": lambda spark, root, table: ingest.run_flight_ingest(
+        spark, read_table(spark, root, "flight_responses"), table, f"{table}_failures"),
+    "ingest_weekly_forecasts": lambda spark, root, table: ingest.run_forecast_ingest(
+        spark, read_table(spark, root, "forecast_responses"), "weekly", table),
+    "ingest_hourly_forecasts": lambda spark, root, table: ingest.run_forecast_ingest(
+        spark, read_table(spark, root, "forecast_responses"), "hourly", table),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hubcast", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(QUERIES))
-    parser.add_argument("root", help="folder holding the landed tables as <name>.parquet")
+    parser.add_argument("query", choices=sorted(QUERIES | JOBS))
+    parser.add_argument("root", help="folder holding the landed tables as <name>.parquet "
+                                     "(compact_flights: the table to compact)")
+    parser.add_argument("--to", help="table that a job writes, or prefix of the layers that it refreshes")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if (args.query in JOBS) != bool(args.to):
+        parser.error("--to goes with jobs, and jobs need it")
     spark = SparkSession.builder.appName(f"hubcast-{args.query}").getOrCreate()
+    if args.query in JOBS:
+        JOBS[args.query](spark, args.root, args.to)
+        return
     df = QUERIES[args.query](spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

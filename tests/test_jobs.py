@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hubcast.cli import main
 from hubcast.operators.quality import GateFailed
 from hubcast.plans import airports, ingest, weather
 from hubcast.sources.tables import ensure_layers, table_properties, tag_table, write_snapshot
@@ -94,6 +95,26 @@ def test_tags_survive_until_next_overwrite(spark):
     assert table_properties(spark, name)["quality"] == "gold"
 
 
+def test_a_failed_write_keeps_the_old_rows(spark):
+    name = "kept_" + os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp")).replace("-", "_")
+    write_snapshot(spark.range(3), name)
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(
+        F.raise_error(F.lit("made to fail")).cast("bigint")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_snapshot(broken, name)
+    assert spark.table(name).count() == 3
+    write_snapshot(spark.table(name).where("id > 0"), name)
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2]
+
+
+def test_jobs_from_the_command_line(spark, data_root):
+    table = "cli_" + os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp")).replace("-", "_")
+    main(["load_flights", tables_dir(data_root, "sf0.001"), "--to", table])
+    keys = spark.table(table).select("uuid").distinct().count()
+    main(["compact_flights", table, "--to", table])
+    assert spark.table(table).count() == keys
+
+
 def test_bronze_load_and_compaction_are_replayable(spark, data_root):
     from hubcast.plans import flights
     root = tables_dir(data_root, "sf0.001")
