@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models,
-                           quality_reports, weather)
+                           punctuality, quality_reports, refresh_all, weather)
 from hubcast.session import read_table
 from hubcast.streaming import monitors, refresh, stateful, upserts
 
@@ -64,6 +64,9 @@ QUERIES = {
     "departures_with_weather": hub.departures_with_weather,
     "delay_by_weather_condition": hub.delay_by_weather_condition,
     "hub_daily_report": hub.hub_daily_report,
+    "weather_disruption_outlook": hub.weather_disruption_outlook,
+    "connections_at_risk": punctuality.connections_at_risk,
+    "estimated_time_accuracy": punctuality.estimated_time_accuracy,
     "flight_response_ingest": ingest.flight_response_ingest,
     "weekly_forecast_ingest": ingest.weekly_forecast_ingest,
     "hourly_forecast_ingest": ingest.hourly_forecast_ingest,
@@ -94,6 +97,7 @@ QUERIES = {
 
 #: Jobs that write tables: each takes the session, its source and the name it writes to.
 JOBS = {
+    "refresh_all": refresh_all.refresh_all_tables,
     "refresh_airports": airports.run_airport_refresh,
     "refresh_forecasts": lambda spark, root, prefix: weather.run_forecast_refresh(
         spark, weather.forecast_periods(spark, root), prefix),

@@ -24,14 +24,17 @@ ARRIVAL_DELAYED = ["DELAYED", "DEPART DELAYED"]
 
 
 def current_flights(spark: SparkSession, root: str,
-                    day=None) -> tuple[DataFrame, DataFrame]:
+                    day=None, known_by=None) -> tuple[DataFrame, DataFrame]:
     """Current departures and arrivals built over one bronze plan and one lookup.
 
     With ``day``, bronze is cut to that flight date before any shuffle: the
     flight key and the current-flight key both contain the date, so the
-    rows of other days can never change that day's answer.
+    rows of other days can never change that day's answer. With ``known_by``,
+    observations fetched after that moment are left out.
     """
     b = flight_bronze_load(spark, root)
+    if known_by is not None:
+        b = b.where(F.coalesce(F.col("uploaded_timestamp") <= F.lit(known_by).cast("timestamp"), F.lit(True)))
     if day is not None:
         b = b.where(parse_date("flight_date") == F.lit(day))
     airports = airport_lookup_table(spark, root)

@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hubcast.functions.parsing import parse_timestamp
 from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.plans.flight_stats import ARRIVAL_DELAYED, DEPARTURE_DELAYED, current_flights
-from hubcast.plans.weather import daily_weather, forecast_periods
+from hubcast.plans.weather import REPORT_AT, daily_weather, forecast_periods, newest_hourly
 from hubcast.session import HUB
 
 HOUR = 3_600_000_000
 LONG = 8192
 
 
+def hours_held(since: str, until: str) -> Column:
+    """The ``span`` and ``hour`` entries under which a stretch of time is listed in a range join.
+
+    A stretch is listed under every UTC hour that it holds in. One of over a day
+    is listed under spans of ``LONG`` hours instead, so that a mistaken end
+    centuries ahead does not list millions of hours.
+    """
+    first = F.floor(F.unix_micros(since) / HOUR)
+    last = F.floor((F.unix_micros(until) - 1) / HOUR)
+    span = F.when(last - first < 24, 1).otherwise(LONG)
+    return F.transform(F.sequence(F.floor(first / span), F.floor(last / span)),
+                       lambda hour: F.struct(span.alias("span"), hour.alias("hour")))
+
+
+def hours_at(time: str) -> Column:
+    """The entries of ``hours_held`` that stretches holding at ``time`` may be listed under."""
+    hour = F.floor(F.unix_micros(time) / HOUR)
+    return F.array(*[F.struct(F.lit(span).alias("span"), F.floor(hour / span).alias("hour"))
+                     for span in (1, LONG)])
+
+
 def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> DataFrame:
     """Each departure with the hub's hourly forecast known before it, for its hour.
 
@@ -25,11 +48,7 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
     before a period starts only the newest is kept, so the matches of a
     departure do not grow with the number of fetches.
 
-    The range join runs as an equi-join on the UTC hour: each forecast is
-    listed under every hour it holds in, each departure under its own hour.
-    Forecasts that hold for over a day are listed under stretches of ``LONG``
-    hours instead, so that a mistaken end centuries ahead does not list
-    millions of hours.
+    The range join runs as an equi-join on the UTC hour (see ``hours_held``).
     """
     fc = (periods.where((F.col("kind") == "hourly") & (F.col("location_code") == hub))
           .select("row_id", "fetched_at", "temperature", "windSpeed", "shortForecast",
@@ -39,15 +58,9 @@ def attach_forecast(deps: DataFrame, periods: DataFrame, hub: str = HUB) -> Data
     fc = first_per_key(fc, ["s", "e", "since"], [desc("fetched_at"), asc("row_id")])
     next_fetch = F.lead("since").over(Window.partitionBy("s", "e").orderBy("since"))
     fc = fc.withColumn("until", F.coalesce(next_fetch, "e"))
-    first_hour = F.floor(F.unix_micros("since") / HOUR)
-    last_hour = F.floor((F.unix_micros("until") - 1) / HOUR)
-    span = F.when(last_hour - first_hour < 24, 1).otherwise(LONG)
-    fc = (fc.withColumn("span", span).withColumn("hour", F.explode(F.sequence(
-        F.floor(first_hour / F.col("span")), F.floor(last_hour / F.col("span"))))))
+    fc = fc.select("*", F.inline(hours_held("since", "until")))
     d = deps.select("uuid", "departure_scheduled", "departure_delay", "flight_status")
-    dh = (d.where(F.col("departure_scheduled").isNotNull())
-          .withColumn("span", F.explode(F.array(F.lit(1), F.lit(LONG))))
-          .withColumn("hour", F.floor(F.floor(F.unix_micros("departure_scheduled") / HOUR) / F.col("span"))))
+    dh = d.where(F.col("departure_scheduled").isNotNull()).select("*", F.inline(hours_at("departure_scheduled")))
     cand = (dh.join(fc, ["span", "hour"])
             .where((F.col("since") <= F.col("departure_scheduled"))
                    & (F.col("departure_scheduled") < F.col("until")))
@@ -105,6 +118,47 @@ def hub_daily_report(spark: SparkSession, root: str, hub: str = HUB) -> DataFram
         "avg_departure_delay", "min_temp_f", "max_temp_f")
 
 
+# Forecast words that disrupt flights (matched ignoring case), in ascending order.
+HAZARDS = ["freezing", "rain", "snow", "thunder", "wind"]
+
+
+def weather_disruption_outlook(spark: SparkSession, root: str, hub: str = HUB,
+                               at: dt.datetime = REPORT_AT) -> DataFrame:
+    """Hours of hazardous weather ahead of ``at`` and the flights expected in each.
+
+    Uses only what had been fetched by ``at``. A flight counts at its estimated
+    time, else its scheduled one; cancelled flights do not count. Flights are
+    added up per expected minute before they meet the forecast hours.
+    """
+    now = F.lit(at).cast("timestamp")
+    periods = forecast_periods(spark, root).where(
+        (F.col("location_code") == hub) & F.coalesce(F.col("fetched_at") <= now, F.lit(True)))
+    hazards = F.filter(F.array(*map(F.lit, HAZARDS)), lambda w: F.contains(F.lower("short_forecast"), w))
+    hours = (newest_hourly(periods).where(F.col("end_time") > now)
+             .select("start_time", "end_time", "short_forecast", "temperature", hazards.alias("hazards"))
+             .where(F.size("hazards") > 0))
+    deps, arrs = current_flights(spark, root, known_by=at)
+
+    def expected(rows: DataFrame, side: str) -> DataFrame:
+        return (rows.where(~F.col("flight_status").eqNullSafe("CANCELLED"))
+                .select(F.coalesce(f"{side}_estimated", f"{side}_scheduled").alias("expected"),
+                        F.lit(side).alias("side")))
+
+    flights = (expected(deps, "departure").unionByName(expected(arrs, "arrival"))
+               .where(F.col("expected") >= now).groupBy("expected")
+               .agg(F.count_if(F.col("side") == "departure").alias("departures"),
+                    F.count_if(F.col("side") == "arrival").alias("arrivals")))
+    met = (hours.where(F.col("start_time") < F.col("end_time"))
+           .select("start_time", "end_time", F.inline(hours_held("start_time", "end_time")))
+           .join(flights.select("*", F.inline(hours_at("expected"))), ["span", "hour"])
+           .where((F.col("start_time") <= F.col("expected")) & (F.col("expected") < F.col("end_time")))
+           .groupBy("start_time").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")))
+    zero = F.lit(0).cast("bigint")
+    return hours.join(met, "start_time", "left").select(
+        "start_time", "end_time", "short_forecast", "temperature", "hazards",
+        F.coalesce("departures", zero).alias("departures"), F.coalesce("arrivals", zero).alias("arrivals"))
+
+
 # --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 def _views() -> str:
@@ -157,3 +211,28 @@ LEFT JOIN (SELECT * FROM daily WHERE location_code = 'HBX') w
 
 
 HUB_DAILY_REPORT_SQL = _hub_daily_sql()
+
+
+def _disruption_sql() -> str:
+    from hubcast.plans.flights import FLIGHT_VIEWS_SQL
+    from hubcast.plans.weather import NEWEST_HOURLY_SQL
+    known = "WHERE coalesce(CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) <= TIMESTAMP '2026-03-14 12:00:00', TRUE)"
+    words = ", ".join(f"'{w}'" for w in HAZARDS)
+    return f"""WITH flight_records AS (SELECT * FROM main.flight_records {known}),
+forecast_periods AS (SELECT * FROM main.forecast_periods {known}),
+{FLIGHT_VIEWS_SQL},
+{NEWEST_HOURLY_SQL},
+h AS (SELECT start_time, end_time, short_forecast, temperature,
+        list_filter([{words}], lambda w: contains(lower(short_forecast), w)) AS hazards
+      FROM newest_hourly WHERE location_code = 'HBX' AND end_time > TIMESTAMP '2026-03-14 12:00:00'),
+f AS (SELECT 'd' AS side, coalesce(departure_estimated, departure_scheduled) AS t FROM cur_departures
+        WHERE flight_status IS DISTINCT FROM 'CANCELLED'
+      UNION ALL SELECT 'a', coalesce(arrival_estimated, arrival_scheduled) FROM cur_arrivals
+        WHERE flight_status IS DISTINCT FROM 'CANCELLED')
+SELECT start_time, end_time, short_forecast, temperature, hazards,
+       COUNT(*) FILTER (WHERE side = 'd') AS departures, COUNT(*) FILTER (WHERE side = 'a') AS arrivals
+FROM h LEFT JOIN f ON t >= start_time AND t < end_time AND t >= TIMESTAMP '2026-03-14 12:00:00'
+WHERE len(hazards) > 0 GROUP BY ALL"""
+
+
+WEATHER_DISRUPTION_OUTLOOK_SQL = _disruption_sql()

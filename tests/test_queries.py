@@ -3,7 +3,7 @@
 import pytest
 
 from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest,
-                           quality_reports, weather)
+                           punctuality, quality_reports, refresh_all, weather)
 from tests.conftest import assert_same, duck, tables_dir
 
 CASES = [
@@ -50,6 +50,10 @@ CASES = [
     (hub.departures_with_weather, hub.DEPARTURES_WITH_WEATHER_SQL),
     (hub.delay_by_weather_condition, hub.DELAY_BY_WEATHER_CONDITION_SQL),
     (hub.hub_daily_report, hub.HUB_DAILY_REPORT_SQL),
+    (hub.weather_disruption_outlook, hub.WEATHER_DISRUPTION_OUTLOOK_SQL),
+    (punctuality.connections_at_risk, punctuality.CONNECTIONS_AT_RISK_SQL),
+    (punctuality.estimated_time_accuracy, punctuality.ESTIMATED_TIME_ACCURACY_SQL),
+    (refresh_all.refresh_all_tables, refresh_all.REFRESH_ALL_TABLES_SQL),
     (quality_reports.quality_gate_report, quality_reports.QUALITY_GATE_REPORT_SQL),
     (quality_reports.gold_contract_violations, quality_reports.GOLD_CONTRACT_VIOLATIONS_SQL),
     (ingest.flight_response_ingest, ingest.FLIGHT_RESPONSE_INGEST_SQL),
