@@ -84,35 +84,49 @@ def file_vectors(nodes: list[Node], units: np.ndarray) -> np.ndarray:
     return -at - 1
 
 
-def best_bins(nodes: list[Node], unit: np.ndarray, most: int) -> list[int]:
-    """The first ``most`` leaves in the order in which the priority queue reaches them."""
-    queue, found = [(0.0, 0)], []
-    while queue and len(found) < most:
+def best_bins(nodes: list[Node], unit: np.ndarray, most: int, sizes: dict[int, int] | None = None,
+              rows: int = 0) -> list[int]:
+    """The first ``most`` leaves in the order in which the priority queue reaches them.
+
+    With the ``sizes`` of the leaves, the walk goes on until they hold ``rows`` vectors.
+    """
+    queue, found, held = [(0.0, 0)], [], 0
+    while queue and (len(found) < most or held < rows):
         _, number = heappop(queue)
         if number < 0:
             found.append(-number - 1)
+            held += sizes.get(-number - 1, 0) if sizes else 0
         else:
             for closeness, child in zip(nodes[number].centres @ unit, nodes[number].children):
                 heappush(queue, (-closeness, child))
     return found
 
 
-def top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return kept[np.lexsort((ids[kept], -scores[kept]))][:k]
-    return np.lexsort((ids, -scores))
+def top(query: np.ndarray, units: np.ndarray, ids: np.ndarray, scores: np.ndarray,
+        k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the ``k`` rows nearest to ``query``, ties to the smaller id.
+
+    Rows with score minus infinity take no part. ``scores`` from a matrix product
+    may differ in the last bit between equal rows, so all rows about as near as
+    the last one are scored again one by one.
+    """
+    least = np.partition(scores, -k)[-k] - 1e-12 if len(scores) > k else -np.inf
+    kept = np.flatnonzero((scores >= least) & (scores > -np.inf))
+    exact = (units[kept] * query).sum(axis=1)
+    order = np.lexsort((ids[kept], -exact))[:k]
+    return kept[order], exact[order]
 
 
 def compare(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> dict:
     """The ``k`` nearest of ``vectors`` for each query by cosine, its own id left out."""
     units, found = directions(vectors), []
     for at in range(0, len(queries), 256):
-        for query, scores in zip(query_ids[at:at + 256], directions(queries[at:at + 256]) @ units.T):
-            others = np.flatnonzero(ids != query)
-            best = others[top(scores[others], ids[others], k)]
-            found.append((np.full(len(best), query), ids[best], scores[best], best))
+        asked = directions(queries[at:at + 256])
+        near = asked @ units.T
+        near[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
+        for query, unit, scores in zip(query_ids[at:at + 256], asked, near):
+            best, exact = top(unit, units, ids, scores, k)
+            found.append((np.full(len(best), query), ids[best], exact, best))
     parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
     return dict(zip(("query_id", "vec_id", "score", "place"), parts))
 
@@ -166,11 +180,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     filed = staged(stored.mapInArrow(file, stored.withColumn("leaf", F.lit(0).cast("bigint")).schema), "leaves")
     trials = asked.orderBy(F.xxhash64(F.lit("trial"), "vec_id"), "vec_id").limit(TRIALS).toArrow()
     visits = calibrate(tree.value, filed, trials, k)
+    sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # as many as the tree has leaves
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = [best_bins(tree.value, u, visits) for u in directions(matrix(batch.column("embedding")))
-                    ] if batch.num_rows else []
+            bins = [best_bins(tree.value, u, visits, sizes, k + 1)
+                    for u in directions(matrix(batch.column("embedding")))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bins, pa.list_(pa.int64()))],
                                              names=["vec_id", "embedding", "leaves"])
 

@@ -47,7 +47,6 @@ class WordIds:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.forget()
 
     def forget(self) -> None:

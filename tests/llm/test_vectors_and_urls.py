@@ -65,6 +65,22 @@ def test_nearest_with_few_vectors(spark):
     assert nearest.nearest(table.limit(0), table).count() == 0
 
 
+def test_equal_neighbours_are_ordered_by_id(spark):
+    vector = np.random.default_rng(1000).normal(size=16).tolist()
+    rows = [(i, vector if i % 2 else np.random.default_rng(i).normal(size=16).tolist(), 1) for i in range(101)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = nearest.nearest(table, table.where("vec_id = 51")).collect()
+    assert [r.vec_id for r in sorted(found)] == [1, 3, 5, 7, 9]
+
+
+def test_lone_vectors_still_get_all_their_neighbours(spark):
+    """Scattered vectors lie in leaves of one or two, fewer than a query asks for."""
+    rows = [(i, np.random.default_rng(i).normal(size=16).tolist(), 1) for i in range(40)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = nearest.nearest(table, table).toPandas()
+    assert (found.groupby("query_id").size() == 5).all() and found["query_id"].nunique() == 40
+
+
 def test_url_rules_and_parts(spark):
     cases = {
         "http://A.Example.ORG/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/", "block"),
