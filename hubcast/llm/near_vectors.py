@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.llm.components import connected_components
-from hubcast.llm.shared import read_whole, staged
-from hubcast.llm.vectors import directions, in_blocks, matrix, usable
+from hubcast.llm.shared import in_blocks, read_whole, staged
+from hubcast.llm.vectors import directions, matrix, usable
 
 TREES = 4
 LEAF = 256

@@ -60,3 +60,19 @@ def free_name(taken: Iterable[str], name: str) -> str:
 def position(df: DataFrame, name: str) -> int:
     """Where the column ``name`` stands in ``df``, by Spark's case-insensitive names."""
     return [c.lower() for c in df.columns].index(name.lower())
+
+
+def in_blocks(rows: DataFrame, keys: list[str], identity: str, most: int) -> DataFrame:
+    """Split groups of over ``most`` rows so that any two of their rows still meet.
+
+    Adds ``block`` (the row's own), and ``left`` and ``right``: a large group is
+    cut into blocks, and each pair of blocks is a group of its own. Groups
+    within the limit stay whole. Only the large groups are listed and joined.
+    """
+    large = staged(rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("blocks"))
+                   .where("blocks > 1"), "large-groups")
+    cut = (rows.join(large, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+           .withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")).cast("int")))
+    return (cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+            .drop("blocks", "other"))

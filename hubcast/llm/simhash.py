@@ -20,11 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.llm.components import connected_components
-from hubcast.llm.shared import free_name, read_whole, staged, with_row_key
+from hubcast.llm.shared import free_name, in_blocks, read_whole, staged, with_row_key
 
 HASH_SEED = 42
 #: Bytes of a posting list's key: lists shrink 256-fold with each byte more.
 KEY_BYTES = 3
+#: Fingerprints of one posting list that a task compares at once; longer lists are cut into blocks.
+MOST_ROWS = 100_000
 LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -123,26 +125,31 @@ def spanning_links(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(ends), np.concatenate(roots)
 
 
-def near_links(points: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits`` bits."""
+def near_links(points: DataFrame, max_bits: int, most: int = MOST_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits`` bits.
+
+    A posting list of over ``most`` fingerprints is cut into blocks, and each
+    pair of its blocks is compared as a list of its own.
+    """
     signed = [m - (1 << 64) if m >> 63 else m for m in key_masks(max_bits)]
     lists = points.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("key", "value"))
-    ordered = lists.repartition("key", "value").sortWithinPartitions("key", "value")
+    group = ["key", "value", "left", "right"]
+    ordered = (in_blocks(lists, ["key", "value"], "fingerprint", most).select(*group, "fingerprint")
+               .repartition(*group).sortWithinPartitions(*group))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((3, 0), np.int64)
+        rest = np.zeros((len(group) + 1, 0), np.int64)
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy().astype(np.int64)
-                             for c in ("key", "value", "fingerprint")])
+            rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
             rows = np.concatenate([rest, rows], axis=1)
-            new = np.flatnonzero((np.diff(rows[:2]) != 0).any(axis=0)) + 1
+            new = np.flatnonzero((np.diff(rows[:-1]) != 0).any(axis=0)) + 1
             if len(new):  # the last list may go on in the next batch
-                yield links_of(rows[2, :new[-1]], new[:-1])
+                yield links_of(rows[-1, :new[-1]], new[:-1])
                 rest = rows[:, new[-1]:]
             else:
                 rest = rows
-        yield links_of(rest[2], np.zeros(0, np.int64))
+        yield links_of(rest[-1], np.zeros(0, np.int64))
 
     def links_of(values: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         values = values.view(np.uint64)
@@ -160,7 +167,8 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
     return ordered.mapInArrow(run, "a bigint, b bigint")
 
 
-def near_duplicates(prints: DataFrame, max_bits: int = 4, order: str = "doc_id") -> DataFrame:
+def near_duplicates(prints: DataFrame, max_bits: int = 4, order: str = "doc_id",
+                    most: int = MOST_ROWS) -> DataFrame:
     """Add ``component_id``: the smallest ``order`` value reachable over near fingerprints.
 
     ``prints`` comes from ``fingerprints`` and should be stored, since it is
@@ -168,7 +176,7 @@ def near_duplicates(prints: DataFrame, max_bits: int = 4, order: str = "doc_id")
     are all null has a null ``component_id``.
     """
     points = staged(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
-    linked = connected_components(near_links(points, max_bits), "a", "b")
+    linked = connected_components(near_links(points, max_bits, most), "a", "b")
     placed = (points.join(linked, points["fingerprint"] == linked["node"], "left")
               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))

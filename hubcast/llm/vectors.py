@@ -1,10 +1,10 @@
-"""What the vector operators share: usable vectors, matrices and groups of bounded size."""
+"""What the vector operators share: usable vectors and matrices."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
 
 def usable(vector: str) -> Column:
@@ -27,17 +27,3 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; dividing by the largest part first keeps tiny and huge ones exact."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=1e-300)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def in_blocks(rows: DataFrame, keys: list[str], identity: str, most: int) -> DataFrame:
-    """Split groups of over ``most`` rows so that any two of their rows still meet.
-
-    Adds ``block`` (the row's own), and ``left`` and ``right``: a large group is
-    cut into blocks, and each pair of blocks is a group of its own. Groups
-    within the limit stay whole.
-    """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("blocks"))
-    cut = rows.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")).cast("int"))
-    return (cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-            .drop("blocks", "other"))
