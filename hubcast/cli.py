@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models,
                            punctuality, quality_reports, refresh_all, weather)
@@ -125,7 +125,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--to goes with jobs, and jobs need it")
     spark = SparkSession.builder.appName(f"hubcast-{args.query}").getOrCreate()
     if args.query in JOBS:
-        JOBS[args.query](spark, args.root, args.to)
+        report = JOBS[args.query](spark, args.root, args.to)
+        if isinstance(report, DataFrame):
+            report.show(args.show, truncate=False)
         return
     df = QUERIES[args.query](spark, args.root)
     if args.out:

@@ -128,3 +128,10 @@ def test_bronze_load_and_compaction_are_replayable(spark, data_root):
     once = sorted(map(repr, spark.table(f"compact_{tag}").collect()))
     assert once == sorted(map(repr, spark.table(f"compact2_{tag}").collect()))
     assert len(once) == spark.table(f"bronze_{tag}").select("uuid").distinct().count()
+
+
+def test_refreshing_all_tables_again_reports_the_same(spark, data_root):
+    from hubcast.plans.refresh_all import refresh_all_tables
+    root = os.path.join(data_root, "sf0.001")
+    first = refresh_all_tables(spark, root, "refreshed_twice").collect()
+    assert len(first) == 5 and refresh_all_tables(spark, root, "refreshed_twice").collect() == first
