@@ -3,7 +3,8 @@
 Every text block gives points for its length and commas to the element that
 holds it and, halved at each step, to the elements above. Points shrink with
 the share of text inside links. The element with the most points is the
-article's container; sibling elements that score well enough belong to it too.
+article's container. The ``article`` or ``main`` element around it is taken
+whole; text beside the container belongs to it unless it consists of links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -44,6 +46,14 @@ FURNITURE = re.compile(
 NAMED = {"article": 25.0, "main": 15.0}
 #: A sibling joins the container from this share of its points.
 SIBLING_SHARE = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+class Block(NamedTuple):
+    """One text block, and how many of its characters stand inside links."""
+
+    words: str
+    linked: int
 
 
 class Element:
@@ -53,14 +63,14 @@ class Element:
 
     def __init__(self, tag: str, parent: Element | None, noise: bool) -> None:
         self.tag, self.parent, self.noise = tag, parent, noise
-        self.parts: list[str | Element] = []
+        self.parts: list[Block | Element] = []
         self.text = self.linked = 0
         self.points = NAMED.get(tag, 0.0)
 
 
 def is_noise(tag: str, attributes: str, parent: Element) -> bool:
     """Whether an element is page furniture by its name, class, id or role."""
-    if tag in NOISE or tag == "header" and not inside(parent, "article"):
+    if tag in NOISE or tag == "header" and not inside(parent, "article") and not inside(parent, "main"):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
@@ -88,9 +98,9 @@ def parse(html: str) -> list[Element]:
         nonlocal linked
         text = " ".join(unescape("".join(block)).split())
         if text and not here.noise:
-            here.parts.append(text)
+            here.parts.append(Block(text, min(linked, len(text))))
             here.text += len(text)
-            here.linked += min(linked, len(text))
+            here.linked += here.parts[-1].linked
         block.clear()
         linked = 0
 
@@ -140,8 +150,8 @@ def give_points(elements: list[Element]) -> None:
     """Pass each block's points upwards, then discount every element by its link density."""
     for element in elements:
         for block in element.parts:
-            if isinstance(block, str):
-                points = 1 + block.count(",") + min(3.0, len(block) / 100)
+            if isinstance(block, Block):
+                points = 1 + block.words.count(",") + min(3.0, len(block.words) / 100)
                 # a paragraph is no container: its points start at the element around it
                 holder = element.parent if element.tag in ("p", "h1", "h2", "h3", "pre", "li") else element
                 while holder and points > 0.01:
@@ -160,13 +170,26 @@ def blocks(element: Element) -> list[str]:
     found, waiting = [], [element]
     while waiting:
         part = waiting.pop()
-        if isinstance(part, str):
-            found.append(part)
+        if isinstance(part, Block):
+            found.append(part.words)
         elif not part.noise:
             waiting.extend(reversed(part.parts))
     return found
 
 
+def belongs(part: Block | Element, best: Element) -> bool:
+    """Whether what stands beside the container ``best`` is text of the article."""
+    if isinstance(part, Block):
+        return best.tag not in NAMED and part.linked < 0.25 * len(part.words)
+    if part is best or part.noise:
+        return part is best
+    if part.points >= max(10.0, SIBLING_SHARE * best.points):
+        return True
+    # a named article is complete, but its headline or a long paragraph may stand before it
+    return part.linked < 0.25 * part.text and (
+        best.tag not in NAMED or part.tag in HEADINGS or part.tag == "p" and part.text > 80)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has no text."""
     elements = parse(html or "")
@@ -174,13 +197,14 @@ def main_text(html: str | None) -> str:
     holders = [e for e in elements if not e.noise and e.text]
     if not holders:
         return ""
-    best = max(holders, key=lambda e: e.points)
-    chosen = [best]
-    if best.parent:
-        chosen = [e for e in best.parent.parts if isinstance(e, Element) and not e.noise and (
-            e is best or e.points >= max(10.0, SIBLING_SHARE * best.points)
-            or e.tag in ("p", "h1") and e.text > 80 and e.linked < 0.25 * e.text)]
-    return "\n".join(b for e in chosen for b in blocks(e))
+    best = around = max(holders, key=lambda e: e.points)
+    while around := around.parent:
+        if around.tag in NAMED:
+            best = around
+    if not best.parent:
+        return "\n".join(blocks(best))
+    return "\n".join(w for part in best.parent.parts if belongs(part, best)
+                     for w in ([part.words] if isinstance(part, Block) else blocks(part)))
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
