@@ -36,12 +36,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements that an opening tag of the same group closes.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in a class, id or role that mark page furniture.
+#: Classes, ids and roles that mark page furniture, also with a word for their place or shape.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disqus|footer|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|"
-    r"replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE)
+    r"(?:(?:site|global|post|social)[_-])?"
+    r"(?:(?P<replies>comments?|disqus|replies|respond)|ads?|advert\w*|banner|breadcrumbs?|byline|consent|cookies?|"
+    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|"
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|box|buttons?|container|inner|left|links?|list|right|section|wrap|wrapper|\d+))*"
+    r"|(?P<header>(?:(?:site|global)[_-])?header)", re.IGNORECASE)
+#: With more than this share of the page's unlinked text, an element is no furniture whatever its name.
+#: Readers' replies are often longer than the article.
+MOST, MOST_REPLIES = 0.5, 0.95
 #: Elements named as the article start with these points.
 NAMED = {"article": 25.0, "main": 15.0}
 #: A sibling joins the container from this share of its points.
@@ -57,29 +62,38 @@ class Block(NamedTuple):
 
 
 class Element:
-    """One element: its blocks and children in page order, and its points."""
+    """One element: its blocks and children in page order, and its points.
 
-    __slots__ = ("tag", "parent", "parts", "text", "linked", "points", "noise")
+    ``most`` is set where the name means furniture: the share of the page's
+    text above which the element is none.
+    """
+
+    __slots__ = ("tag", "parent", "parts", "text", "linked", "points", "noise", "most")
 
-    def __init__(self, tag: str, parent: Element | None, noise: bool) -> None:
-        self.tag, self.parent, self.noise = tag, parent, noise
+    def __init__(self, tag: str, parent: Element | None, noise: bool, most: float | None = None) -> None:
+        self.tag, self.parent, self.noise, self.most = tag, parent, noise, most
         self.parts: list[Block | Element] = []
         self.text = self.linked = 0
         self.points = NAMED.get(tag, 0.0)
 
 
-def is_noise(tag: str, attributes: str, parent: Element) -> bool:
-    """Whether an element is page furniture by its name, class, id or role."""
-    if tag in NOISE or tag == "header" and not inside(parent, "article") and not inside(parent, "main"):
-        return True
+def is_noise(tag: str, parent: Element) -> bool:
+    """Whether an element never holds article text."""
+    return tag in NOISE or tag == "header" and not in_article(parent)
+
+
+def furniture(tag: str, attributes: str, parent: Element) -> float | None:
+    """``most`` of an element whose class, id or role means page furniture, else None."""
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(FURNITURE.search(m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes))
+        return None
+    words = [w for m in NAMES.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").split()]
+    found = [m for m in map(FURNITURE.fullmatch, words) if m and not (m["header"] and in_article(parent))]
+    return None if not found else MOST_REPLIES if any(m["replies"] for m in found) else MOST
 
 
-def inside(element: Element | None, tag: str) -> bool:
+def in_article(element: Element | None) -> bool:
     while element:
-        if element.tag == tag:
+        if element.tag in NAMED:
             return True
         element = element.parent
     return False
@@ -134,7 +148,7 @@ def parse(html: str) -> list[Element]:
             here = here.parent
         if name in VOID:
             continue
-        child = Element(name, here, here.noise or is_noise(name, tag[3], here))
+        child = Element(name, here, here.noise or is_noise(name, here), furniture(name, tag[3], here))
         here.parts.append(child)
         elements.append(child)
         if name in RAW:
@@ -146,6 +160,44 @@ def parse(html: str) -> list[Element]:
     return elements
 
 
+def drop_furniture(elements: list[Element]) -> None:
+    """Turn elements that are furniture by name into noise, but never one around the article.
+
+    That is one that holds the ``main`` element (on pages without it, an
+    ``article``) or, inside it or without any, most of the page's unlinked
+    text. Where the names would leave no text, they are ignored.
+    """
+    if all(e.most is None for e in elements):
+        return
+    free = {e: e.text - e.linked for e in elements}
+    depth: dict[Element | None, int] = {None: 0}
+    for e in elements:
+        depth[e] = depth[e.parent] + (e.most is not None)
+    for e in reversed(elements):
+        if e.parent:
+            free[e.parent] += free[e]
+    articles = [e for tag in ("main", "article") for e in elements if e.tag == tag and free[e]]
+    articles = [e for e in articles if e.tag == articles[0].tag]
+    # an article inside more furniture than others is a teaser or a reply
+    least = min((depth[e] for e in articles), default=0)
+    articles = [e for e in articles if depth[e] == least]
+    around, within = set(), set(articles)
+    for e in articles:
+        while e and e not in around:
+            around.add(e)
+            e = e.parent
+    dropped = set()
+    for e in elements:
+        if e.parent in within:
+            within.add(e)
+        if e.parent in dropped or e.most is not None and e not in around and not (
+                (not articles or e in within) and free[e] > e.most * free[elements[0]]):
+            dropped.add(e)
+    if any(e.text > e.linked for e in elements if e not in dropped):
+        for e in dropped:
+            e.noise, e.text, e.linked, e.parts = True, 0, 0, []
+
+
 def give_points(elements: list[Element]) -> None:
     """Pass each block's points upwards, then discount every element by its link density."""
     for element in elements:
@@ -193,6 +245,7 @@ def belongs(part: Block | Element, best: Element) -> bool:
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has no text."""
     elements = parse(html or "")
+    drop_furniture(elements)
     give_points(elements)
     holders = [e for e in elements if not e.noise and e.text]
     if not holders:
