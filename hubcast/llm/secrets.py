@@ -30,8 +30,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs of key characters long enough for the tests to tell random from written.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Length from which the tests tell random from written, padding included.
+SHORTEST = 20
+#: Runs of key characters of that length. ``=`` only pads the end: elsewhere it stands between a name and its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}=*|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{14,19}=+(?![A-Za-z0-9+/_-])")
+#: Ways to part a run in which a key is joined to other words: not at all, or at the signs its encoding lacks.
+PARTS = tuple(map(re.compile, (r".+", r"[^_-]+", r"[^+/]+", r"[^+/_-]+")))
 #: Kinds in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "random")
 MARK = "[SECRET]"
@@ -128,17 +132,31 @@ def randomness(value: str) -> float | None:
     return written
 
 
+def tested_parts(text: str, start: int, end: int) -> list[tuple[Span, float]]:
+    """The parts of a run of key characters with their probabilities, parted where they look most random."""
+    best, least = [(Span(start, end, "random"), 1.0)], 0.0
+    for spans in dict.fromkeys(tuple(m.span() for m in p.finditer(text, start, end)) for p in PARTS):
+        parts = [(Span(a, b, "random"), randomness(text[a:b])) for a, b in spans if b - a >= SHORTEST]
+        parts = [(s, 1.0 if p is None else p) for s, p in parts]
+        total = sum(log(max(p, 1e-300)) for _, p in parts)
+        if total < least:
+            best, least = parts, total
+    return best
+
+
 def random_spans(text: str) -> list[Span]:
     """Candidates that the tests call random, under weighted false-discovery control.
 
     Step-up over the document's candidates (Benjamini and Hochberg), each
     probability divided by its length's weight; weights average one.
     """
-    found = [Span(*m.span(), "random") for m in CANDIDATE.finditer(text)]
-    if not found:
+    tested = [t for m in CANDIDATE.finditer(text) if m.end() - m.start() >= SHORTEST
+              for t in tested_parts(text, *m.span())]
+    if not tested:
         return []
+    found = [s for s, _ in tested]
     length = np.array([s.end - s.start for s in found], float)
-    written = np.array([1.0 if p is None else p for p in (randomness(text[s.start:s.end]) for s in found)])
+    written = np.array([p for _, p in tested])
     weighted = written * length.mean() / length
     order = np.argsort(weighted, kind="stable")
     passed = np.flatnonzero(weighted[order] <= DISCOVERY_RATE * np.arange(1, len(found) + 1) / len(found))
