@@ -3,9 +3,9 @@
 Three patterns catch credentials by their form. Beyond them, every long run of
 key characters is put through a battery of randomness tests for the encoding
 it seems to use. A string counts as random only if it passes the uniformity,
-runs and serial-correlation tests, and if written text of that length would
-hardly ever look so uniform and so mixed. The last probability is small only
-for long strings, so the false-discovery control over a document's candidates
+runs and serial-correlation tests, and if written text would hardly ever
+consist of such letters in such order. The last probability is smallest for
+long strings, so the false-discovery control over a document's candidates
 weighs them by length.
 """
 
@@ -44,6 +44,8 @@ MARK = "[SECRET]"
 ENCODINGS = (
     ("hex", "0123456789abcdef"),
     ("hex", "0123456789ABCDEF"),
+    ("letters", "abcdefghijklmnopqrstuvwxyz"),
+    ("letters", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base36", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
@@ -51,12 +53,21 @@ ENCODINGS = (
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
+#: Partings whose log probabilities differ by no more than this are about as good.
+CLOSE = 3.0
 #: A random string fails one of the three tests this seldom.
 TEST_LEVEL = 0.001
 #: Share of false discoveries allowed among the strings reported in a document.
 DISCOVERY_RATE = 0.001
 #: How often written text and identifiers change between letters, digits and cases.
 WRITTEN_CHANGES = 0.12
+#: Percentages of a to z in written text (mean of English, French, German and Spanish).
+LETTERS = (8.4, 1.6, 3.2, 4.5, 14.0, 1.4, 1.9, 3.0, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.2, 1.9, 0.6, 6.7, 7.4, 6.8, 4.1,
+           1.2, 1.1, 0.2, 0.8, 0.5)
+#: Share of letters in names and abbreviations that follow no language.
+ANY_LETTER = 0.15
+#: How often a vowel follows a vowel, and a consonant, in written text.
+VOWEL_AFTER = {True: 0.15, False: 0.55}
 
 
 class Span(NamedTuple):
@@ -81,19 +92,46 @@ def normal_tail(z: float) -> float:
     return erfc(abs(z) / sqrt(2))
 
 
-def chance_of_changes(n: int, changes: int) -> float:
-    """Chernoff bound on how often written text has ``changes`` or more class changes in ``n`` places."""
-    share = changes / n
-    if share <= WRITTEN_CHANGES:
-        return 1.0
-    rest = (1 - share) * log((1 - share) / (1 - WRITTEN_CHANGES)) if share < 1 else 0.0
-    return exp(-n * (share * log(share / WRITTEN_CHANGES) + rest))
-
-
 def _class_of(letter: str) -> int:
     return 0 if letter.isdigit() else 1 if letter.isupper() else 2 if letter.islower() else 3
 
 
+def _letter_costs() -> dict[tuple[bool | None, str], float]:
+    """Negative log probability of each letter in written text, after a vowel, a consonant or neither."""
+    share = {chr(97 + i): (1 - ANY_LETTER) * p / sum(LETTERS) + ANY_LETTER / 26 for i, p in enumerate(LETTERS)}
+    vowels = sum(share[c] for c in "aeiou")
+    costs = {(None, c): -log(p) for c, p in share.items()}
+    for before, vowel in VOWEL_AFTER.items():
+        for c, p in share.items():
+            costs[before, c] = -log(p * (vowel / vowels if c in "aeiou" else (1 - vowel) / (1 - vowels)))
+    return costs
+
+
+LETTER_COSTS = _letter_costs()
+
+
+def chance_of_written(body: str, kinds: list[int], size: int) -> float:
+    """Bound on how often written text looks as random as ``body`` in an alphabet of ``size`` characters.
+
+    It is the probability of the string as written text over that as a random
+    one (Markov's inequality), times the number of ways in which it was read.
+    Written text seldom changes between character classes, prefers some
+    letters, and alternates between vowels and consonants.
+    """
+    cost, before, last = 0.0, None, None
+    for letter, kind in zip(body.lower(), kinds):
+        if last is not None:
+            cost -= log(1 - WRITTEN_CHANGES if kind == last else WRITTEN_CHANGES / 3)
+        if kind in (1, 2):
+            cost += LETTER_COSTS[before, letter]
+            before = letter in "aeiou"
+        else:
+            cost += log(10 if kind == 0 else 4)
+            before = None
+        last = kind
+    return min(1.0, exp(len(body) * log(size) - cost) * len(ENCODINGS) * len(PARTS))
+
+
 def randomness(value: str) -> float | None:
     """How likely written text would look as random as ``value``; None if it is not random.
 
@@ -109,7 +147,7 @@ def randomness(value: str) -> float | None:
     n, size = len(body), len(alphabet)
     kinds = [_class_of(c) for c in body]
     changes = sum(map(ne, kinds, kinds[1:]))
-    written = chance_of_changes(n - 1, changes)
+    written = chance_of_written(body, kinds, size)
     if written == 1:
         return None
     codes = np.array([alphabet.index(c) for c in body])
@@ -133,15 +171,20 @@ def randomness(value: str) -> float | None:
 
 
 def tested_parts(text: str, start: int, end: int) -> list[tuple[Span, float]]:
-    """The parts of a run of key characters with their probabilities, parted where they look most random."""
-    best, least = [(Span(start, end, "random"), 1.0)], 0.0
+    """The parts of a run of key characters with their probabilities, parted where they look most random.
+
+    Of partings that are about as good, the one whose random parts hold most of
+    the run is taken, so that no end of a key is left out.
+    """
+    ways = [([(Span(start, end, "random"), 1.0)], 0.0, 0)]
     for spans in dict.fromkeys(tuple(m.span() for m in p.finditer(text, start, end)) for p in PARTS):
         parts = [(Span(a, b, "random"), randomness(text[a:b])) for a, b in spans if b - a >= SHORTEST]
-        parts = [(s, 1.0 if p is None else p) for s, p in parts]
-        total = sum(log(max(p, 1e-300)) for _, p in parts)
-        if total < least:
-            best, least = parts, total
-    return best
+        if any(p is not None for _, p in parts):
+            ways.append(([(s, 1.0 if p is None else p) for s, p in parts],
+                         sum(log(max(p, 1e-300)) for _, p in parts if p is not None),
+                         sum(s.end - s.start for s, p in parts if p is not None)))
+    least = min(total for _, total, _ in ways)
+    return max((w for w in ways if w[1] <= least + CLOSE), key=lambda w: (w[2], -w[1]))[0]
 
 
 def random_spans(text: str) -> list[Span]:
