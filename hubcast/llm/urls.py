@@ -84,11 +84,12 @@ def with_suffixes(urls: DataFrame, suffixes: DataFrame, blocked: float) -> DataF
 def fit(labelled: DataFrame) -> tuple[GBTClassificationModel | None, DataFrame, float]:
     """Trees from URLs with a verdict in ``ruled``, the statistics of their suffixes and the blocked share.
 
+    A URL counts once however often it is repeated.
     One half of the sample gives the suffix statistics, the other trains the
     trees, so that a suffix does not give its own label away. Without examples
     of both verdicts there is no model.
     """
-    sample = staged(lexical(labelled).orderBy(F.xxhash64("url"), "url").limit(SAMPLE)
+    sample = staged(lexical(labelled.distinct()).orderBy(F.xxhash64("url"), "url").limit(SAMPLE)
                     .withColumn("label", (F.col("ruled") == "block").cast("double")), "urls")
     blocked = sample.agg(F.avg("label")).first()[0]
     if not blocked or blocked == 1:

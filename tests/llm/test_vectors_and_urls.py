@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hubcast.llm import near_vectors, nearest, urls
 from hubcast.llm.components import connected_components
@@ -110,6 +111,18 @@ def test_boosted_trees_learn_from_labelled_urls(spark):
     assert rows == {600: "block", 601: "allow"}
 
 
+def test_a_repeated_url_does_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE", 400)
+    bad = [f"http://s{i}.bad/{i * 7919 % 10**9}/{i}?a=1&b=2&c={i}" for i in range(300)]
+    good = [f"http://s.good/news/about-{'word' * (i % 5 + 1)}-{i}" for i in range(300)]
+    known = spark.createDataFrame([(u,) for u in bad + good], "url string")
+    hot = known.orderBy(F.xxhash64("url")).first().url
+    pages = spark.createDataFrame(list(enumerate(bad + good + [hot] * 500 + ["http://q.new/918273645/77?a=1&b=2&c=9"])),
+                                  "page_id bigint, url string")
+    rules = (urls.Rule("block", "bad", "/"), urls.Rule("allow", "good", "/"))
+    assert [r.verdict for r in urls.judge(pages, rules).where("rule is null").collect()] == ["block"]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(5, 5), (None, 3), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()
