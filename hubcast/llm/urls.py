@@ -84,21 +84,21 @@ def with_suffixes(urls: DataFrame, suffixes: DataFrame, blocked: float) -> DataF
 def fit(labelled: DataFrame) -> tuple[GBTClassificationModel | None, DataFrame, float]:
     """Trees from URLs with a verdict in ``ruled``, the statistics of their suffixes and the blocked share.
 
-    A URL counts once however often it is repeated.
-    One half of the sample gives the suffix statistics, the other trains the
-    trees, so that a suffix does not give its own label away. Without examples
-    of both verdicts there is no model.
+    A URL counts once however often it is repeated. One half of the URLs gives
+    the suffix statistics, the other trains the trees, so that a suffix does not
+    give its own label away. Without examples of both verdicts there is no model.
     """
-    sample = staged(lexical(labelled.distinct()).orderBy(F.xxhash64("url"), "url").limit(SAMPLE)
-                    .withColumn("label", (F.col("ruled") == "block").cast("double")), "urls")
-    blocked = sample.agg(F.avg("label")).first()[0]
+    known = staged(labelled.distinct().withColumns({
+        "label": (F.col("ruled") == "block").cast("double"), "suffix": F.substring_index("host", ".", -1),
+        "half": F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2))}), "urls")
+    blocked = known.agg(F.avg("label")).first()[0]
     if not blocked or blocked == 1:
-        return None, sample, 0.0
-    half = F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2))
-    suffixes = (sample.where(half == 0).groupBy("suffix").agg(
+        return None, known, 0.0
+    suffixes = staged(known.where("half = 0").groupBy("suffix").agg(
         ((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked"),
-        F.log1p(F.count("label")).alias("suffix_seen")))
-    training = staged(_assembled(with_suffixes(sample.where(half == 1), suffixes, blocked))
+        F.log1p(F.count("label")).alias("suffix_seen")), "suffixes")
+    sample = lexical(known.where("half = 1").orderBy(F.xxhash64("url"), "url").limit(SAMPLE))
+    training = staged(_assembled(with_suffixes(sample, suffixes, blocked))
                       .select("features", "label").coalesce(1), "urls")
     if training.select("label").distinct().count() < 2:
         return None, suffixes, blocked

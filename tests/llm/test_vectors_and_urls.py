@@ -123,6 +123,14 @@ def test_a_repeated_url_does_not_fill_the_sample(spark, monkeypatch):
     assert [r.verdict for r in urls.judge(pages, rules).where("rule is null").collect()] == ["block"]
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE", 40)
+    rows = [(f"http://a.s{i % 50}/{i}", f"a.s{i % 50}", f"/{i}", "block" if i % 3 else "allow") for i in range(1000)]
+    _, suffixes, _ = urls.fit(spark.createDataFrame(rows, "url string, host string, path string, ruled string"))
+    assert suffixes.count() == 50
+    assert suffixes.selectExpr("sum(expm1(suffix_seen))").first()[0] > 400
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(5, 5), (None, 3), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()
