@@ -58,8 +58,9 @@ class WordIds:
         """Where each of the distinct ``words`` stands in the table, after adding new ones."""
         if len(self.words) > REMEMBERED:
             self.forget()
-        new = words.filter(pc.is_null(pc.index_in(words, value_set=self.words)))
-        if len(new):
+        found = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        if len(new := words.filter(pa.array(found < 0))):
+            found[found < 0] = len(self.words) + np.arange(len(new))
             ids, sizes = [self.ids], []
             for at in range(0, len(new), 10_000):
                 coded = [e.ids for e in self.tokenizer.encode_batch_fast(
@@ -68,7 +69,7 @@ class WordIds:
                 ids.append(np.fromiter(chain.from_iterable(coded), np.uint16, sizes[-1].sum()))
             self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate(ids)
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
-        return pc.index_in(words, value_set=self.words).to_numpy().astype(np.int64)
+        return found
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All ids of the texts, each closed by ``END_ID``, and where each text ends.

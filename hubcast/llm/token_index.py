@@ -54,21 +54,22 @@ class WaveletMatrix(NamedTuple):
         planes, ones = [], []
         for digit in reversed(range(int(ids.max(initial=1)).bit_length())):
             bit = (ids >> digit & 1).astype(bool)
-            blocks = np.zeros((len(ids) // BLOCK + 1) * BLOCK, bool)
-            blocks[:len(ids)] = bit
-            planes.append(np.packbits(blocks, bitorder="little").tobytes())
-            counts = np.cumsum(blocks.reshape(-1, BLOCK).sum(axis=1))
-            ones.append(np.concatenate([[0], counts]).astype(np.uint32))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            packed = np.zeros((len(ids) // BLOCK + 1) * BLOCK // 8, np.uint8)
+            packed[:-(-len(ids) // 8)] = np.packbits(bit, bitorder="little")
+            planes.append(packed.tobytes())
+            counts = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1)
+            ones.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32))
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return cls(len(ids), planes, ones)
 
     def decode(self) -> np.ndarray:
         """All ids in order: from the last digit up, each row of bits puts the ids back in place."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for digit, plane in enumerate(reversed(self.planes)):
-            bit = bits_of(plane, self.size)
-            zeros, back = self.size - int(bit.sum()), np.empty_like(ids)
-            back[~bit], back[bit] = ids[:zeros], ids[zeros:] | np.uint32(1 << digit)
+            bit, back = bits_of(plane, self.size), np.empty_like(ids)
+            zeros = np.flatnonzero(~bit)
+            back[zeros], back[np.flatnonzero(bit)] = ids[:len(zeros)], ids[len(zeros):] | kind(1 << digit)
             ids = back
         return ids
 
