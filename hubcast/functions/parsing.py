@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
+DATED_PATTERN = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -13,8 +14,11 @@ def _c(c) -> Column:
 
 
 def parse_timestamp(c) -> Column:
-    """ISO-8601 text to an instant, honouring any offset; unreadable text is null."""
-    return _c(c).try_cast("timestamp")
+    """ISO-8601 text to an instant, honouring any offset; unreadable text is null.
+
+    A time without a date is unreadable: it would otherwise be taken as today's.
+    """
+    return F.when(_c(c).cast("string").rlike(DATED_PATTERN), _c(c).try_cast("timestamp"))
 
 
 def parse_date(c) -> Column:

@@ -1,14 +1,17 @@
 """Data-quality gates: one report per data set, computed in a single pass.
 
 A report row is (dataset, check, column_name, observed, passed). Column
-presence is read from the schema (no scan); the row count and every null
-count come from one aggregate, so a gate costs one action however many
-columns it checks.
+presence is read from the schema (no scan). The row count and every null
+count come from one aggregate, or are taken while the rows are written
+(``write_gated``), so that a job never reads a table again to gate it.
+``first_failure`` only says whether a stored table passes, and stops early.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, Row, functions as F
 from pyspark.sql import types as T
 
 from hubcast.schemas import Contract
@@ -59,9 +62,41 @@ def gate_report(df: DataFrame, contract: Contract) -> DataFrame:
     return out
 
 
-def check(df: DataFrame, contract: Contract) -> list:
-    """Run the gate and return its (small, bounded) report rows."""
-    return gate_report(df, contract).collect()
+def write_gated(df: DataFrame, contract: Contract, write: Callable[[DataFrame], None]) -> list[Row]:
+    """Let ``write`` store ``df`` and return its gate report, from counts taken on the way.
+
+    ``write`` must run one action over the rows that it is given.
+    """
+    present = set(df.columns)
+    checked = [c for c in contract.not_null if c in present]
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                     *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"null_{i}") for i, c in enumerate(checked)]))
+    found = seen.get
+    nulls = {c: found[f"null_{i}"] for i, c in enumerate(checked)}
+    line = Row(*REPORT_SCHEMA.names)
+    return ([line(contract.dataset, "columns", c, int(c in present), c in present) for c in contract.required]
+            + [line(contract.dataset, "min_rows", "*", found["rows"], found["rows"] >= contract.min_rows)]
+            + [line(contract.dataset, "not_null", c, nulls.get(c), nulls.get(c) == 0) for c in contract.not_null])
+
+
+def first_failure(stored: DataFrame, contract: Contract) -> tuple[str | None, str | None]:
+    """The first check that ``stored`` fails and its column, or two nulls if it passes.
+
+    Each check reads no more rows than it needs: the row count stops at the
+    least number of rows, a null check at the first null, and nothing after a
+    failure is looked at. ``stored`` should be a table, from which a check
+    reads one column; a plan would be computed again for every check.
+    """
+    for column in contract.required:
+        if column not in stored.columns:
+            return "columns", column
+    if stored.limit(contract.min_rows).count() < contract.min_rows:
+        return "min_rows", None
+    for column in contract.not_null:
+        if not stored.where(F.col(f"`{column}`").isNull()).isEmpty():
+            return "not_null", column
+    return None, None
 
 
 def raise_on_failure(report_rows: list, dataset: str) -> None:
@@ -77,15 +112,13 @@ def raise_on_failure(report_rows: list, dataset: str) -> None:
         raise GateFailed(f"{dataset}: a null in the {r['column_name']} column")
 
 
-def promote(spark: SparkSession, silver: DataFrame, gold_table: str, contract: Contract,
-            fmt: str = "parquet") -> list:
-    """Gate ``silver`` and, only if every check passes, replace ``gold_table``.
+def promote(silver: DataFrame, report: list, gold_table: str, contract: Contract, fmt: str = "parquet") -> list:
+    """Replace ``gold_table`` with ``silver`` if every check in its ``report`` passed.
 
     On failure raise ``GateFailed`` and leave the old gold table untouched.
     Returns the report rows.
     """
     from hubcast.sources.tables import write_snapshot
-    report = check(silver, contract)
     raise_on_failure(report, contract.dataset)
     write_snapshot(silver, gold_table, fmt)
     return report

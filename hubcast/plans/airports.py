@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.functions.labels import correct_values
 from hubcast.operators.firsts import asc, first_per_key
-from hubcast.operators.quality import promote
+from hubcast.operators.quality import promote, write_gated
 from hubcast.schemas import AIRPORT_COLUMNS, AIRPORT_FIELDS, AIRPORTS_CONTRACT
 from hubcast.session import read_table
 from hubcast.sources.airports import parse_report, read_airport_lines as parse_lines
@@ -65,9 +65,9 @@ def run_airport_refresh(spark: SparkSession, root: str, prefix: str = "airport_d
     names = layer_names(prefix)
     write_snapshot(read_airport_lines(spark, root), f"{names['raw']}.geocode_raw", fmt)
     raw = spark.table(f"{names['raw']}.geocode_raw")
-    write_snapshot(airport_dimension(raw), f"{names['silver']}.geocode_silver", fmt)
-    silver = spark.table(f"{names['silver']}.geocode_silver")
-    return promote(spark, silver, f"{names['gold']}.geocode_gold", AIRPORTS_CONTRACT, fmt)
+    silver = f"{names['silver']}.geocode_silver"
+    report = write_gated(airport_dimension(raw), AIRPORTS_CONTRACT, lambda rows: write_snapshot(rows, silver, fmt))
+    return promote(spark.table(silver), report, f"{names['gold']}.geocode_gold", AIRPORTS_CONTRACT, fmt)
 
 
 def airport_code_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ arrivals    the hub's inbound flights, one row per UUID, with origin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hubcast.functions.keys import flight_uuid
 from hubcast.functions.labels import (arrival_status, departure_status, fill_unassigned,
@@ -88,15 +88,32 @@ def current_status(bronze_rows: DataFrame, hub: str = HUB) -> DataFrame:
     One aggregate: the newest row (ties by smallest uuid, then record_id) and
     the count come out of the same partial/final aggregation.
     """
+    return with_direction(newest_observation(bronze_rows), hub)
+
+
+def newest_observation(bronze_rows: DataFrame) -> DataFrame:
+    """Each flight's newest row, and how many rows it has as ``observations``."""
     rows = (bronze_rows
             .where(F.col("flight_iata").isNotNull())
             .select("flight_iata", parse_date("flight_date").alias("flight_date"),
                     "uploaded_timestamp", "uuid", "record_id", "flight_status",
                     "departure_delay", "arrival_delay", "departure_iata", "arrival_iata")
             .where(F.col("flight_date").isNotNull()))
-    picked = first_per_key(rows, ["flight_iata", "flight_date"],
-                           [desc("uploaded_timestamp"), asc("uuid"), asc("record_id")],
-                           extra={"observations": F.count(F.lit(1))})
+    return _newest(rows, F.count(F.lit(1)))
+
+
+def merge_newest(found: DataFrame) -> DataFrame:
+    """Results of ``newest_observation`` over parts of the rows, merged into one."""
+    return _newest(found.withColumnRenamed("observations", "counted"), F.sum("counted")).drop("counted")
+
+
+def _newest(rows: DataFrame, observations: Column) -> DataFrame:
+    return first_per_key(rows, ["flight_iata", "flight_date"],
+                         [desc("uploaded_timestamp"), asc("uuid"), asc("record_id")],
+                         extra={"observations": observations})
+
+
+def with_direction(picked: DataFrame, hub: str = HUB) -> DataFrame:
     direction = (F.when(F.col("departure_iata") == hub, F.lit("outbound"))
                  .when(F.col("arrival_iata") == hub, F.lit("inbound")))
     return picked.select(

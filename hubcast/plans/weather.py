@@ -14,7 +14,7 @@ from hubcast.functions.labels import boolean_label
 from hubcast.functions.parsing import parse_timestamp, wind_mph
 from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.operators.ordering import number_rows
-from hubcast.operators.quality import promote
+from hubcast.operators.quality import promote, write_gated
 from hubcast.schemas import HOURLY_CONTRACT, WEEKLY_CONTRACT
 from hubcast.session import HUB, read_table
 from hubcast.sources.tables import ensure_layers, layer_names, write_snapshot
@@ -82,10 +82,10 @@ def run_forecast_refresh(spark: SparkSession, periods: DataFrame, prefix: str =
     reports, failure = {}, None
     for build, table, contract in ((weekly_forecast, "weather", WEEKLY_CONTRACT),
                                    (hourly_forecast, "weather_hourly", HOURLY_CONTRACT)):
-        write_snapshot(build(periods), f"{names['silver']}.{table}_silver", fmt)
-        silver = spark.table(f"{names['silver']}.{table}_silver")
+        silver = f"{names['silver']}.{table}_silver"
+        report = write_gated(build(periods), contract, lambda rows: write_snapshot(rows, silver, fmt))
         try:
-            reports[contract.dataset] = promote(spark, silver, f"{names['gold']}.{table}_gold",
+            reports[contract.dataset] = promote(spark.table(silver), report, f"{names['gold']}.{table}_gold",
                                                 contract, fmt)
         except ValueError as exc:
             failure = failure or exc

@@ -67,6 +67,31 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+#: Folders of rows that this process wrote. Nothing else is ever removed.
+_written: set[str] = set()
+
+
+def wrote(folder: str) -> str:
+    """Note that this process makes ``folder``, which allows ``remove_own`` to remove it."""
+    _written.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove ``folder`` if this process wrote it; any other folder stays."""
+    if folder not in _written:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _written.discard(folder)
+    return True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the context a reliable checkpoint folder if the cluster named none."""
     sc = spark.sparkContext

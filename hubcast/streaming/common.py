@@ -1,34 +1,36 @@
-"""Stream sources, run helpers and the partition-merge operators."""
+"""Stream sources and helpers to run streams and write their partitions."""
 
 from __future__ import annotations
 
 import json
-import os
 import zlib
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubcast.session import ensure_utc, spread, table_path
+from hubcast.session import ensure_utc, table_path
 from hubcast.sources.tables import read_parquet_or_empty
 
 
-def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                 archive: str | None = None) -> DataFrame:
     """Read landed table ``name`` as a stream of new files.
 
-    The table may be one Parquet file or a folder of them; new files that
-    land beside it are picked up by later triggers.
+    The table may be one Parquet file or a folder of them, into which new
+    files land. Nothing beside it is read. With ``archive`` (a folder outside
+    the table), files are moved there once a later batch has begun, so that
+    the landing folder stays small.
     """
     ensure_utc(spark)
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path + "*")
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    # A stream takes a single file only by a pattern; this one fits no other name.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 #: A batch id is the stream's own number shifted by so many bits, plus the batch's number.
@@ -71,18 +73,13 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "
         raise q.exception()
 
 
-def _in(col: str, values: list):
+def in_partitions(col: str, values: list):
     """Partition filter; a null partition value matches null rows."""
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(present) if present else F.lit(False)
     return cond | F.col(col).isNull() if len(present) < len(values) else cond
 
 
-def _ordered_values(values) -> list:
-    """Distinct partition values, nulls last."""
-    return sorted(set(values), key=lambda v: (v is None, v if v is not None else 0))
-
-
 def touched_values(df: DataFrame, col: str) -> list:
     """Distinct partition values present in a batch (a handful per batch)."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -126,86 +123,3 @@ def replace_partitions(rows: DataFrame, path: str, part_col: str, staging: str,
     staged = spark.read.schema(rows.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
-
-
-def merge_by_key(batch: DataFrame, path: str, part_col: str, dedupe: Callable[[DataFrame], DataFrame],
-                 staging: str) -> list:
-    """Upsert ``batch`` into the table at ``path`` partitioned by ``part_col``.
-
-    For the partitions the batch touches, the existing rows and the batch
-    are merged by ``dedupe`` (one survivor per key under a total order), so
-    the result does not depend on batch split, arrival order or replays.
-    Returns the touched partition values.
-    """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = touched_values(batch, part_col)
-        if not parts:
-            return parts
-        existing = read_parquet_or_empty(batch.sparkSession, path, batch.schema).where(
-            _in(part_col, parts))
-        merged = dedupe(existing.unionByName(batch.select(*existing.columns)))
-        replace_partitions(merged, path, part_col, staging, len(parts))
-        return parts
-    finally:
-        batch.unpersist()
-
-
-class IncrementalView:
-    """A table kept equal to ``view(history)`` as new input rows stream in.
-
-    ``history`` stores each batch's rows (partitioned by ``part_col`` and the
-    batch id, so a replay rewrites the same folder). After each batch the
-    view partitions that the touched history partitions can affect are
-    recomputed from history, de-duplicated on ``id_col`` (or kept whole when
-    ``id_col`` is None, for views that count copies), and replaced.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, id_col: str | None, part_col: str,
-                 view: Callable[[DataFrame], DataFrame], view_part_col: str,
-                 affected: Callable[[list], list] | None = None,
-                 needed: Callable[[list], list] | None = None):
-        self.spark = spark
-        self.history_path = os.path.join(folder, "history")
-        self.view_path = os.path.join(folder, "view")
-        self.staging = os.path.join(folder, "staging")
-        self.id_col, self.part_col = id_col, part_col
-        self.view, self.view_part_col = view, view_part_col
-        self.affected = affected or (lambda parts: parts)
-        self.needed = needed or (lambda parts: parts)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch)
-        if self.id_col:
-            rows = rows.dropDuplicates([self.id_col])
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _merge(self, rows: DataFrame, batch_id: int) -> None:
-        parts = touched_values(rows, self.part_col)
-        if not parts:
-            return
-        stored = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (cluster_for_write(stored, [self.part_col], len(parts)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part_col, "batch_id").parquet(self.history_path))
-        view_parts = _ordered_values(self.affected(parts))
-        read_parts = _ordered_values(self.needed(view_parts))
-        history = (self.spark.read.schema(stored.schema).parquet(self.history_path)
-                   .where(_in(self.part_col, read_parts)))
-        if self.id_col:
-            history = history.dropDuplicates([self.id_col])
-        else:  # copies count, and a new stream reads all input again
-            history = history.where(F.shiftright("batch_id", BATCH_BITS) == batch_id >> BATCH_BITS)
-        history = history.drop("batch_id")
-        fresh = self.view(history).where(_in(self.view_part_col, view_parts))
-        replace_partitions(fresh, self.view_path, self.view_part_col,
-                           os.path.join(self.staging, f"batch={batch_id}"), len(view_parts))
-
-    def result(self, input_schema) -> DataFrame:
-        """The view as stored; before any input, the view of no rows."""
-        empty = self.view(self.spark.createDataFrame([], input_schema))
-        return read_parquet_or_empty(self.spark, self.view_path, empty.schema)

@@ -1,114 +1,98 @@
 """Continuous monitors over landed records and responses.
 
-Each monitor states its final result as a batch view of all input seen so
-far. Input rows are kept once per id in a history partitioned by time or
-flight date; after every micro-batch only the view partitions the batch can
-affect are recomputed, so late rows count exactly once, in the right place.
+Each monitor equals a batch view of all input seen so far. A batch adds only
+what its own new rows say (``partials.RunningView``): late rows count exactly
+once, in the right place, and no batch reads the rows of earlier ones again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from hubcast.functions.parsing import parse_date
 from hubcast.plans.flight_stats import status_runs
 from hubcast.session import HUB, fresh_folder
-from hubcast.streaming.common import IncrementalView, run_to_end, stream_table
+from hubcast.streaming.common import run_to_end, stream_table
+from hubcast.streaming.partials import RunningView
 
-DAY = dt.timedelta(days=1)
+#: Folders for flights whose date text does not read as a date.
+UNDATED = 8
 
 
-def _day(ts):
-    """The UTC day of an instant: the partition unit of the window monitors."""
-    return F.to_date(ts)
-
-
-def _run_view(spark: SparkSession, root: str, table: str, label: str, prepare, id_col: str,
-              part_col: str, view, view_part_col: str, affected=None, needed=None,
-              folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def _run_view(spark: SparkSession, root: str, table: str, label: str, prepare, partial, combine, finish,
+              id_col: str | None = None, folder: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a monitor until caught up; ``folder`` keeps its state across restarts."""
     folder = folder or fresh_folder(spark, label)
-    iv = IncrementalView(spark, folder, id_col, part_col, view, view_part_col, affected, needed)
+    checkpoint = os.path.join(folder, "checkpoint")
+    view = RunningView(spark, folder, partial, combine, finish, "part", id_col)
     stream = prepare(stream_table(spark, root, table, max_files_per_trigger))
-    run_to_end(stream, iv.handle, os.path.join(folder, "checkpoint"))
-    return iv.result(stream.schema).drop(view_part_col)
+    run_to_end(stream, view.handle, checkpoint)
+    return view.result(stream.schema, checkpoint)
 
 
 # --- windowed counts ----------------------------------------------------------
 
+def _run_counts(spark: SparkSession, root: str, table: str, label: str, prepare, window: Column,
+                keys: list[str], counts: dict[str, str], id_col: str, columns: list, **options) -> DataFrame:
+    """Counts per window of fetch time and ``keys``, each id counted once.
+
+    Stored per day of the fetch; a window over midnight is added up at the end.
+    """
+    by = ["w", *keys]
+
+    def total(partials: DataFrame, *more: str) -> DataFrame:
+        return partials.groupBy(*by, *more).agg(*[F.sum(c).alias(c) for c in counts])
+
+    return _run_view(
+        spark, root, table, label, lambda s: prepare(s).withColumn("part", F.to_date("fetched_at")),
+        lambda rows: rows.groupBy(window.alias("w"), *keys, "part").agg(*[F.expr(c).alias(n) for n, c in counts.items()]),
+        lambda partials: total(partials, "part"), lambda partials: total(partials).select(*columns), id_col, **options)
+
+
 def _outbound(records: DataFrame, hub: str) -> DataFrame:
     return (records.where(F.col("departure.iata") == hub)
             .select("record_id", "fetched_at", F.col("airline.iata").alias("airline_iata"),
-                    F.col("departure.delay").alias("delay"))
-            .withColumn("day", _day("fetched_at")))
+                    F.col("departure.delay").alias("delay")))
 
 
-def delayed_departure_windows(history: DataFrame, minutes: int = 15) -> DataFrame:
-    """Outbound observations and delayed ones per tumbling window of fetch time."""
-    w = F.window("fetched_at", f"{minutes} minutes")
-    return (history.groupBy(w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("observations"),
-                 F.count_if(F.col("delay") > 0).alias("delayed"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "observations", "delayed", _day(F.col("w.start")).alias("day")))
+DELAYED = {"observations": "count(1)", "delayed": "count_if(delay > 0)"}
 
 
 def stream_delayed_departures_windowed(spark: SparkSession, root: str, hub: str = HUB,
                                        folder: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Outbound hub observations and delayed ones per 15-minute window, continuously."""
-    return _run_view(spark, root, "flight_records", "delayed_windows",
-                     lambda s: _outbound(s, hub), "record_id", "day",
-                     delayed_departure_windows, "day", folder=folder,
-                     max_files_per_trigger=max_files_per_trigger)
-
-
-def airline_sliding_windows(history: DataFrame) -> DataFrame:
-    """Per airline, observations and delayed ones in 1-hour windows every 15 minutes."""
-    w = F.window("fetched_at", "1 hour", "15 minutes")
-    return (history.groupBy(w.alias("w"), "airline_iata")
-            .agg(F.count(F.lit(1)).alias("observations"),
-                 F.count_if(F.col("delay") > 0).alias("delayed"))
-            .select(F.col("w.start").alias("window_start"), "airline_iata", "observations",
-                    "delayed", _day(F.col("w.start")).alias("day")))
+    return _run_counts(
+        spark, root, "flight_records", "delayed_windows", lambda s: _outbound(s, hub),
+        F.window("fetched_at", "15 minutes"), [], DELAYED, "record_id",
+        [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "observations", "delayed"],
+        folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_airline_delay_sliding(spark: SparkSession, root: str, hub: str = HUB,
                                  folder: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per airline, outbound observations in sliding one-hour windows, continuously.
-
-    A row fetched on day d lies in windows starting on days d-1 (after 23:00)
-    and d, and a window starting on day v reads rows of days v and v+1.
-    """
-    return _run_view(spark, root, "flight_records", "airline_sliding",
-                     lambda s: _outbound(s, hub), "record_id", "day",
-                     airline_sliding_windows, "day",
-                     affected=lambda ds: [x for d in ds if d is not None for x in (d - DAY, d)],
-                     needed=lambda vs: [x for v in vs for x in (v, v + DAY)],
-                     folder=folder, max_files_per_trigger=max_files_per_trigger)
-
-
-def request_windows(history: DataFrame, minutes: int = 10) -> DataFrame:
-    w = F.window("fetched_at", f"{minutes} minutes")
-    return (history.groupBy(w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_if(F.col("http_status") != 200).alias("failed"),
-                 F.count_if(F.col("http_status") == 429).alias("rate_limited"))
-            .select(F.col("w.start").alias("window_start"), "requests", "failed",
-                    "rate_limited", _day(F.col("w.start")).alias("day")))
+    """Per airline, outbound observations in sliding one-hour windows, continuously."""
+    return _run_counts(
+        spark, root, "flight_records", "airline_sliding", lambda s: _outbound(s, hub),
+        F.window("fetched_at", "1 hour", "15 minutes"), ["airline_iata"], DELAYED, "record_id",
+        [F.col("w.start").alias("window_start"), "airline_iata", "observations", "delayed"],
+        folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_request_failures(spark: SparkSession, root: str, folder: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight API requests, failures and rate limits per 10-minute window, continuously."""
-    return _run_view(spark, root, "flight_responses", "request_windows",
-                     lambda s: s.select("response_id", "fetched_at", "http_status")
-                     .withColumn("day", _day("fetched_at")),
-                     "response_id", "day", request_windows, "day", folder=folder,
-                     max_files_per_trigger=max_files_per_trigger)
+    return _run_counts(
+        spark, root, "flight_responses", "request_windows",
+        lambda s: s.select("response_id", "fetched_at", "http_status"), F.window("fetched_at", "10 minutes"), [],
+        {"requests": "count(1)", "failed": "count_if(http_status <> 200)",
+         "rate_limited": "count_if(http_status = 429)"}, "response_id",
+        [F.col("w.start").alias("window_start"), "requests", "failed", "rate_limited"],
+        folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 # --- copies and change events -------------------------------------------------
@@ -118,23 +102,19 @@ def stream_flight_dedupe(spark: SparkSession, root: str, folder: str | None = No
     """One row per landed record id, whichever copy arrives first, continuously."""
     def prepare(s):
         return (s.select("record_id", "fetched_at", F.col("flight.iata").alias("flight_iata"),
-                         "flight_date", "flight_status")
-                .withColumn("fetch_day", F.to_date("fetched_at")))
-    return _run_view(spark, root, "flight_records", "flight_dedupe", prepare, "record_id",
-                     "fetch_day", lambda h: h, "fetch_day", folder=folder,
-                     max_files_per_trigger=max_files_per_trigger)
+                         "flight_date", "flight_status").withColumn("part", F.to_date("fetched_at")))
 
+    def same(rows):
+        return rows
 
-def _folder(column: str):
-    """Partition value for a text: never empty, which a partition would store as null."""
-    return F.concat(F.lit("="), F.col(column))
+    return _run_view(spark, root, "flight_records", "flight_dedupe", prepare, same, same,
+                     lambda rows: rows.drop("part"), "record_id", folder, max_files_per_trigger)
 
 
-def _status_rows(s: DataFrame) -> DataFrame:
-    return (s.select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
-                     F.col("fetched_at").alias("uploaded_timestamp"), "flight_status",
-                     _folder("flight_date").alias("day"))
-            .where(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull()))
+def date_folder(column: str) -> Column:
+    """Partition value of a flight date text: the date it reads as, or one of a few for all other texts."""
+    other = F.format_string("other-%d", F.pmod(F.xxhash64(column), F.lit(UNDATED)))
+    return F.coalesce(parse_date(column).cast("string"), other)
 
 
 def status_changes(history: DataFrame) -> DataFrame:
@@ -149,11 +129,22 @@ def status_changes(history: DataFrame) -> DataFrame:
 
 def stream_status_changes(spark: SparkSession, root: str, folder: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """An event each time a flight's observed raw status changes, continuously."""
-    return _run_view(spark, root, "flight_records", "status_changes", _status_rows,
-                     "record_id", "day",
-                     lambda h: status_changes(h).withColumn("part", _folder("flight_date")),
-                     "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
+    """An event each time a flight's observed raw status changes, continuously.
+
+    Batches store one row for each flight, fetch time and status.
+    """
+    def prepare(s):
+        return (s.select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
+                         F.col("fetched_at").alias("uploaded_timestamp"), "flight_status")
+                .where(F.col("flight_iata").isNotNull() & F.col("flight_date").isNotNull())
+                .withColumn("part", date_folder("flight_date")))
+
+    def seen(rows):
+        return (rows.groupBy("flight_iata", "flight_date", "uploaded_timestamp", "flight_status", "part")
+                .agg(F.min("record_id").alias("record_id")))
+
+    return _run_view(spark, root, "flight_records", "status_changes", prepare, seen, seen, status_changes,
+                     folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 def gate_changes(history: DataFrame) -> DataFrame:
@@ -190,11 +181,14 @@ def stream_gate_changes(spark: SparkSession, root: str, hub: str = HUB,
                         & F.col("flight_date").isNotNull()
                         & F.col("arrival.gate").isNotNull() & (F.col("arrival.gate") != ""))
                 .select("record_id", F.col("flight.iata").alias("flight_iata"), "flight_date",
-                        "fetched_at", F.col("arrival.gate").alias("gate"), _folder("flight_date").alias("day")))
-    return _run_view(spark, root, "flight_records", "gate_changes", prepare, "record_id",
-                     "day",
-                     lambda h: gate_changes(h).withColumn("part", _folder("flight_date")),
-                     "part", folder=folder, max_files_per_trigger=max_files_per_trigger)
+                        "fetched_at", F.col("arrival.gate").alias("gate"))
+                .withColumn("part", date_folder("flight_date")))
+
+    def once(rows):
+        return rows.dropDuplicates(["record_id"])
+
+    return _run_view(spark, root, "flight_records", "gate_changes", prepare, once, once, gate_changes,
+                     folder=folder, max_files_per_trigger=max_files_per_trigger)
 
 
 # --- expected rows as DuckDB SQL, an independent statement used by the tests ---

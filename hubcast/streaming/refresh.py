@@ -2,9 +2,13 @@
 
 Flights refresh every minute and weather every hour. Each micro-batch of
 landed responses is one refresh: bronze and silver are replaced, each data
-set is gated, gold is replaced only when its gate passes, and promoted
+set is gated by counts taken while its silver rows are written, and promoted
 flight rows are merged into the cumulative upsert targets. Every refresh
 appends one line per data set to a run log, which is what these jobs return.
+
+Gold tables are catalog tables. New rows are written beside the old ones and
+published by one change in the catalog, so a refresh that fails half way
+leaves the old gold readable, and one that is repeated publishes once.
 """
 
 from __future__ import annotations
@@ -15,17 +19,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from hubcast.operators.quality import check
+from hubcast.operators.quality import write_gated
 from hubcast.plans.airports import airport_lookup_table
 from hubcast.plans.flights import arrivals, dedupe_arrivals, dedupe_departures, departures
 from hubcast.plans.ingest import (flight_response_failures, flight_rows, forecast_failures,
                                    period_rows, point_failures)
 from hubcast.plans.weather import hourly_forecast, weekly_forecast
 from hubcast.schemas import (ARRIVALS_CONTRACT, DEPARTURES_CONTRACT, HOURLY_CONTRACT,
-                             WEEKLY_CONTRACT)
+                             WEEKLY_CONTRACT, Contract)
 from hubcast.session import fresh_folder, read_table, spread
-from hubcast.sources.tables import read_parquet_or_empty
-from hubcast.streaming.common import merge_by_key, run, run_to_end, stream_table
+from hubcast.sources.tables import read_parquet_or_empty, write_snapshot
+from hubcast.streaming.common import run, run_to_end, stream_table
+from hubcast.streaming.merges import MergedTable, default_name
 
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -45,10 +50,18 @@ def _first_failure(report: list) -> str | None:
 
 
 class Refresh:
-    """Shared bookkeeping: table paths under one folder and the run log."""
+    """Shared bookkeeping: table paths under one folder, gold tables by name and the run log.
+
+    Gold tables are named ``<prefix>_<data set>_gold``; without a ``prefix``
+    it follows from the folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str | None = None):
         self.spark, self.folder = spark, folder
+        self.prefix = prefix or default_name("refresh", folder)
+
+    def gold(self, name: str) -> str:
+        return f"{self.prefix}_{name}_gold"
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.folder, *parts)
@@ -65,22 +78,23 @@ class Refresh:
         return (read_parquet_or_empty(self.spark, self.path("run_log"), LOG_SCHEMA)
                 .select(*LOG_SCHEMA.names))
 
-    def gate_and_promote(self, silver_parts: tuple, gold_parts: tuple, contract) -> tuple:
-        silver = self.spark.read.parquet(self.path(*silver_parts))
-        report = check(silver, contract)
+    def gate_and_promote(self, rows: DataFrame, name: str, contract: Contract, batch_id: int) -> tuple:
+        """Write silver, counting for the gate on the way, and publish gold if it passes."""
+        report = write_gated(rows, contract, lambda seen: self.replace(seen, "silver", name))
         reason = _first_failure(report)
-        rows = next(r["observed"] for r in report if r["check"] == "min_rows")
         if reason is None:
-            self.replace(silver, *gold_parts)
-        return rows, reason is None, reason
+            write_snapshot(self.spark.read.parquet(self.path("silver", name)), self.gold(name), batch=batch_id)
+        return next(r["observed"] for r in report if r["check"] == "min_rows"), reason is None, reason
 
 
 class FlightRefresh(Refresh):
     """One flight refresh per micro-batch of landed flight API responses."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, folder: str, prefix: str | None = None):
+        super().__init__(spark, folder, prefix)
         self.airports = airport_lookup_table(spark, root)
+        self.current = {name: MergedTable(spark, f"{self.prefix}_{name}_current", self.path("current", name))
+                        for name in ("departures", "arrivals")}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,16 +110,12 @@ class FlightRefresh(Refresh):
         failed = flight_response_failures(batch).count()
         self.replace(flight_rows(batch), "bronze", "flights")
         bronze = self.spark.read.parquet(self.path("bronze", "flights"))
-        self.replace(departures(bronze, self.airports), "silver", "departures")
-        self.replace(arrivals(bronze, self.airports), "silver", "arrivals")
         lines = []
-        dep = self.gate_and_promote(("silver", "departures"), ("gold", "departures"),
-                                    DEPARTURES_CONTRACT)
+        dep = self.gate_and_promote(departures(bronze, self.airports), "departures", DEPARTURES_CONTRACT, batch_id)
         lines.append(("departures", responses, failed) + dep)
         if dep[1]:
             self._merge("departures", dedupe_departures, batch_id)
-            arr = self.gate_and_promote(("silver", "arrivals"), ("gold", "arrivals"),
-                                        ARRIVALS_CONTRACT)
+            arr = self.gate_and_promote(arrivals(bronze, self.airports), "arrivals", ARRIVALS_CONTRACT, batch_id)
             if arr[1]:
                 self._merge("arrivals", dedupe_arrivals, batch_id)
         else:
@@ -118,10 +128,9 @@ class FlightRefresh(Refresh):
         cumulative table. The feed keeps every promoted snapshot (a gold table
         replaced between two reads would otherwise be missed by a reader that
         streams it); its batch folder is rewritten on replay."""
-        gold = self.spark.read.parquet(self.path("gold", name))
+        gold = self.spark.table(self.gold(name))
         gold.write.mode("overwrite").parquet(self.path("feed", name, f"batch_id={batch_id}"))
-        merge_by_key(gold, self.path("current", name), "flight_date", dedupe,
-                     self.path("staging", name, f"batch={batch_id}"))
+        self.current[name].merge(gold, dedupe, batch_id)
 
 
 class WeatherRefresh(Refresh):
@@ -132,8 +141,9 @@ class WeatherRefresh(Refresh):
     request) and how many links are known.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, points: DataFrame | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, points: DataFrame | None = None,
+                 prefix: str | None = None):
+        super().__init__(spark, folder, prefix)
         self.points = points
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -159,17 +169,16 @@ class WeatherRefresh(Refresh):
             landed = (self.spark.read.parquet(self.path("bronze", kind))
                       .withColumn("kind", F.lit(kind))
                       .withColumnRenamed("uploaded_timestamp", "fetched_at"))
-            self.replace(build(landed), "silver", kind)
             lines.append((f"{kind}_forecast", responses, 0)
-                         + self.gate_and_promote(("silver", kind), ("gold", kind), contract))
+                         + self.gate_and_promote(build(landed), kind, contract, batch_id))
         if lines:
             self.log(batch_id, lines)
 
 
 def run_flight_refresh(spark: SparkSession, root: str, folder: str, checkpoint: str,
-                       available_now: bool = True, interval: str = "1 minute"):
-    """Start the flight refresh over landed responses (every ``interval``)."""
-    job = FlightRefresh(spark, root, folder)
+                       available_now: bool = True, interval: str = "1 minute", prefix: str | None = None):
+    """Start the flight refresh over landed responses (every ``interval``); ``prefix`` names the gold tables."""
+    job = FlightRefresh(spark, root, folder, prefix)
     stream = stream_table(spark, root, "flight_responses")
     if available_now:
         run_to_end(stream, job.handle, checkpoint)
@@ -178,9 +187,9 @@ def run_flight_refresh(spark: SparkSession, root: str, folder: str, checkpoint:
 
 
 def run_weather_refresh(spark: SparkSession, root: str, folder: str, checkpoint: str,
-                        available_now: bool = True, interval: str = "1 hour"):
+                        available_now: bool = True, interval: str = "1 hour", prefix: str | None = None):
     """Start the weather refresh over landed forecast responses (every ``interval``)."""
-    job = WeatherRefresh(spark, folder, read_table(spark, root, "point_responses"))
+    job = WeatherRefresh(spark, folder, read_table(spark, root, "point_responses"), prefix)
     stream = stream_table(spark, root, "forecast_responses")
     if available_now:
         run_to_end(stream, job.handle, checkpoint)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import os
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hubcast.functions.parsing import parse_date, parse_timestamp
+from hubcast.functions.parsing import parse_timestamp
 from hubcast.operators.firsts import asc, desc, first_per_key
 from hubcast.plans.airports import airport_lookup_table
-from hubcast.plans.flights import (arrivals, bronze, current_status, dedupe_arrivals,
-                                   dedupe_departures, departures)
+from hubcast.plans.flights import (arrivals, bronze, dedupe_arrivals, dedupe_departures, departures,
+                                   merge_newest, newest_observation, with_direction)
 from hubcast.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS, FLIGHT_RECORD
 from hubcast.session import fresh_folder, spread
-from hubcast.sources.tables import read_parquet_or_empty, tag_table
-from hubcast.streaming.common import IncrementalView, merge_by_key, run_to_end, stream_table
+from hubcast.sources.tables import tag_table
+from hubcast.streaming.common import run_to_end, stream_table
+from hubcast.streaming.merges import MergedTable, default_name
+from hubcast.streaming.partials import RunningView
 
 GOLD_COMMENT = {
     "departures": "Hub departures, one row per flight key, upserted from each refresh",
@@ -26,38 +27,34 @@ GOLD_COMMENT = {
 class FlightUpsert:
     """foreachBatch handler: batch records to departures or arrivals, merged on uuid.
 
-    The target is partitioned by flight_date, which is part of the key, so a
+    The table is partitioned by flight_date, which is part of the key, so a
     key never changes partition and each batch rewrites only its dates.
     """
 
     def __init__(self, spark: SparkSession, airports: DataFrame, target: str, kind: str,
                  table: str | None = None):
-        self.spark, self.airports, self.target, self.kind = spark, airports, target, kind
-        self.table = table
+        self.spark, self.airports, self.kind = spark, airports, kind
         self.build = departures if kind == "departures" else arrivals
         self.dedupe = dedupe_departures if kind == "departures" else dedupe_arrivals
         self.columns = DEPARTURE_COLUMNS if kind == "departures" else ARRIVAL_COLUMNS
+        self.target = MergedTable(spark, table or default_name(f"{kind}_current", target), target)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.build(bronze(spread(batch)), self.airports)
-        parts = merge_by_key(rows, self.target, "flight_date", self.dedupe,
-                             os.path.join(self.target + "_staging", f"batch={batch_id}"))
-        if parts and self.table:
-            self.register()
+        self.register()
+        self.target.merge(self.build(bronze(spread(batch)), self.airports), self.dedupe, batch_id)
 
     def register(self) -> None:
-        """Expose the target as a catalog table tagged as gold (once), see new dates."""
-        if not self.spark.catalog.tableExists(self.table):
-            self.spark.sql(f"CREATE TABLE {self.table} USING parquet LOCATION '{self.target}'")
-            tag_table(self.spark, self.table, GOLD_COMMENT[self.kind], {"quality": "gold"})
-        self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
+        """Create the table if it is absent, tagged as gold."""
+        if not self.spark.catalog.tableExists(self.target.table):
+            records = self.spark.createDataFrame([], "record_id bigint, fetched_at timestamp").select(
+                "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields])
+            self.target.create(self.build(bronze(records), self.airports).schema)
+            tag_table(self.spark, self.target.table, GOLD_COMMENT[self.kind], {"quality": "gold"})
 
     def result(self) -> DataFrame:
         """The table as stored; no rows before the first flight of its kind."""
-        records = self.spark.createDataFrame([], "record_id bigint, fetched_at timestamp").select(
-            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_RECORD.fields])
-        empty = self.build(bronze(records), self.airports)
-        return read_parquet_or_empty(self.spark, self.target, empty.schema).select(*self.columns)
+        self.register()
+        return self.target.rows().select(*self.columns)
 
 
 def stream_flight_upsert(spark: SparkSession, root: str, kind: str, target: str,
@@ -84,22 +81,21 @@ def stream_feed_upsert(spark: SparkSession, feed: str, kind: str, target: str,
     dedupe = dedupe_departures if kind == "departures" else dedupe_arrivals
     schema = spark.read.parquet(feed).select(*columns).schema
 
+    table = MergedTable(spark, default_name(f"{kind}_fed", target), target)
+    table.create(schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.select(*columns), target, "flight_date", dedupe,
-                     os.path.join(target + "_staging", f"batch={batch_id}"))
+        table.merge(batch.select(*columns), dedupe, batch_id)
 
-    stream = spark.readStream.schema(schema).parquet(feed)
-    run_to_end(stream, handle, checkpoint)
-    return spark.read.parquet(target).select(*columns)
+    run_to_end(spark.readStream.schema(schema).parquet(feed), handle, checkpoint)
+    return table.rows().select(*columns)
 
 
 def _upsert_query(spark: SparkSession, root: str, kind: str, folder: str | None,
                   max_files_per_trigger: int | None) -> DataFrame:
     folder = folder or fresh_folder(spark, f"{kind}_upsert")
-    table = f"{kind}_gold_stream_{zlib.crc32(folder.encode())}"
-    job = stream_flight_upsert(spark, root, kind, os.path.join(folder, "target"),
-                               os.path.join(folder, "checkpoint"), table, max_files_per_trigger)
-    return job.result()
+    return stream_flight_upsert(spark, root, kind, os.path.join(folder, "target"), os.path.join(folder, "checkpoint"),
+                                max_files_per_trigger=max_files_per_trigger).result()
 
 
 def departures_stream_upsert(spark: SparkSession, root: str, folder: str | None = None,
@@ -124,19 +120,16 @@ def stream_current_flights(spark: SparkSession, root: str, folder: str | None =
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current state of every flight as records stream in.
 
-    Each batch's bronze rows are kept per flight date (copies included, since
-    observations count them); the flight dates a batch touches are
-    recomputed with the batch definition, so a late record lands in the
-    right flight and a replay changes nothing.
+    Each batch stores the newest observation of the flights in it and how
+    often they were seen, copies included. A late record lands in the right
+    flight, and a batch that comes again changes nothing.
     """
     folder = folder or fresh_folder(spark, "current_flights")
-    view = IncrementalView(spark, folder, None, "part",
-                           lambda h: current_status(h).withColumn(
-                               "part", F.col("flight_date").cast("string")), "part")
-    rows = (bronze(stream_table(spark, root, "flight_records", max_files_per_trigger))
-            .withColumn("part", parse_date("flight_date").cast("string")))
-    run_to_end(rows, view.handle, os.path.join(folder, "checkpoint"))
-    return view.result(rows.schema).drop("part")
+    checkpoint = os.path.join(folder, "checkpoint")
+    view = RunningView(spark, folder, newest_observation, merge_newest, with_direction, "flight_date")
+    rows = bronze(stream_table(spark, root, "flight_records", max_files_per_trigger))
+    run_to_end(rows, view.handle, checkpoint)
+    return view.result(rows.schema, checkpoint)
 
 
 # --- newest forecast ----------------------------------------------------------
@@ -150,27 +143,24 @@ def _forecast_rows(batch: DataFrame) -> DataFrame:
             .withColumn("start_date", F.to_date("start_time")))
 
 
-def newest_forecast(history: DataFrame) -> DataFrame:
+def newest_forecast(rows: DataFrame) -> DataFrame:
     """Per location, kind and start instant, the row of the newest fetch (ties: smallest row id)."""
-    best = first_per_key(history, ["location_code", "kind", "start_time"],
-                         [desc("fetched_at"), asc("row_id")])
-    return best.select("location_code", "kind", "start_time", "end_time", "temperature",
-                       "short_forecast", "fetched_at", "start_date")
+    return first_per_key(rows, ["location_code", "kind", "start_time"], [desc("fetched_at"), asc("row_id")])
 
 
 def stream_latest_forecast(spark: SparkSession, root: str, folder: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest forecast per location, kind and period, upserted as forecasts stream in.
 
-    An older fetch arriving later never replaces a newer one: each touched
-    start date is recomputed from every fetch seen for it.
+    An older fetch arriving later never replaces a newer one.
     """
     folder = folder or fresh_folder(spark, "latest_forecast")
-    view = IncrementalView(spark, folder, "row_id", "start_date", newest_forecast, "start_date")
+    checkpoint = os.path.join(folder, "checkpoint")
+    view = RunningView(spark, folder, newest_forecast, newest_forecast, lambda rows: rows, "start_date")
     stream = _forecast_rows(stream_table(spark, root, "forecast_periods", max_files_per_trigger))
-    run_to_end(stream, view.handle, os.path.join(folder, "checkpoint"))
-    return view.result(stream.schema).select("location_code", "kind", "start_time", "end_time",
-                                "temperature", "short_forecast", "fetched_at")
+    run_to_end(stream, view.handle, checkpoint)
+    return view.result(stream.schema, checkpoint).select(
+        "location_code", "kind", "start_time", "end_time", "temperature", "short_forecast", "fetched_at")
 
 
 # --- expected rows as DuckDB SQL, an independent statement used by the tests ---

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubcast.cli import main
-from hubcast.operators.quality import GateFailed
+from hubcast.operators.quality import GateFailed, first_failure, gate_report, write_gated
 from hubcast.plans import airports, ingest, weather
+from hubcast.schemas import Contract
+from hubcast.sources import tables
 from hubcast.sources.tables import ensure_layers, table_properties, tag_table, write_snapshot
 from tests.conftest import tables_dir
 
@@ -107,6 +109,59 @@ def test_a_failed_write_keeps_the_old_rows(spark):
     assert sorted(r.id for r in spark.table(name).collect()) == [1, 2]
 
 
+def test_a_write_that_fails_before_publishing_keeps_the_old_rows(spark, monkeypatch, tmp_path):
+    """The copy is complete but not published: old rows stay readable, and the batch is not written again."""
+    name = "hourly_" + tmp_path.name.replace("-", "_")
+    write_snapshot(spark.range(3), name, batch=1)
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "point_to", lambda *args: pytest.fail("made to fail"))
+        with pytest.raises(pytest.fail.Exception):
+            write_snapshot(spark.range(5), name, batch=2)
+    assert spark.table(name).count() == 3
+    for _ in range(2):
+        write_snapshot(spark.range(99), name, batch=2)
+        assert spark.table(name).count() == 5
+    assert [v.batch for v in tables.versions(spark, name)] == [1, 2]
+
+
+def test_the_last_copies_of_a_table_stay(spark, tmp_path):
+    name = "copies_" + tmp_path.name.replace("-", "_")
+    for rows in range(1, 7):
+        write_snapshot(spark.range(rows), name, keep=2)
+    kept = tables.versions(spark, name)
+    assert [spark.read.parquet(v.folder).count() for v in kept] == [4, 5, 6]
+    folder = kept[0].folder.removeprefix("file:")
+    assert len([f for f in os.listdir(os.path.dirname(folder)) if f.startswith(name)]) == 4  # the first is not removed
+    tables.restore(spark, name, 2)
+    assert spark.table(name).count() == 4
+    with pytest.raises(ValueError, match="keeps no copy"):
+        tables.restore(spark, name)
+
+
+def test_a_gate_is_counted_while_rows_are_written(spark):
+    """The rows can be read only once, and the report equals that of a separate count."""
+    contract = Contract("t", ["a", "b", "gone"], ["a", "b", "gone"])
+    rows = spark.createDataFrame([(1, None), (2, "x"), (None, None)], "a int, b string")
+    reads, kept = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    report = write_gated(rows.mapInArrow(counted, rows.schema), contract, lambda r: kept.extend(r.collect()))
+    assert len(kept) == 3 and reads.value == 3
+    assert sorted(map(tuple, report), key=repr) == sorted(map(tuple, gate_report(rows, contract).collect()), key=repr)
+
+
+def test_the_first_failure_ends_a_gate(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None, 1), (2, "x", None)], "a int, b string, c int")
+    failures = [(["z"], ["a"], 2, ("columns", "z")), (["a"], ["b"], 3, ("min_rows", None)),
+                (["a"], ["a", "b", "c"], 2, ("not_null", "b")), (["a"], ["a"], 2, (None, None))]
+    for required, not_null, least, expected in failures:
+        assert first_failure(rows, Contract("t", required, not_null, least)) == expected
+
+
 def test_jobs_from_the_command_line(spark, data_root):
     table = "cli_" + os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp")).replace("-", "_")
     main(["load_flights", tables_dir(data_root, "sf0.001"), "--to", table])

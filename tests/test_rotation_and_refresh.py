@@ -91,12 +91,12 @@ def test_flight_refresh_promotes_clean_data_and_upserts(spark):
     job = refresh.run_flight_refresh(spark, landing, folder, f"{folder}/checkpoint")
     log = {r["dataset"]: r for r in job.run_log().collect()}
     assert log["departures"]["promoted"] and log["arrivals"]["promoted"]
-    assert spark.read.parquet(f"{folder}/gold/departures").count() == 3
-    assert spark.read.parquet(f"{folder}/current/arrivals").count() == 3
+    assert spark.table(job.gold("departures")).count() == 3
+    assert job.current["arrivals"].rows().count() == 3
     from hubcast.streaming.upserts import stream_feed_upsert
     fed = stream_feed_upsert(spark, f"{folder}/feed/departures", "departures",
                              f"{folder}/fed/departures", f"{folder}/fed_checkpoint")
-    gold = spark.read.parquet(f"{folder}/gold/departures").select(*fed.columns)
+    gold = spark.table(job.gold("departures")).select(*fed.columns)
     assert sorted(map(tuple, fed.collect()), key=repr) == sorted(map(tuple, gold.collect()),
                                                                    key=repr)
 
@@ -133,5 +133,5 @@ def test_weather_refresh_promotes_clean_forecasts(spark):
     log = {r["dataset"]: r for r in job.run_log().collect()}
     assert log["hourly_forecast"]["promoted"] and log["weekly_forecast"]["promoted"]
     assert log["forecast_points"]["promoted"]
-    gold = spark.read.parquet(f"{folder}/gold/hourly").collect()
+    gold = spark.table(job.gold("hourly")).collect()
     assert len(gold) == 4 and {r["short_forecast"] for r in gold} == {"SUNNY"}

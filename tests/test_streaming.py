@@ -103,24 +103,52 @@ def test_current_flights_maintained_over_batches(spark, landing):
     assert_same(got, duck(landing), CURRENT_FLIGHT_STATUS_SQL)
 
 
-def test_replay_after_a_half_published_batch_republishes_the_staged_copy(spark, data_root):
-    import shutil
-    root = tables_dir(data_root, "sf0.001")
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    target = os.path.join(base, "t")
+def test_replay_after_a_half_published_batch_publishes_its_complete_copy(spark, data_root, tmp_path, monkeypatch):
+    """A merge that fails between two partitions leaves each old or new; the batch is not merged again."""
     from hubcast.plans.airports import airport_lookup_table
-    job = upserts.FlightUpsert(spark, airport_lookup_table(spark, root), target, "departures")
+    from hubcast.streaming.merges import MergedTable
+    root = tables_dir(data_root, "sf0.001")
+    job = upserts.FlightUpsert(spark, airport_lookup_table(spark, root), str(tmp_path / "t"), "departures")
     recs = spark.read.parquet(f"{root}/flight_records.parquet")
     first, second = recs.randomSplit([0.5, 0.5], seed=5)
     job.handle(first, 0)
+    before = {d: rows_of(r) for d, r in by_date(job.result())}
+    publish, write = MergedTable._publish, MergedTable._write
+
+    def fails_half_way(self, dates, written):
+        publish(self, dates[:len(dates) // 2], written)
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(MergedTable, "_publish", fails_half_way)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        job.handle(second, 1)
+    half = {d: rows_of(r) for d, r in by_date(job.result())}
+    monkeypatch.setattr(MergedTable, "_publish", publish)
+    monkeypatch.setattr(MergedTable, "_write", lambda *args: pytest.fail("merged again"))
     job.handle(second, 1)
-    done = sorted(map(repr, job.result().collect()))
-    # Simulate a crash while batch 1 was being published: one partition of the
-    # target made by this test is lost, then the batch is replayed.
-    victim = sorted(d for d in os.listdir(target) if d.startswith("flight_date="))[0]
-    shutil.rmtree(os.path.join(target, victim))
     job.handle(second, 1)
-    assert sorted(map(repr, job.result().collect())) == done
+    after = {d: rows_of(r) for d, r in by_date(job.result())}
+    assert all(half[d] in (before.get(d), after[d]) for d in half) and half not in (before, after)
+    monkeypatch.setattr(MergedTable, "_write", write)
+    assert sorted(x for r in after.values() for x in r) == rows_of(departures_refresh(spark, root).collect())
+
+
+def by_date(table) -> list:
+    rows = table.collect()
+    return [(d, [r for r in rows if r.flight_date == d]) for d in {r.flight_date for r in rows}]
+
+
+def test_merges_keep_few_copies(spark, tmp_path):
+    """A date merged many times keeps the folders of its last merges only."""
+    from hubcast.plans.flights import dedupe_departures
+    from hubcast.streaming.merges import MergedTable
+    table = MergedTable(spark, f"few_{tmp_path.name}".replace("-", "_"), str(tmp_path / "t"))
+    for i in range(6):
+        rows = spark.createDataFrame([(str(i % 4), f"2026-03-01 0{i}:00", i)], "uuid string, at string, n int").select(
+            "uuid", F.to_timestamp("at").alias("uploaded_timestamp"), "n", F.lit("2026-03-01").cast("date").alias("flight_date"))
+        table.merge(rows, dedupe_departures, i)
+    assert sorted((r.uuid, r.n) for r in table.rows().collect()) == [("0", 4), ("1", 5), ("2", 2), ("3", 3)]
+    assert len(list((tmp_path / "t").glob("batch=*/flight_date=*"))) == 3
 
 
 def test_upsert_target_is_tagged_gold(spark, data_root):
