@@ -134,6 +134,41 @@ def current_flight_status(spark: SparkSession, root: str) -> DataFrame:
     return current_status(flight_bronze_load(spark, root))
 
 
+CONSOLIDATED = {
+    "flight_status": "string", "airline_iata": "string", "airline_name": "string",
+    "aircraft_registration": "string", "departure_iata": "string", "departure_terminal": "string",
+    "departure_gate": "string", "departure_delay": "int", "departure_scheduled": "timestamp",
+    "departure_estimated": "timestamp", "departure_actual": "timestamp", "arrival_iata": "string",
+    "arrival_terminal": "string", "arrival_gate": "string", "arrival_baggage": "string",
+    "arrival_delay": "int", "arrival_scheduled": "timestamp", "arrival_estimated": "timestamp",
+    "arrival_actual": "timestamp",
+}
+
+
+def consolidate(bronze_rows: DataFrame) -> DataFrame:
+    """One record per flight with the last known value of every field.
+
+    Fields are judged one by one: a null or empty text, or a time that does
+    not read as one, leaves the value known before. All fields come out of one
+    aggregate, of which each task sends one row per flight.
+    """
+    typed = {c: F.when(F.col(c) != "", F.col(c)) if kind == "string" else
+             parse_timestamp(c) if kind == "timestamp" else F.col(c) for c, kind in CONSOLIDATED.items()}
+    rows = (bronze_rows.where(F.col("flight_iata").isNotNull())
+            .select("flight_iata", parse_date("flight_date").alias("flight_date"), "uploaded_timestamp",
+                    F.struct("uploaded_timestamp", -F.col("record_id")).alias("age"),
+                    *[value.alias(c) for c, value in typed.items()])
+            .where(F.col("flight_date").isNotNull()))
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("age"))).alias(c) for c in CONSOLIDATED]
+    return rows.groupBy("flight_iata", "flight_date").agg(
+        *last, F.min("uploaded_timestamp").alias("first_seen"), F.max("uploaded_timestamp").alias("last_seen"))
+
+
+def flight_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """All observations of each flight in one record, which holds the last known value of every field."""
+    return consolidate(flight_bronze_load(spark, root))
+
+
 DEPARTURE_CASTS = {
     "flight_date": "date", "departure_actual": "timestamp", "departure_delay": "int",
     "departure_estimated": "timestamp", "departure_estimated_runway": "timestamp",
@@ -408,3 +443,16 @@ FLIGHT_VIEWS_SQL = flight_views_sql()
 
 DEPARTURES_REFRESH_SQL = f"WITH {FLIGHT_VIEWS_SQL} SELECT * FROM departures"
 ARRIVALS_REFRESH_SQL = f"WITH {FLIGHT_VIEWS_SQL} SELECT * FROM arrivals"
+
+
+def _last_known(column: str, kind: str) -> str:
+    value = {"string": f"NULLIF({column}, '')", "timestamp": sql_instant(column)}.get(kind, column)
+    return (f"first({value} ORDER BY uploaded_timestamp DESC, record_id) "
+            f"FILTER (WHERE {value} IS NOT NULL) AS {column}")
+
+
+FLIGHT_CONSOLIDATION_SQL = (
+    f"WITH {BRONZE_SQL} SELECT flight_iata, TRY_CAST(flight_date AS DATE) AS flight_date, "
+    + ", ".join(_last_known(*c) for c in CONSOLIDATED.items())
+    + ", MIN(uploaded_timestamp) AS first_seen, MAX(uploaded_timestamp) AS last_seen FROM bronze "
+    "WHERE flight_iata IS NOT NULL AND TRY_CAST(flight_date AS DATE) IS NOT NULL GROUP BY ALL")

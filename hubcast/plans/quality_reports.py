@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.operators.quality import gate_report
@@ -9,7 +11,7 @@ from hubcast.plans.airports import airport_dimension_refresh, airport_lookup_tab
 from hubcast.plans.flights import arrivals, departures, flight_bronze_load
 from hubcast.plans.weather import hourly_forecast, weekly_forecast, forecast_periods
 from hubcast.schemas import (AIRPORTS_CONTRACT, ARRIVALS_CONTRACT, DEPARTURES_CONTRACT,
-                             HOURLY_CONTRACT, WEEKLY_CONTRACT)
+                             HOURLY_CONTRACT, WEEKLY_CONTRACT, Contract)
 
 
 def _flight_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -18,21 +20,18 @@ def _flight_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return (departures(b, airports), arrivals(b, airports))
 
 
-def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every gate check of the five published data sets, with observed values."""
+def published_sets(spark: SparkSession, root: str) -> list[tuple[DataFrame, Contract]]:
+    """The silver rows of the five published data sets, each with what its gate asks."""
     deps, arrs = _flight_sets(spark, root)
     periods = forecast_periods(spark, root)
-    reports = [
-        gate_report(airport_dimension_refresh(spark, root), AIRPORTS_CONTRACT),
-        gate_report(deps, DEPARTURES_CONTRACT),
-        gate_report(arrs, ARRIVALS_CONTRACT),
-        gate_report(hourly_forecast(periods), HOURLY_CONTRACT),
-        gate_report(weekly_forecast(periods), WEEKLY_CONTRACT),
-    ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return [(airport_dimension_refresh(spark, root), AIRPORTS_CONTRACT), (deps, DEPARTURES_CONTRACT),
+            (arrs, ARRIVALS_CONTRACT), (hourly_forecast(periods), HOURLY_CONTRACT),
+            (weekly_forecast(periods), WEEKLY_CONTRACT)]
+
+
+def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every gate check of the five published data sets, with observed values."""
+    return reduce(DataFrame.unionByName, [gate_report(*s) for s in published_sets(spark, root)])
 
 
 def contract_violations(rows: DataFrame, dataset: str, not_null: list[str]) -> DataFrame:
@@ -62,16 +61,17 @@ def _gate_sql(view: str, contract) -> list[str]:
     return parts
 
 
-def _quality_sql() -> str:
+def _silver_views() -> str:
     from hubcast.plans.flights import FLIGHT_VIEWS_SQL
     from hubcast.plans.weather import HOURLY_FORECAST_REFRESH_SQL, WEEKLY_FORECAST_REFRESH_SQL
-    views = (f"{FLIGHT_VIEWS_SQL},\nhourly AS ({HOURLY_FORECAST_REFRESH_SQL}),\n"
-             f"weekly AS ({WEEKLY_FORECAST_REFRESH_SQL})")
-    parts = (_gate_sql("airport_dim", AIRPORTS_CONTRACT)
-             + _gate_sql("departures", DEPARTURES_CONTRACT)
-             + _gate_sql("arrivals", ARRIVALS_CONTRACT)
-             + _gate_sql("hourly", HOURLY_CONTRACT) + _gate_sql("weekly", WEEKLY_CONTRACT))
-    return f"WITH {views}\n" + "\nUNION ALL ".join(parts)
+    return (f"{FLIGHT_VIEWS_SQL},\nhourly AS ({HOURLY_FORECAST_REFRESH_SQL}),\n"
+            f"weekly AS ({WEEKLY_FORECAST_REFRESH_SQL})")
+
+
+SILVER_VIEWS_SQL = _silver_views()
+#: The view of each published data set and what its gate asks.
+SETS = [("airport_dim", AIRPORTS_CONTRACT), ("departures", DEPARTURES_CONTRACT), ("arrivals", ARRIVALS_CONTRACT),
+        ("hourly", HOURLY_CONTRACT), ("weekly", WEEKLY_CONTRACT)]
 
 
 def _violations_sql() -> str:
@@ -83,5 +83,6 @@ def _violations_sql() -> str:
     return f"WITH {FLIGHT_VIEWS_SQL}\n" + "\nUNION ALL ".join(parts)
 
 
-QUALITY_GATE_REPORT_SQL = _quality_sql()
+QUALITY_GATE_REPORT_SQL = f"WITH {SILVER_VIEWS_SQL}\n" + "\nUNION ALL ".join(
+    part for view, contract in SETS for part in _gate_sql(view, contract))
 GOLD_CONTRACT_VIOLATIONS_SQL = _violations_sql()

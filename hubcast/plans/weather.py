@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hubcast.functions.labels import boolean_label
 from hubcast.functions.parsing import parse_timestamp, wind_mph
@@ -124,6 +124,12 @@ def _local_date():
     return F.substring("startTime", 1, 10).try_cast("date")
 
 
+def fahrenheit(temperature: str, unit: str) -> Column:
+    """A temperature in Fahrenheit; null in a unit other than F and C."""
+    t = F.col(temperature).cast("double")
+    return F.when(F.col(unit) == "F", t).when(F.col(unit) == "C", t * 9.0 / 5.0 + 32.0)
+
+
 def daily_weather(periods: DataFrame, location: str | None = None) -> DataFrame:
     """Per location and local date: hours, Fahrenheit range and peak wind.
 
@@ -132,9 +138,7 @@ def daily_weather(periods: DataFrame, location: str | None = None) -> DataFrame:
     """
     if location is not None:
         periods = periods.where(F.col("location_code") == location)
-    t = F.col("temperature").cast("double")
-    temp_f = (F.when(F.col("temperature_unit") == "F", t)
-              .when(F.col("temperature_unit") == "C", t * 9.0 / 5.0 + 32.0))
+    temp_f = fahrenheit("temperature", "temperature_unit")
     return (newest_hourly(periods)
             .groupBy("location_code", _local_date().alias("local_date"))
             .agg(F.count(F.lit(1)).alias("hours"), F.min(temp_f).alias("min_temp_f"),
@@ -155,6 +159,37 @@ def weather_condition_hours(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hours")))
 
 
+def lead_accuracy(periods: DataFrame, settled_hours: int = 3) -> DataFrame:
+    """Error of hourly forecasts by how many hours ahead they were made.
+
+    Each forecast is held against the last one for the same location and hour.
+    Hours whose last forecast came more than ``settled_hours`` before they
+    began have nothing to be held against.
+    """
+    hour = ["location_code", "start_time"]
+    rows = (periods.where(F.col("kind") == "hourly")
+            .select("location_code", parse_timestamp("startTime").alias("start_time"), "row_id", "fetched_at",
+                    fahrenheit("temperature", "temperatureUnit").alias("degrees"),
+                    F.lower("shortForecast").alias("condition"))
+            .where(F.col("start_time").isNotNull()).dropDuplicates([*hour, "row_id"]))
+    newest_first = Window.partitionBy(*hour).orderBy(F.desc("fetched_at"), "row_id")
+    held = rows.withColumn("final", F.first(F.struct("fetched_at", "degrees", "condition")).over(newest_first))
+    ahead = F.unix_seconds("start_time") - F.unix_seconds("fetched_at")
+    error = F.col("degrees") - F.col("final.degrees")
+    return (held.where((F.unix_seconds("start_time") - F.unix_seconds("final.fetched_at") <= settled_hours * 3600)
+                       & (F.col("fetched_at") < F.col("final.fetched_at")) & (F.col("fetched_at") < F.col("start_time")))
+            .groupBy("location_code", F.floor(ahead / 3600).cast("int").alias("lead_hours"))
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_abs_error"),
+                 F.avg(F.coalesce(F.col("condition") == F.col("final.condition"), F.lit(False)).cast("int"))
+                 .alias("same_condition_share")))
+
+
+def forecast_lead_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead each location's hourly forecasts can be trusted."""
+    return lead_accuracy(forecast_periods(spark, root))
+
+
 # Forecast words that open a severe-weather warning (matched ignoring case).
 SEVERE_WORDS = ["thunder", "snow", "freezing"]
 
@@ -362,3 +397,16 @@ page AS (SELECT kind, number, upper(name) AS name, {sql_instant('startTime')} AS
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY start_time NULLS LAST,
          CASE WHEN kind = 'hourly' THEN 0 ELSE 1 END, number) AS INTEGER) AS report_position, *
 FROM page"""
+
+
+FORECAST_LEAD_ACCURACY_SQL = """WITH p AS (SELECT DISTINCT ON (row_id) row_id, location_code, fetched_at AS f,
+    TRY_CAST(startTime AS TIMESTAMPTZ) AS s, lower(shortForecast) AS c,
+    CASE temperatureUnit WHEN 'F' THEN CAST(temperature AS DOUBLE)
+      WHEN 'C' THEN temperature * 9 / 5.0 + 32 END AS t
+  FROM forecast_periods WHERE kind = 'hourly'),
+l AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY location_code, s ORDER BY f DESC, row_id) AS n
+  FROM p WHERE s IS NOT NULL) WHERE n = 1 AND epoch(s) - epoch(f) <= 10800)
+SELECT location_code, CAST(floor((epoch(p.s) - epoch(p.f)) / 3600) AS INTEGER) AS lead_hours,
+  COUNT(*) AS forecasts, AVG(p.t - l.t) AS mean_error, AVG(abs(p.t - l.t)) AS mean_abs_error,
+  AVG(CASE WHEN p.c = l.c THEN 1.0 ELSE 0.0 END) AS same_condition_share
+FROM p JOIN l USING (location_code, s) WHERE p.f < l.f AND p.f < p.s GROUP BY 1, 2"""

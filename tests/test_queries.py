@@ -2,8 +2,8 @@
 
 import pytest
 
-from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest,
-                           punctuality, quality_reports, refresh_all, weather)
+from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, publishing,
+                           punctuality, quality_reports, refresh_all, request_budget, weather)
 from tests.conftest import assert_same, duck, tables_dir
 
 CASES = [
@@ -63,6 +63,11 @@ CASES = [
     (ingest.forecast_type_drift_report, ingest.FORECAST_TYPE_DRIFT_REPORT_SQL),
     (ingest.request_failure_report, ingest.REQUEST_FAILURE_REPORT_SQL),
     (ingest.forecast_link_lookup, ingest.FORECAST_LINK_LOOKUP_SQL),
+    (flights.flight_consolidation, flights.FLIGHT_CONSOLIDATION_SQL),
+    (weather.forecast_lead_accuracy, weather.FORECAST_LEAD_ACCURACY_SQL),
+    (publishing.first_gate_failure, publishing.FIRST_GATE_FAILURE_SQL),
+    (publishing.clean_gold_publish, publishing.CLEAN_GOLD_PUBLISH_SQL),
+    (request_budget.flight_request_budget, request_budget.FLIGHT_REQUEST_BUDGET_SQL),
 ]
 
 
