@@ -11,8 +11,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models,
-                           punctuality, quality_reports, refresh_all, weather)
+from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models, publishing,
+                           punctuality, quality_reports, refresh_all, request_budget, weather)
 from hubcast.session import read_table
 from hubcast.streaming import monitors, refresh, stateful, upserts
 
@@ -76,6 +76,11 @@ QUERIES = {
     "request_failure_report": ingest.request_failure_report,
     "quality_gate_report": quality_reports.quality_gate_report,
     "gold_contract_violations": quality_reports.gold_contract_violations,
+    "first_gate_failure": publishing.first_gate_failure,
+    "flight_consolidation": flights.flight_consolidation,
+    "flight_request_budget": request_budget.flight_request_budget,
+    "forecast_lead_accuracy": weather.forecast_lead_accuracy,
+    "response_field_changes": ingest.response_field_changes,
     "delay_risk_model": models.delay_risk_model,
     "delay_minutes_model": models.delay_minutes_model,
     "departures_stream_upsert": upserts.departures_stream_upsert,
@@ -98,6 +103,7 @@ QUERIES = {
 #: Jobs that write tables: each takes the session, its source and the name it writes to.
 JOBS = {
     "refresh_all": refresh_all.refresh_all_tables,
+    "publish_complete_rows": publishing.clean_gold_publish,
     "refresh_airports": airports.run_airport_refresh,
     "refresh_forecasts": lambda spark, root, prefix: weather.run_forecast_refresh(
         spark, weather.forecast_periods(spark, root), prefix),

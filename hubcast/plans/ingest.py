@@ -7,7 +7,10 @@ every request that failed or carried nothing usable.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from hubcast.operators.quality import GateFailed
 from hubcast.plans.flights import flatten_records
@@ -88,9 +91,44 @@ def flight_type_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return flight_type_drift(read_table(spark, root, "flight_responses"))
 
 
+def field_changes(responses: DataFrame, path: str, declared: T.StructType) -> list[tuple[str, str, str | None]]:
+    """Fields that the records at ``path`` have beyond the ``declared`` ones, and declared ones that none has.
+
+    Each as (field, ``added`` or ``dropped``, type seen). The records' common
+    schema is one aggregate, so only that schema reaches the driver. Fields
+    inside a value that is always null cannot be judged.
+    """
+    recs = records(responses.select("response_id", "http_status", "body"), path, "record_index")
+    found = recs.where(is_type(F.col("_rec"), "object")).agg(F.schema_of_variant_agg("_rec")).first()[0]
+    if not found or not found.startswith("OBJECT<"):
+        return []
+    return list(_compared(declared, T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")), ""))
+
+
+def _compared(declared: T.StructType, seen: T.StructType, prefix: str) -> Iterator[tuple[str, str, str | None]]:
+    for name in sorted({*declared.names, *seen.names}):
+        known, held = (kind[name].dataType if name in kind.names else None for kind in (declared, seen))
+        if known is None:
+            yield prefix + name, "added", held.simpleString()
+        elif held is None:
+            yield prefix + name, "dropped", None
+        elif isinstance(known, T.StructType) and isinstance(held, T.StructType):
+            yield from _compared(known, held, f"{prefix}{name}.")
+
+
+def response_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that the flight and forecast APIs have added or dropped, against the declared schemas."""
+    forecasts = read_table(spark, root, "forecast_responses")
+    found = [("flights", *c) for c in field_changes(read_table(spark, root, "flight_responses"), "$.data", FLIGHT_RECORD)]
+    for kind in ("weekly", "hourly"):
+        found += [(f"{kind}_forecast", *c) for c in field_changes(
+            forecasts.where(F.col("kind") == kind), "$.properties.periods", FORECAST_PERIOD)]
+    return spark.createDataFrame(found, "api string, field string, change string, seen_type string")
+
+
 def run_flight_ingest(spark: SparkSession, responses: DataFrame, table: str,
                       failures_table: str | None = None, fmt: str = "parquet") -> dict:
-    """Write bronze flights from responses; report failures and mistyped records.
+    """Write bronze flights from responses; report failures, mistyped records and new or missing fields.
 
     Failed requests do not stop the load: they are counted and, with
     ``failures_table``, written there (response id and reason) for follow-up.
@@ -101,7 +139,8 @@ def run_flight_ingest(spark: SparkSession, responses: DataFrame, table: str,
     bad_records = (flight_type_drift(responses).select("response_id", "record_index")
                    .distinct().count())
     write_snapshot(flight_rows(responses), table, fmt)
-    return {"failures": failures.count(), "mistyped_records": bad_records}
+    return {"failures": failures.count(), "mistyped_records": bad_records,
+            "field_changes": field_changes(responses, "$.data", FLIGHT_RECORD)}
 
 
 # --- forecasts ----------------------------------------------------------------

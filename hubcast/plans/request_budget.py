@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hubcast.session import read_table
+from hubcast.sources.http import Transport, fetch_flight_pages
 
 #: Requests that the API grants in a calendar month, and those of one full refresh.
 ALLOWANCE = 100
@@ -59,6 +60,18 @@ def hold_back(responses: DataFrame, needed: int, at: dt.datetime | None = None,
         raise OverAllowance(f"{needed} requests needed, but {spent} of {allowance} are spent since {first}")
 
 
+def fetch_within_budget(spark: SparkSession, responses: DataFrame, airlines: list[str], hub: str, base_url: str,
+                        transport: Transport, needed: int = REFRESH_REQUESTS, at: dt.datetime | None = None,
+                        allowance: int = ALLOWANCE) -> DataFrame:
+    """Fetch all flight pages, unless the month's unspent allowance does not cover the ``needed`` requests.
+
+    ``responses`` are the stored responses so far. Raises ``OverAllowance``
+    before anything is sent.
+    """
+    hold_back(responses, needed, at, allowance)
+    return fetch_flight_pages(spark, airlines, hub, base_url, transport)
+
+
 # --- expected rows as DuckDB SQL, an independent statement used by the tests ---
 
 FLIGHT_REQUEST_BUDGET_SQL = """WITH r AS (SELECT http_status, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS f

@@ -1,9 +1,13 @@
 """Fetch jobs with a fake transport: failures are rows, pages are followed."""
 
+import datetime as dt
 import json
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
+from hubcast.plans import request_budget
 from hubcast.sources.http import HttpTransport, fetch, fetch_flight_pages
 
 
@@ -55,3 +59,14 @@ def test_api_key_never_reaches_stored_columns(monkeypatch):
     assert "not-a-real-key" in t._url("http://127.0.0.1:9/x?a=1")
     out = t(pd.DataFrame({"request_url": ["http://127.0.0.1:9/x?a=1"]}))
     assert "not-a-real-key" not in " ".join(str(v) for v in out.iloc[0].tolist())
+
+
+def test_a_refresh_beyond_the_allowance_is_held_back(spark):
+    """98 requests of March are spent: two more fit, three do not, and nothing is sent then."""
+    sent = spark.createDataFrame([(f"2026-0{3 if i < 98 else 4}-01 00:00",) for i in range(150)], "t string").select(
+        F.to_timestamp("t").alias("fetched_at"))
+    march = dt.datetime(2026, 3, 31, 23)
+    ask = (spark, sent, ["AA"], "HBX", "https://api.invalid/v1/flights")
+    assert request_budget.fetch_within_budget(*ask, fake_api, 2, march).count() == 6
+    with pytest.raises(request_budget.OverAllowance, match="98 of 100"):
+        request_budget.fetch_within_budget(*ask, lambda requests: pytest.fail("sent"), 3, march)

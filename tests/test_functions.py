@@ -74,3 +74,10 @@ def test_json_types(spark):
     got = [r[0] for r in df.select(json_type(F.parse_json("j"))).collect()]
     assert got == ["string", "integer", "integer", "number", "number", "number", "boolean",
                    "object", "array", None]
+
+
+def test_a_time_without_a_date_is_unreadable(spark):
+    texts = ["12:30", "T08:00", "1:30-05:00", "2026", "2026-03", "", "TBD", None]
+    df = spark.createDataFrame([(t,) for t in [*texts, "2026-03-14T08:00:00-05:00", " 2026-03-14"]], "t string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_timestamp("t"))).collect()]
+    assert got == [None] * len(texts) + [1773493200, 1773446400]

@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import types as T
+
 from hubcast.plans import ingest
+from hubcast.schemas import FLIGHT_RECORD
 
 # Made-up API responses for the test.
 RECORD = {"flight_date": "2026-03-14", "flight_status": "scheduled",
@@ -103,3 +106,17 @@ def test_forecast_period_ending_in_year_9999(spark):
         "row_id bigint, location_code string, kind string, fetched_at timestamp, startTime string, endTime string, "
         "temperature int, windSpeed string, shortForecast string")
     assert [r.temperature for r in attach_forecast(deps, periods).collect()] == [20]
+
+
+def test_added_and_dropped_fields_are_reported(spark):
+    """Made-up responses: a new field at two levels, a missing one, and a value that is always null."""
+    record = {"flight_date": "2026-03-14", "flight_status": "active", "airline": {"name": "A", "iata": "AA"},
+              "live": None, "a b": {"c": 1}, "flight": {"codeshared": {"x": 1}, "number": "1", "iata": "AA1", "icao": "A1"}}
+    later = {"airline": {"name": None, "iata": "AA", "alliance": "Sky"}}
+    rows = [(1, 200, json.dumps({"data": [record, 7]})), (2, 200, json.dumps({"data": [later]})), (3, 500, "x")]
+    responses = spark.createDataFrame(rows, "response_id bigint, http_status int, body string")
+    declared = T.StructType([f for f in FLIGHT_RECORD.fields if f.name not in ("departure", "arrival")])
+    assert ingest.field_changes(responses, "$.data", declared) == [
+        ("a b", "added", "struct<c:bigint>"), ("aircraft", "dropped", None),
+        ("airline.alliance", "added", "string"), ("airline.icao", "dropped", None)]
+    assert ingest.field_changes(responses.where("http_status = 500"), "$.data", declared) == []
