@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hubcast.llm.shared import position, read_whole
 
-#: A comment, a closing or opening tag with its attributes, or a declaration.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)(?:>|\Z)|<[!?][^>]*>""",
-                    re.DOTALL)
+#: A comment, a closing or opening tag with its attributes, or a declaration; each ends with the page at the latest.
+#: Quotes hold an attribute's value together only right after its ``=``.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))*+)(?:>|\Z)"""
+                    r"""|<[!?][^>]*+(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that never hold article text.
-NOISE = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas", "template",
+NOISE = RAW | {"head", "nav", "footer", "aside", "button", "select", "svg", "canvas", "template",
                "object", "video", "audio", "menu", "dialog"}
 #: Elements inside a line of text; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -47,6 +48,10 @@ FURNITURE = re.compile(
 #: With more than this share of the page's unlinked text, an element is no furniture whatever its name.
 #: Readers' replies are often longer than the article.
 MOST, MOST_REPLIES = 0.5, 0.95
+#: A form is one around the page's text, as some site builders write, only if it holds a block of this length.
+PROSE = 60
+#: Lists of at least so many links and nothing else are menus.
+MENU_LINKS = 2
 #: Elements named as the article start with these points.
 NAMED = {"article": 25.0, "main": 15.0}
 #: A sibling joins the container from this share of its points.
@@ -76,6 +81,9 @@ class Element:
         self.text = self.linked = 0
         self.points = NAMED.get(tag, 0.0)
 
+    def silence(self) -> None:
+        self.noise, self.text, self.linked, self.parts = True, 0, 0, []
+
 
 def is_noise(tag: str, parent: Element) -> bool:
     """Whether an element never holds article text."""
@@ -83,7 +91,9 @@ def is_noise(tag: str, parent: Element) -> bool:
 
 
 def furniture(tag: str, attributes: str, parent: Element) -> float | None:
-    """``most`` of an element whose class, id or role means page furniture, else None."""
+    """``most`` of a form or an element whose class, id or role means page furniture, else None."""
+    if tag == "form":
+        return MOST
     if not attributes or tag in ("html", "body", "article", "main"):
         return None
     words = [w for m in NAMES.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").split()]
@@ -103,10 +113,12 @@ def parse(html: str) -> list[Element]:
     """All elements in page order, the root first. Unclosed and stray tags are tolerated.
 
     Inline markup does not make elements: its text joins the block around it,
-    and what stands inside links is counted. Noise keeps no text.
+    unless its name means furniture, and what stands inside links is counted.
+    Noise keeps no text.
     """
     root = here = Element("", None, False)
     elements, block, linked, links, at = [root], [], 0, 0, 0
+    muted: list[str] = []  # open inline elements from one that is furniture on
 
     def close_block() -> None:
         nonlocal linked
@@ -121,8 +133,9 @@ def parse(html: str) -> list[Element]:
     while at < len(html):
         tag = MARKUP.search(html, at)
         text = html[at:tag.start() if tag else len(html)]
-        block.append(text)
-        linked += len(text) if links else 0
+        if not muted:
+            block.append(text)
+            linked += len(text) if links else 0
         if not tag:
             break
         at = tag.end()
@@ -130,12 +143,18 @@ def parse(html: str) -> list[Element]:
         if not name:
             continue
         if name in INLINE:
+            if tag[1]:
+                while muted and name in muted and muted.pop() != name:
+                    pass
+            elif name not in VOID and (muted or furniture(name, tag[3], here)):
+                muted.append(name)
             if name == "a":
                 links = 0 if tag[1] else 1
             elif name == "br":
                 block.append(" ")
             continue
         close_block()
+        muted.clear()
         links = 0
         if tag[1]:
             match = here
@@ -165,17 +184,20 @@ def drop_furniture(elements: list[Element]) -> None:
 
     That is one that holds the ``main`` element (on pages without it, an
     ``article``) or, inside it or without any, most of the page's unlinked
-    text. Where the names would leave no text, they are ignored.
+    text. Where the names would leave no text, they are ignored; forms still go.
     """
     if all(e.most is None for e in elements):
         return
     free = {e: e.text - e.linked for e in elements}
+    prose = {e for e in elements for part in e.parts if isinstance(part, Block) and len(part.words) >= PROSE}
     depth: dict[Element | None, int] = {None: 0}
     for e in elements:
         depth[e] = depth[e.parent] + (e.most is not None)
     for e in reversed(elements):
         if e.parent:
             free[e.parent] += free[e]
+            if e in prose:
+                prose.add(e.parent)
     articles = [e for tag in ("main", "article") for e in elements if e.tag == tag and free[e]]
     articles = [e for e in articles if e.tag == articles[0].tag]
     # an article inside more furniture than others is a teaser or a reply
@@ -191,11 +213,35 @@ def drop_furniture(elements: list[Element]) -> None:
         if e.parent in within:
             within.add(e)
         if e.parent in dropped or e.most is not None and e not in around and not (
-                (not articles or e in within) and free[e] > e.most * free[elements[0]]):
+                (not articles or e in within) and free[e] > e.most * free[elements[0]]
+                and (e.tag != "form" or e in prose)):
             dropped.add(e)
-    if any(e.text > e.linked for e in elements if e not in dropped):
-        for e in dropped:
-            e.noise, e.text, e.linked, e.parts = True, 0, 0, []
+    if not any(e.text > e.linked for e in elements if e not in dropped):
+        forms = set()
+        for e in elements:
+            if e in dropped and (e.tag == "form" or e.parent in forms):
+                forms.add(e)
+        dropped = forms
+    for e in dropped:
+        e.silence()
+
+
+def drop_menus(elements: list[Element]) -> None:
+    """Turn lists of nothing but links into noise."""
+    text, linked, links = ({e: 0 for e in elements} for _ in range(3))
+    for e in reversed(elements):
+        own = [part for part in e.parts if isinstance(part, Block)]
+        text[e] += e.text
+        linked[e] += e.linked
+        links[e] += sum(part.linked > 0 for part in own)
+        if e.parent:
+            for total in (text, linked, links):
+                total[e.parent] += total[e]
+    menus = set()
+    for e in elements:
+        if e.parent in menus or e.tag in ("ul", "ol") and links[e] >= MENU_LINKS and linked[e] == text[e]:
+            menus.add(e)
+            e.silence()
 
 
 def give_points(elements: list[Element]) -> None:
@@ -246,6 +292,7 @@ def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has no text."""
     elements = parse(html or "")
     drop_furniture(elements)
+    drop_menus(elements)
     give_points(elements)
     holders = [e for e in elements if not e.noise and e.text]
     if not holders:

@@ -16,9 +16,9 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import read_whole, staged
+from hubcast.llm.shared import placed, read_whole, staged
 from hubcast.llm.subwords import fold
 
 WAYS = 3
@@ -26,7 +26,7 @@ WAYS = 3
 LEVELS = 7
 #: Stands for the node itself in a step of a path.
 SELF = "*"
-BLOCKS = ("tree string, place bigint, tree_rows bigint, doc_ids array<bigint>, leaves array<string>, "
+BLOCKS = ("tree string, place bigint, group_rows bigint, doc_ids array<bigint>, leaves array<string>, "
           "changes array<string>, leaf string")
 PATHS = ("tree string, place bigint, doc_id bigint, leaf string, way array<string>, version array<string>, "
          "subroot string, root string")
@@ -72,38 +72,19 @@ def copied(leaf: str, way: list[str]) -> list[str]:
     return path
 
 
-def placed(rows: DataFrame, tree: str, order: list[str], label: str) -> DataFrame:
-    """Add ``place`` (from 0, in ``order``) within each ``tree``, and ``tree_rows``, how many rows it has.
-
-    Ranges of the sorted table are counted by tree, so no task holds a whole tree.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged(rows.repartitionByRange(ranges, tree, *order).sortWithinPartitions(tree, *order)
-                    .withColumns({"row_": F.monotonically_increasing_id(), "range_": F.spark_partition_id()}), label)
-    runs = ranged.groupBy(F.col(tree).alias("tree_"), F.col("range_").alias("in_")).agg(
-        F.min("row_").alias("first_"), F.count(F.lit(1)).alias("held_"))
-    whole = Window.partitionBy("tree_")
-    earlier = whole.orderBy("in_").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumns({"rows_": F.sum("held_").over(whole),
-                             "earlier_": F.coalesce(F.sum("held_").over(earlier), F.lit(0))})
-    return (ranged.join(runs, F.col(tree).eqNullSafe(F.col("tree_")) & (F.col("range_") == F.col("in_")))
-            .select(*rows.columns, (F.col("row_") - F.col("first_") + F.col("earlier_")).alias("place"),
-                    F.col("rows_").alias("tree_rows")))
-
-
 def blocks_of(nodes: DataFrame) -> DataFrame:
     """One row for each aligned block of ``nodes``: what it holds, and its top as ``leaf`` of the blocks above."""
     most = WAYS ** LEVELS
 
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
-        first, rows = block["place"][0].as_py() // most, block["tree_rows"][0].as_py()
+        first, rows = block["place"][0].as_py() // most, block["group_rows"][0].as_py()
         leaves = block["leaf"].to_pylist()
         top = subtree(leaves, LEVELS if rows > most else None)[-1][0]
-        return pa.table({"tree": block["tree"][:1], "place": [first], "tree_rows": [-(-rows // most)],
+        return pa.table({"tree": block["tree"][:1], "place": [first], "group_rows": [-(-rows // most)],
                          "doc_ids": [block["doc_id"].to_pylist()], "leaves": [leaves],
                          "changes": [block["changed"].to_pylist()], "leaf": [top]},
-                        schema=pa.schema([("tree", pa.string()), ("place", pa.int64()), ("tree_rows", pa.int64()),
+                        schema=pa.schema([("tree", pa.string()), ("place", pa.int64()), ("group_rows", pa.int64()),
                                           ("doc_ids", pa.list_(pa.int64())), ("leaves", pa.list_(pa.string())),
                                           ("changes", pa.list_(pa.string())), ("leaf", pa.string())]))
 
@@ -121,7 +102,7 @@ def continued(blocks: DataFrame, above: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                nodes = subtree(row["leaves"], LEVELS if row["tree_rows"] > 1 else None)
+                nodes = subtree(row["leaves"], LEVELS if row["group_rows"] > 1 else None)
                 n = len(row["leaves"])
                 ways = [steps(nodes, place) + row["way"] for place in range(n)]
                 yield pa.RecordBatch.from_arrays(
@@ -138,7 +119,7 @@ def continued(blocks: DataFrame, above: DataFrame) -> DataFrame:
 
 def way_up(blocks: DataFrame) -> DataFrame:
     """``tree``, ``place``, ``way``, ``subroot`` and ``root`` of each block: from its top to that of its tree."""
-    if blocks.where("tree_rows > 1").isEmpty():
+    if blocks.where("group_rows > 1").isEmpty():
         return blocks.select("tree", "place", F.array().cast("array<string>").alias("way"),
                              F.col("leaf").alias("subroot"), F.col("leaf").alias("root"))
     upper = staged(blocks_of(_unchanged(blocks)), "upper-nodes")
@@ -146,7 +127,7 @@ def way_up(blocks: DataFrame) -> DataFrame:
 
 
 def _unchanged(nodes: DataFrame) -> DataFrame:
-    return nodes.select("tree", "place", "tree_rows", F.lit(None).cast("bigint").alias("doc_id"), "leaf",
+    return nodes.select("tree", "place", "group_rows", F.lit(None).cast("bigint").alias("doc_id"), "leaf",
                         F.lit(None).cast("string").alias("changed"))
 
 
@@ -167,7 +148,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     inside = staged(way_up(blocks), "ways")
     trees = inside.where("place = 0").select(F.lit("").alias("all"), F.col("tree").alias("source"), "subroot")
     ranked = placed(trees, "all", ["source"], "trees")
-    top = staged(blocks_of(_unchanged(ranked.select(F.col("all").alias("tree"), "place", "tree_rows",
+    top = staged(blocks_of(_unchanged(ranked.select(F.col("all").alias("tree"), "place", "group_rows",
                                                     F.col("subroot").alias("leaf")))), "top-nodes")
     over = continued(top, way_up(top)).select("place", F.col("way").alias("on"), F.col("root").alias("top"))
     over = ranked.select("source", "place").join(over, "place").drop("place")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import free_name, read_whole, staged, with_row_key
+from hubcast.llm.shared import free_name, placed, read_whole, staged, with_row_key
 from hubcast.operators.ordering import number_rows
 
 #: Weights of the sources in their order, repeating.
@@ -79,18 +79,29 @@ def _settle(state: Column, other: Column) -> Column:
             .otherwise(result(at(other, F.lit(1)), at(one, one["part"] - down / one["size"]))))
 
 
+def seeds_apart(rows: DataFrame) -> DataFrame:
+    """Give repeated rows, which share a ``seed``, one seed each, by their number among their like."""
+    repeated = staged(rows.groupBy("seed").count().where("count > 1").select("seed"), "repeated")
+    if repeated.isEmpty():
+        return rows
+    numbered = placed(rows.join(repeated, "seed", "left_semi"), "seed", ["row"], "copies")
+    return staged(rows.join(repeated, "seed", "left_anti").unionByName(
+        numbered.withColumn("seed", F.xxhash64("seed", "place")).select(*rows.columns)), "seeds")
+
+
 def mixed_copies(docs: DataFrame, row: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """How many copies of each row the mix takes.
 
     Returns ``carry``, ``row``, ``size`` (words), ``source_size``, ``target``
-    and ``copies``, one row for each of ``docs``. Draws depend on the ids, sizes
-    and places of the rows, so reruns agree. Texts without words are taken as
+    and ``copies``, one row for each of ``docs``. Draws depend on the ids,
+    sources and texts of the rows, not on where they are stored, so reruns
+    agree. Texts without words are taken as
     often as every document of their source is at least.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = staged(docs.select("source", size.alias("size"), F.struct(
+    sized = seeds_apart(staged(docs.select("source", size.alias("size"), F.struct(
         *[F.col(c) for c in carry], row.alias("row")).alias("row"),
-        F.xxhash64("doc_id", row["row_index"]).alias("seed")), "sizes")
+        F.xxhash64("doc_id", "source", "text").alias("seed")), "sizes"))
     sources = source_targets(sized).withColumnRenamed("source", "of")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(share)

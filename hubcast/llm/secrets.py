@@ -2,11 +2,11 @@
 
 Three patterns catch credentials by their form. Beyond them, every long run of
 key characters is put through a battery of randomness tests for the encoding
-it seems to use. A string counts as random only if it passes the uniformity,
-runs and serial-correlation tests, and if written text would hardly ever
-consist of such letters in such order. The last probability is smallest for
-long strings, so the false-discovery control over a document's candidates
-weighs them by length.
+it seems to use: uniformity, runs and serial correlation. What decides is how
+seldom written text would consist of such letters in such order, set against
+how often a random string would do as badly in the three tests together. The
+first probability is smallest for long strings, so the false-discovery control
+over a document's candidates weighs them by length.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
-from math import erfc, exp, log, sqrt
+from math import erfc, exp, factorial, log, sqrt
 from operator import ne
 from typing import NamedTuple
 
@@ -92,6 +92,12 @@ def normal_tail(z: float) -> float:
     return erfc(abs(z) / sqrt(2))
 
 
+def combined(chances: list[float]) -> float:
+    """One probability for several independent tests (Fisher's method)."""
+    half = -sum(map(log, chances))
+    return exp(-half) * sum(half ** k / factorial(k) for k in range(len(chances)))
+
+
 def _class_of(letter: str) -> int:
     return 0 if letter.isdigit() else 1 if letter.isupper() else 2 if letter.islower() else 3
 
@@ -133,12 +139,13 @@ def chance_of_written(body: str, kinds: list[int], size: int) -> float:
 
 
 def randomness(value: str) -> float | None:
-    """How likely written text would look as random as ``value``; None if it is not random.
+    """How much likelier written text would look like ``value`` than a random string; None if it is not random.
 
     The encoding is the narrowest whose characters cover the string (padding
     ``=`` aside). Under it, the string must pass at ``TEST_LEVEL``: chi-squared
     of the characters against a uniform alphabet, the number of runs of one
-    character class, and the correlation of neighbouring characters.
+    character class, and the correlation of neighbouring characters. Together
+    they give the chance that a random string fits its encoding no better.
     """
     body = value.rstrip("=")
     alphabet = next((a for _, a in ENCODINGS if set(body) <= set(a)), None)
@@ -165,9 +172,10 @@ def randomness(value: str) -> float | None:
     centred = codes - codes.mean()
     power = float((centred ** 2).sum())
     serial = (float((centred[1:] * centred[:-1]).sum()) / power + 1 / n) * sqrt(n) if power else n
-    if min(normal_tail(uneven), normal_tail(runs), normal_tail(serial)) < TEST_LEVEL / 3:
+    chances = [normal_tail(uneven), normal_tail(runs), normal_tail(serial)]
+    if min(chances) < TEST_LEVEL / 3:
         return None
-    return written
+    return min(1.0, written / combined(chances))
 
 
 def tested_parts(text: str, start: int, end: int) -> list[tuple[Span, float]]:
@@ -210,11 +218,19 @@ def random_spans(text: str) -> list[Span]:
 def secret_spans(text: str | None) -> list[Span]:
     """All secrets of a whole text in code points, by start and then kind. Null: none.
 
-    A random string inside a span of a known form is not reported again.
+    Of a random string that spans of a known form cover in part, the rest is reported.
     """
     known = sorted(pattern_spans(text or ""), key=lambda s: (s.start, KINDS.index(s.kind)))
     starts, reach = [k.start for k in known], [0, *accumulate((k.end for k in known), max)]
-    more = [s for s in random_spans(text or "") if reach[bisect_left(starts, s.end)] <= s.start]
+    more = []
+    for s in random_spans(text or ""):
+        at = max(s.start, reach[bisect_left(starts, s.start)])
+        for k in known[bisect_left(starts, s.start):bisect_left(starts, s.end)]:
+            if k.start > at:
+                more.append(Span(at, k.start, s.kind))
+            at = max(at, k.end)
+        if at < s.end:
+            more.append(Span(at, s.end, s.kind))
     return sorted(known + more, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hubcast.session import table_path
 
@@ -76,3 +76,22 @@ def in_blocks(rows: DataFrame, keys: list[str], identity: str, most: int) -> Dat
     return (cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
             .drop("blocks", "other"))
+
+
+def placed(rows: DataFrame, group: str, order: list[str], label: str) -> DataFrame:
+    """Add ``place`` (from 0, in ``order``) within each ``group``, and ``group_rows``, how many rows it has.
+
+    Ranges of the sorted table are counted by group, so no task holds a whole group.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged(rows.repartitionByRange(ranges, group, *order).sortWithinPartitions(group, *order)
+                    .withColumns({"row_": F.monotonically_increasing_id(), "range_": F.spark_partition_id()}), label)
+    runs = ranged.groupBy(F.col(group).alias("group_"), F.col("range_").alias("in_")).agg(
+        F.min("row_").alias("first_"), F.count(F.lit(1)).alias("held_"))
+    whole = Window.partitionBy("group_")
+    earlier = whole.orderBy("in_").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumns({"rows_": F.sum("held_").over(whole),
+                             "earlier_": F.coalesce(F.sum("held_").over(earlier), F.lit(0))})
+    return (ranged.join(runs, F.col(group).eqNullSafe(F.col("group_")) & (F.col("range_") == F.col("in_")))
+            .select(*rows.columns, (F.col("row_") - F.col("first_") + F.col("earlier_")).alias("place"),
+                    F.col("rows_").alias("group_rows")))
