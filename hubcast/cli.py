@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubcast.plans import (airports, boards, flight_stats, flights, hub, ingest, models, publishing,
+from hubcast.plans import (airports, boards, flight_stats, flights, hub, hub_operations, ingest, models, publishing,
                            punctuality, quality_reports, refresh_all, request_budget, weather)
 from hubcast.session import read_table
 from hubcast.streaming import monitors, refresh, stateful, upserts
@@ -76,6 +76,8 @@ QUERIES = {
     "request_failure_report": ingest.request_failure_report,
     "quality_gate_report": quality_reports.quality_gate_report,
     "gold_contract_violations": quality_reports.gold_contract_violations,
+    "gate_plan": hub_operations.gate_plan,
+    "diversion_alternates": hub_operations.diversion_alternates,
     "first_gate_failure": publishing.first_gate_failure,
     "flight_consolidation": flights.flight_consolidation,
     "flight_request_budget": request_budget.flight_request_budget,
