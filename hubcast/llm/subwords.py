@@ -34,7 +34,8 @@ class Words(NamedTuple):
 
 def words_of(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space. Null and empty texts have no words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+    trimmed = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     flat = lists.flatten()
     starts = lists.offsets.to_numpy().astype(np.int64)
     coded = flat.dictionary_encode()
