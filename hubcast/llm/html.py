@@ -17,7 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import position, read_whole
+from hubcast.llm.shared import free_name, position, read_whole
 
 #: A comment, a closing or opening tag with its attributes, or a declaration; each ends with the page at the latest.
 #: Quotes hold an attribute's value together only right after its ``=``.
@@ -308,9 +308,12 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
-    """Add the main text of each page's whole ``html``. Null or empty pages give an empty text."""
+    """Add the main text of each page's whole ``html``. Null or empty pages give an empty text.
+
+    The new column stands last; its name gets underscores while another column has it.
+    """
     source = position(pages, html)
-    out = pages.select("*", F.lit("").alias(name)).schema
+    out = pages.select("*", F.lit("").alias(free_name(pages.columns, name))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -117,11 +117,14 @@ def train(rows: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = 12, rate
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
-    """Add the probability of class 1 for each whole ``text``; a text without words gets the prior."""
+    """Add the probability of class 1 for each whole ``text``; a text without words gets the prior.
+
+    The new column stands last; its name gets underscores while another column has it.
+    """
     spark, (weights, bias) = docs.sparkSession, model
     shipped = spark.sparkContext.broadcast(weights)
     text = position(docs, "text")
-    out = docs.select("*", F.lit(0.0).alias(name)).schema
+    out = docs.select("*", F.lit(0.0).alias(free_name(docs.columns, name))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shipped.value

@@ -246,8 +246,13 @@ def hide(text: str, spans: list[Span]) -> str:
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "spans",
                  hidden: str = "clean_text") -> DataFrame:
-    """Add the spans of each row's secrets and the text with them hidden (null stays null)."""
+    """Add the spans of each row's secrets and the text with them hidden (null stays null).
+
+    The new columns stand last; their names get underscores while other columns have them.
+    """
     source = position(docs, text)
+    spans = free_name(docs.columns, spans)
+    hidden = free_name([*docs.columns, spans], hidden)
     kind = "array<struct<start:int,end:int,kind:string>>"
     out = docs.select("*", F.lit(None).cast(kind).alias(spans), F.lit(None).cast("string").alias(hidden)).schema
     shape = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))

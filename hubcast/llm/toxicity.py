@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hubcast.llm.shared import position, read_whole, staged
+from hubcast.llm.shared import free_name, position, read_whole, staged
 from hubcast.llm.subwords import BUCKETS, WORDS_AT_ONCE, Words, fold, grams_of, once_each, sums, word_scores, words_of
 
 #: Confirmed toxic documents that a model is fitted on at most.
@@ -230,10 +230,13 @@ def fit(rows: DataFrame, prior: float, shard: int = SHARD) -> tuple[np.ndarray,
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "score") -> DataFrame:
-    """Add the probability that each whole ``text`` is toxic; one without words gets the bias alone."""
+    """Add the probability that each whole ``text`` is toxic; one without words gets the bias alone.
+
+    The new column stands last; its name gets underscores while another column has it.
+    """
     shipped, bias = docs.sparkSession.sparkContext.broadcast(model[0]), model[1]
     text = position(docs, "text")
-    out = docs.select("*", F.lit(0.0).alias(name)).schema
+    out = docs.select("*", F.lit(0.0).alias(free_name(docs.columns, name))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shipped.value
