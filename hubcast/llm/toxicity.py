@@ -170,7 +170,7 @@ def root_length(words: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(16, words))
 
 
-def train(positive: Rows, mixed: Rows, width: int, prior: float, steps: int = 200, rate: float = 0.05) -> np.ndarray:
+def train(positive: Rows, mixed: Rows, width: int, prior: float, steps: int = 600, rate: float = 0.05) -> np.ndarray:
     """Weights of ``width`` columns and, last, the bias, by non-negative risk with Adam."""
     w, mean, square = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
 
