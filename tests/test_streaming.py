@@ -214,3 +214,26 @@ def test_stateful_current_flights_over_batches(spark, landing):
     from hubcast.streaming import stateful
     got = stateful.stream_current_flights_stateful(spark, landing, max_files_per_trigger=2)
     assert_same(got, duck(landing), CURRENT_FLIGHT_STATUS_SQL)
+
+
+def test_flights_of_a_day_share_few_state_groups(spark, tmp_path):
+    """400 made-up flights of one day cost a few calls, and later batches keep the other flights' events."""
+    from pyspark.sql import functions as F
+    from hubcast.streaming import stateful
+
+    def land(ids, minute, status):
+        (spark.range(*ids).select(
+            F.struct(F.concat(F.lit("T"), "id").alias("iata")).alias("flight"), F.lit("2026-03-14").alias("flight_date"),
+            F.lit(f"2026-03-14 12:{minute}:00").cast("timestamp").alias("fetched_at"),
+            F.lit(status).alias("flight_status")).coalesce(1).write.mode("append")
+         .parquet(f"{tmp_path}/flight_records.parquet"))
+
+    folder = f"{tmp_path}/work"
+    land((0, 400), 10, "scheduled")
+    land((0, 400), 20, "active")
+    assert stateful.stream_status_changes_stateful(spark, str(tmp_path), folder=folder).count() == 400
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert 0 < state.count() <= stateful.SHARES
+    land((0, 3), 30, "landed")
+    got = stateful.stream_status_changes_stateful(spark, str(tmp_path), folder=folder)
+    assert got.count() == 403 and got.where("new_status = 'landed'").count() == 3
