@@ -70,3 +70,17 @@ def test_a_refresh_beyond_the_allowance_is_held_back(spark):
     assert request_budget.fetch_within_budget(*ask, fake_api, 2, march).count() == 6
     with pytest.raises(request_budget.OverAllowance, match="98 of 100"):
         request_budget.fetch_within_budget(*ask, lambda requests: pytest.fail("sent"), 3, march)
+
+
+def test_a_task_asks_for_few_bodies_at_a_time(spark):
+    """300 requests of which 200 are for one URL: each is answered once, in small groups."""
+    def count_requests(requests: pd.DataFrame) -> pd.DataFrame:
+        n = len(requests)
+        return pd.DataFrame({"fetched_at": [pd.Timestamp("2026-03-14")] * n, "http_status": [200] * n,
+                             "body": [str(n)] * n, "error": [None] * n})
+
+    asked = spark.range(300).select("id", F.concat(F.lit("https://api.invalid/"), F.greatest(
+        F.lit(200), "id").cast("string")).alias("request_url"))
+    got = fetch(asked, count_requests, partitions=2).collect()
+    assert sorted(r["id"] for r in got) == list(range(300))
+    assert max(int(r["body"]) for r in got) <= 50
