@@ -171,3 +171,15 @@ def test_status_runs_match_brute_force(spark, rows, copies):
             want[-1][5] += 1
             prev = status
     assert got == sorted(tuple(w) for w in want)
+
+
+def test_compaction_shares_out_long_histories(spark, monkeypatch):
+    """Tasks grow with the rows, and a key with many rows, nulls or ties keeps its newest row."""
+    from hubcast.operators import firsts
+    monkeypatch.setattr(firsts, "ROWS_PER_TASK", 50)
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 100 != 1, F.col("id").cast("string")).alias("k"),
+        F.when(F.col("id") % 7 > 0, F.timestamp_seconds(F.col("id") % 500)).alias("t"), "id")
+    got = firsts.compact_latest(df, "k", "t")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, firsts.dedupe_latest(df, ["k"], "t").collect()))
+    assert got.rdd.getNumPartitions() == 60
