@@ -4,11 +4,12 @@ import datetime as dt
 import json
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hubcast.plans import request_budget
-from hubcast.sources.http import HttpTransport, fetch, fetch_flight_pages
+from hubcast.sources.http import HttpTransport, fetch, fetch_flight_pages, stored
 
 
 def fake_api(requests: pd.DataFrame) -> pd.DataFrame:
@@ -84,3 +85,12 @@ def test_a_task_asks_for_few_bodies_at_a_time(spark):
     got = fetch(asked, count_requests, partitions=2).collect()
     assert sorted(r["id"] for r in got) == list(range(300))
     assert max(int(r["body"]) for r in got) <= 50
+
+
+def test_readers_of_stored_responses_decode_few_bodies_at_a_time(spark):
+    """1,000 responses from one task lie in row groups of at most 100, which readers decode one by one."""
+    got = stored(spark.range(0, 1000, 1, 1).select("id", F.lit("{}").alias("body")))
+    assert sorted(r["id"] for r in got.collect()) == list(range(1000))
+    groups = [file.metadata.row_group(i).num_rows for file in map(pq.ParquetFile, (
+        name.removeprefix("file://") for name in got.inputFiles())) for i in range(file.num_row_groups)]
+    assert sum(groups) == 1000 and max(groups) <= 100
